@@ -8,14 +8,14 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslens.functions.vectors import dot
 from presslens.models.training_set import TrainingSet
 
-LOGISTIC_ITERATIONS = 1_000
-SVM_ITERATIONS = 100
+MAX_ITERATIONS = 1_000
 SMOOTHING = 1.0
 
 _COLUMNS = {"featuresCol": "vector", "labelCol": "isfake"}
@@ -40,12 +40,12 @@ class LinearScorer:
 
 def fit_logistic(train: TrainingSet, c: float = 1.0, balanced: bool = False) -> LinearScorer:
     """Logistic regression. Scores are log-odds."""
-    return _fit(LogisticRegression, train, c, balanced, maxIter=LOGISTIC_ITERATIONS)
+    return _fit(LogisticRegression(maxIter=MAX_ITERATIONS, tol=1e-4), train, c, balanced, floor=1e4)
 
 
 def fit_svm(train: TrainingSet, c: float = 1.0, balanced: bool = False) -> LinearScorer:
     """A support-vector classifier with hinge loss. Scores are decision values."""
-    return _fit(LinearSVC, train, c, balanced, maxIter=SVM_ITERATIONS)
+    return _fit(LinearSVC(maxIter=MAX_ITERATIONS, tol=3e-3), train, c, balanced, floor=10)
 
 
 def fit_naive_bayes(train: TrainingSet) -> LinearScorer:
@@ -78,10 +78,32 @@ def naive_bayes_table(classes: DataFrame, entries: DataFrame, vocabulary: DataFr
     return counts.withColumn("log_likelihood", F.ln(likelihood)).join(priors, "isfake")
 
 
-def _fit(estimator: type, train: TrainingSet, c: float, balanced: bool, **settings) -> LinearScorer:
+def _fit(
+    estimator: LogisticRegression | LinearSVC,
+    train: TrainingSet,
+    c: float,
+    balanced: bool,
+    floor: float,
+) -> LinearScorer:
     if not train.is_learnable:
         return LinearScorer.for_larger_class(train)
-    model = estimator(
-        regParam=1 / (c * train.size), standardization=False, weightCol="weight", **_COLUMNS, **settings
-    ).fit(train.weighted(balanced))
+    penalty = 1 / (c * train.size)
+    estimator.setParams(regParam=penalty, standardization=False, weightCol="weight", **_COLUMNS)
+    model = estimator.fit(_with_variance_floor(train, balanced, floor * penalty))
     return LinearScorer(model.coefficients.toArray(), model.intercept)
+
+
+def _with_variance_floor(train: TrainingSet, balanced: bool, floor: float) -> DataFrame:
+    """The weighted rows, and one more that adds ``floor`` to the variance of every feature.
+
+    MLlib always optimises in units of each feature's standard deviation. That blows up rare terms,
+    and a fit on term vectors then takes many hundred passes. The extra row lies so far out and weighs
+    so little that it sets these units but leaves the objective, and so the solution, as it is.
+    """
+    far = 1e9
+    anchor = train.rows.sparkSession.range(1, numPartitions=1).select(
+        F.lit(0).alias("isfake"),
+        array_to_vector(F.array_repeat(F.col("id") + far, train.width)).alias("vector"),
+        F.lit(floor * train.size / far**2).alias("weight"),
+    )
+    return train.weighted(balanced).unionByName(anchor).coalesce(train.tasks)

@@ -26,6 +26,7 @@ class TrainingSet:
     width: int
     n_real: int
     n_fake: int
+    tasks: int
 
     @classmethod
     def of(cls, df: DataFrame, width: int) -> "TrainingSet":
@@ -36,7 +37,7 @@ class TrainingSet:
         declared = rows.withMetadata("vector", {"ml_attr": {"num_attrs": width}}).withMetadata(
             "isfake", {"ml_attr": {"type": "nominal", "num_vals": 2}}
         )
-        return cls(declared.coalesce(tasks), width, n_real, n_fake)
+        return cls(declared.coalesce(tasks), width, n_real, n_fake, tasks)
 
     @property
     def size(self) -> int:

@@ -98,9 +98,12 @@ def _among_first(
             for name, bucket in buckets
         )
         fullest = max(histograms[name][bucket] for name, bucket in buckets)
-        shift = 0 if fullest <= 1 << FURTHER_BITS else max(shift - FURTHER_BITS, 0)
+        added_bits = shift if fullest <= 1 << FURTHER_BITS else min(shift, FURTHER_BITS)
+        shift -= added_bits
         histograms = _histograms(draws.where(near_cuts), shift)
-        cuts = {cut: _locate(histograms[cut[0]], rank) for cut, (_, rank) in cuts.items()}
+        for (name, quota), (bucket, rank) in cuts.items():
+            parts = {part: n for part, n in histograms[name].items() if part >> added_bits == bucket}
+            cuts[name, quota] = _locate(parts, rank)
     return [
         _any(
             stratum.eqNullSafe(name) & (number <= cuts[name, quota][0])
