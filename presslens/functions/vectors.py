@@ -32,6 +32,9 @@ class DenseRows:
     def dense(self) -> np.ndarray:
         return self.values
 
+    def columns(self, indices: np.ndarray) -> np.ndarray:
+        return self.values[:, indices]
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         return self.values @ matrix
 
@@ -94,6 +97,11 @@ class SparseRows:
         matrix[self.entry_rows(), self.indices] = self.values
         return matrix
 
+    def columns(self, indices: np.ndarray) -> np.ndarray:
+        slots = np.full(self.width, len(indices))
+        slots[indices] = np.arange(len(indices))
+        return SparseRows(self.offsets, slots[self.indices], self.values, len(indices) + 1).dense()[:, :-1]
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         matrix = np.ascontiguousarray(matrix)
         product = np.empty((len(self), matrix.shape[1]))
@@ -162,6 +170,11 @@ def project(vector: Column | str, directions: np.ndarray) -> Column:
     return map_vectors(vector, lambda rows: rows.times(directions))
 
 
+def pick(vector: Column | str, indices: np.ndarray) -> Column:
+    """The dense vector of the values at ``indices``."""
+    return map_vectors(vector, lambda rows: rows.columns(indices))
+
+
 def interpolate(start: Column | str, end: Column | str, gap: Column | str) -> Column:
     """start + gap * (end - start). Sparse vectors stay sparse."""
     return F.arrow_udf(_interpolate, VectorUDT())(start, end, gap)

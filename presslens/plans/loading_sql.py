@@ -1,4 +1,4 @@
-"""The DuckDB statement of the TSV load. The CSV plans are tested against Python's csv module."""
+"""The DuckDB statement of the TSV load. The CSV plans are tested against a plain reader."""
 
 from presslens.sources.tables import CLAIM_COUNTS, CLAIM_FIELDS
 

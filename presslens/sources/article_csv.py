@@ -1,7 +1,7 @@
 """Scraped articles delivered as CSV files with a header, quoted multi-line text and bad bytes."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -26,10 +26,11 @@ CSV_OPTIONS = {
     "multiLine": True,
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "raw_record",
     "columnPruning": False,
-    "maxColumns": 1_000_000,
+    "maxColumns": 100_000,
 }
 
 
@@ -48,7 +49,7 @@ def read_article_records(spark: SparkSession, folder: str) -> DataFrame:
     status = F.when(F.col("raw_record").isNull(), COMPLETE).otherwise(REJECTED)
     return _scan(spark, folder).select(
         delivered_name().alias("file_name"),
-        *ARTICLE_FIELDS[:-1],
+        *map(_without_dangling_quote, ARTICLE_FIELDS[:-1]),
         F.when(last != "", last).alias(_LAST_FIELD),
         F.when(last == "", SHORT).otherwise(status).alias("status"),
         F.concat_ws("", *_FIELDS, "raw_record").contains(REPLACEMENT_CHARACTER).alias("damaged"),
@@ -74,6 +75,13 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(folder)
 
 
+def _without_dangling_quote(field: str) -> Column:
+    """Where a file is cut off right after an opening quote, Spark takes that quote for the value."""
+    is_last = F.coalesce(*_FIELDS[_FIELDS.index(field) + 1 :]) == ""
+    dangling = F.col("raw_record").endswith(',"') & (F.col(field) == '"') & is_last
+    return F.when(dangling, None).otherwise(F.col(field)).alias(field)
+
+
 def _file_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes from the folder listing alone. Scans pass over empty files, but the listing has them."""
     files = spark.read.format("binaryFile").load(folder)
