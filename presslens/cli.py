@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presslens.jobs import corpus, evaluation, ingest, scoring, token_table, training
+from presslens.jobs import corpus, encoder, evaluation, ingest, scoring, token_table, training
 from presslens.plans.catalog import PLANS
 from presslens.session import build_session
 from presslens.sources.storage import Workspace
@@ -31,8 +31,11 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     training.train_text_model,
     training.store_embeddings,
     training.train_embedding_model,
+    encoder.fine_tune_encoder,
+    encoder.run_encoder,
     scoring.score_table,
     scoring.score_bundles,
+    evaluation.evaluate_models,
     evaluation.measure_leakage,
     evaluation.compare_families,
     evaluation.evaluate_raw_files,

@@ -33,11 +33,9 @@ def pair_at(token_array: Column, position: Column) -> Column:
 
 def terms(token_array: Column) -> Column:
     """All tokens followed by all pairs of neighbours."""
-    pairs = F.transform(
-        F.slice(token_array, 2, F.size(token_array)),
-        lambda second, position: F.concat_ws(PAIR_SEPARATOR, token_array[position], second),
-    )
-    return F.concat(token_array, pairs)
+    n_pairs = F.greatest(F.size(token_array) - 1, F.lit(0))
+    firsts, seconds = F.slice(token_array, 1, n_pairs), F.slice(token_array, 2, n_pairs)
+    return F.concat(token_array, F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(PAIR_SEPARATOR, a, b)))
 
 
 def fold_accents(text: Column | str) -> Column:

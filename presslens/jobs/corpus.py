@@ -14,14 +14,17 @@ from presslens.sources.storage import Workspace, materialize
 from presslens.sources.tables import read_stop_words, read_table
 
 
-def build_corpus(spark: SparkSession, articles: str, stop_words: str, output: str) -> DataFrame:
-    """Clean and stem a table of articles into ``output``/corpus, and return the stored rows.
+def build_corpus(
+    spark: SparkSession, articles: str, stop_words: str, output: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Clean and stem a table of articles into ``output``/corpus, as parquet or csv; return the stored rows.
 
     The table is committed as a whole, so a rerun, also after a stop, replaces it without doubling rows.
     """
+    work = Workspace(spark, output)
+    write = {"parquet": work.write, "csv": work.write_csv}[file_format]
     raw = spread(read_table(spark, "articles", articles), "row_no")
-    processed = processed_articles(raw, read_stop_words(spark, stop_words))
-    return Workspace(spark, output).write("corpus", processed)
+    return write("corpus", processed_articles(raw, read_stop_words(spark, stop_words)))
 
 
 def stored_split_corpus(spark: SparkSession, articles: str, stop_words: str) -> DataFrame:
@@ -48,29 +51,32 @@ def export_features(spark: SparkSession, articles: str, stop_words: str, output:
     return work.write("features", vectors, partition_by=["split"])
 
 
-def export_encoder_sets(spark: SparkSession, articles: str, output: str) -> DataFrame:
-    """Store one-line texts for a neural classifier, with equally many of each class for training.
+def encoder_sets(articles: DataFrame) -> DataFrame:
+    """(row_no, isfake, text, split, used) of the labelled articles that have content.
 
-    Writes ``encoder_sets``, partitioned by split. Returns every labelled article that has content,
-    with ``used`` telling whether it is in a set.
+    ``text`` is on one line. ``used`` leaves out as many train rows as it takes to balance the classes.
     """
-    raw = labelled_articles(read_table(spark, "articles", articles)).dropna(subset="content")
-    assigned = with_split(raw)
+    assigned = with_split(labelled_articles(articles).dropna(subset="content"))
     used = ~in_split(TRAIN) | balanced_sample(assigned, F.when(in_split(TRAIN), F.col("isfake")))
-    texts = spread(assigned, "row_no").select(
+    return spread(assigned, "row_no").select(
         "row_no", "isfake", without_breaks("content").alias("text"), "split", used.alias("used")
     )
+
+
+def export_encoder_sets(spark: SparkSession, articles: str, output: str) -> DataFrame:
+    """Store one-line texts for a neural classifier, with equally many of each class for training.
+
+    Writes the used rows to ``output``/encoder_sets, partitioned by split, and returns all rows.
+    """
+    texts = encoder_sets(read_table(spark, "articles", articles))
     Workspace(spark, output).write("encoder_sets", texts.where("used").drop("used"), ["split"])
     return texts
 
 
 def export_test_set(corpus: DataFrame, kept: DataFrame, work: Workspace) -> DataFrame:
     """Write the ``kept`` test rows as CSV to ``test_set``, report their share, and read them back."""
-    path = work.path("test_set")
-    kept.select("isfake", "content").write.csv(path, mode="overwrite", header=True)
-    stored = work.spark.read.csv(path, "isfake int, content string", header=True)
+    stored = work.write_csv("test_set", kept.select("isfake", "content"))
     n_test = corpus.where(in_split(TEST)).select(F.count("*")).scalar()
     sizes = stored.select(F.count("*").alias("n_kept")).withColumn("n_test", n_test)
     work.report("test_set_share", sizes.withColumn("share_kept", F.try_divide("n_kept", "n_test")))
-    # Processed content is never null, so an empty field is an empty text.
-    return stored.fillna("", "content")
+    return stored

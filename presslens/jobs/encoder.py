@@ -1,0 +1,83 @@
+"""Fine-tuning the text encoder, and running a saved one over articles and claims."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from presslens.functions.text import MISSING, without_breaks
+from presslens.jobs.corpus import encoder_sets
+from presslens.models.encoder import Encoder
+from presslens.models.fine_tuning import encoded, pretrained_encoder, text_windows, train_epoch
+from presslens.models.text_models import with_prediction
+from presslens.operators.distribution import collect_small, spread
+from presslens.operators.metrics import count_outcomes, with_rates
+from presslens.operators.reshaping import stacked
+from presslens.operators.sampling import TRAIN, VAL, in_split
+from presslens.sources.storage import Workspace, materialize
+from presslens.sources.tables import read_table, read_word_pieces
+
+HISTORY_SCHEMA = "epoch int, train_loss double, n_val bigint, val_accuracy double, val_f1 double, saved boolean"
+
+
+def fine_tune_encoder(
+    spark: SparkSession, articles: str, word_pieces: str, output: str, pretrained: str = "", epochs: int = 3
+) -> DataFrame:
+    """Fine-tune the encoder and its head on the class-balanced train set, validating after each epoch.
+
+    Training starts from the encoder saved at ``pretrained``, or else from one that is pretrained on the
+    train texts without their labels. Writes to ``output``: the ``encoder`` of the epoch with the best
+    validation F1, and the ``history`` of all epochs, which is returned.
+    """
+    if epochs < 1:
+        raise ValueError("fine-tuning takes at least one epoch")
+    work, pieces = Workspace(spark, output), read_word_pieces(spark, word_pieces)
+    texts = encoder_sets(read_table(spark, "articles", articles)).where(F.col("used") & in_split(TRAIN, VAL))
+    windows = materialize(text_windows(texts, pieces))
+    train, val = windows.where(in_split(TRAIN)), windows.where(in_split(VAL))
+
+    encoder = _load(spark, pretrained, len(pieces)) if pretrained else pretrained_encoder(train, len(pieces))
+    history, best_f1 = [], -1.0
+    for epoch in range(1, epochs + 1):
+        encoder, loss = train_epoch(encoder, train, epoch)
+        predictions = with_prediction(encoded(encoder, val, ["row_no", "isfake"]))
+        quality = with_rates(count_outcomes(predictions, [])).first()
+        history.append((epoch, loss, quality.n, quality.accuracy, quality.f1))
+        if quality.f1 > best_f1:
+            best_f1, best_epoch, best_encoder = quality.f1, epoch, encoder
+
+    work.write("encoder", spark.createDataFrame(pa.table({"parameters": [best_encoder.parameters]})))
+    rows = [(*row, row[0] == best_epoch) for row in history]
+    return work.report("history", spark.createDataFrame(rows, HISTORY_SCHEMA))
+
+
+def run_encoder(
+    spark: SparkSession, articles: str, claims: str, word_pieces: str, encoder: str, output: str
+) -> DataFrame:
+    """Embed and score every article and claim with a saved encoder.
+
+    Writes ``output``/encoded, partitioned by dataset, and returns the stored rows.
+    """
+
+    def texts(name: str, path: str, key: str, field: str) -> DataFrame:
+        text = without_breaks(F.coalesce(field, F.lit(MISSING)))
+        return spread(read_table(spark, name, path), key).select(F.col(key).alias("record_no"), text.alias("text"))
+
+    pieces = read_word_pieces(spark, word_pieces)
+    datasets = {
+        "articles": texts("articles", articles, "row_no", "content"),
+        "claims": texts("claims", claims, "claim_no", "statement"),
+    }
+    windows = text_windows(stacked("dataset", datasets), pieces)
+    results = with_prediction(encoded(_load(spark, encoder, len(pieces)), windows, ["dataset", "record_no"]))
+    as_arrays = results.withColumn("embedding", vector_to_array("embedding", "float32"))
+    return Workspace(spark, output).write("encoded", as_arrays, partition_by=["dataset"])
+
+
+def _load(spark: SparkSession, path: str, n_pieces: int) -> Encoder:
+    stored = collect_small(spark.read.parquet(path), "the encoder")
+    encoder = Encoder(np.asarray(stored["parameters"][0].values))
+    if len(encoder.layers()[-1]) != n_pieces:
+        raise ValueError(f"the encoder at {path} was trained with another sub-word vocabulary")
+    return encoder

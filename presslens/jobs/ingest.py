@@ -7,8 +7,6 @@ from presslens.sources.article_csv import REJECTED, read_article_records
 from presslens.sources.claim_tsv import read_claim_lines
 from presslens.sources.storage import Workspace
 
-ARTICLE_RECORDS = "article_records"
-CLAIM_RECORDS = "claim_records"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
@@ -18,23 +16,30 @@ def ingest_articles(spark: SparkSession, csv_folder: str, output: str) -> DataFr
     ``output``/article_records gets two partitions: outcome=accepted, and outcome=quarantined for the
     records with too many fields, with their file name and raw text. A rerun replaces the table.
     """
-    records = read_article_records(spark, csv_folder)
-    flagged = records.withColumn("rejected", F.col("status") == REJECTED).drop("status", "damaged")
-    return _store(flagged, Workspace(spark, output), ARTICLE_RECORDS)
+    return store_article_records(csv_folder, Workspace(spark, output))
 
 
 def ingest_claims(spark: SparkSession, tsv_folder: str, output: str) -> DataFrame:
-    """Load a folder of claim TSV files into ``output``/claim_records, like :func:`ingest_articles`."""
-    return _store(read_claim_lines(spark, tsv_folder), Workspace(spark, output), CLAIM_RECORDS)
+    """Load a folder of claim TSV files, and return the accepted lines as stored.
+
+    ``output``/claim_records gets two partitions: outcome=accepted, and outcome=quarantined for the
+    lines with too many fields, with their file name and raw text. A rerun replaces the table.
+    """
+    return store_claim_records(tsv_folder, Workspace(spark, output))
+
+
+def store_article_records(csv_folder: str, work: Workspace) -> DataFrame:
+    records = read_article_records(work.spark, csv_folder)
+    flagged = records.withColumn("rejected", F.col("status") == REJECTED).drop("status", "damaged")
+    return _store(flagged, work, "article_records")
 
 
-def accepted(records: DataFrame) -> DataFrame:
-    """The usable rows of a table that one of the two jobs wrote."""
-    return records.where(F.col("outcome") == ACCEPTED).drop("outcome", "raw_record")
+def store_claim_records(tsv_folder: str, work: Workspace) -> DataFrame:
+    return _store(read_claim_lines(work.spark, tsv_folder), work, "claim_records")
 
 
 def quarantined(records: DataFrame) -> DataFrame:
-    """(file_name, raw_record) of the rows that were set aside."""
+    """(file_name, raw_record) of the rows that were set aside in one of the two tables."""
     return records.where(F.col("outcome") == QUARANTINED).select("file_name", "raw_record")
 
 
@@ -46,4 +51,5 @@ def _store(records: DataFrame, work: Workspace, table: str) -> DataFrame:
             "outcome": F.when(F.col("rejected"), QUARANTINED).otherwise(ACCEPTED),
         }
     )
-    return accepted(work.write(table, sorted_out.drop("rejected"), partition_by=["outcome"]))
+    stored = work.write(table, sorted_out.drop("rejected"), partition_by=["outcome"])
+    return stored.where(F.col("outcome") == ACCEPTED).drop("outcome", "raw_record")

@@ -18,16 +18,22 @@ from presslens.operators.embeddings import pooled_embeddings
 from presslens.operators.labelling import labelled_articles
 from presslens.operators.metrics import count_outcomes, per_class_report
 from presslens.operators.preprocessing import split_corpus, with_metadata_text
-from presslens.operators.sampling import TEST, TRAIN, VAL, in_split, with_split
+from presslens.operators.sampling import TEST, TRAIN, VAL, in_split, rough_sample, with_split
 from presslens.sources.storage import Workspace, materialize
 from presslens.sources.tables import read_stop_words, read_table
 
 
 def train_text_model(
-    spark: SparkSession, articles: str, stop_words: str, output: str, model: str = "tfidf_svm"
+    spark: SparkSession,
+    articles: str,
+    stop_words: str,
+    output: str,
+    model: str = "tfidf_svm",
+    vocabulary_share: float = 1.0,
 ) -> DataFrame:
     """Train bow_logistic, metadata_logistic or tfidf_svm on the train split of a table of articles.
 
+    With a ``vocabulary_share`` below 1 the terms are chosen from a sample of the train rows, to save time.
     Writes to ``output``: ``weights`` (vocabulary, idf and model in one table), ``test_vectors``,
     ``predictions`` of the reloaded model for all splits, which are returned, and their ``report``.
     """
@@ -37,7 +43,7 @@ def train_text_model(
     corpus = materialize(with_metadata_text(corpus).select("row_no", "split", "isfake", *fields))
 
     train = corpus.where(in_split(TRAIN))
-    vectorizers = fit_vectorizers(recipe, train)
+    vectorizers = fit_vectorizers(recipe, rough_sample(train, vocabulary_share))
     weights = work.write("weights", fit_weights(recipe, vectorizers, train).coalesce(1))
 
     vector = side_by_side(*(vectorizer.vector() for vectorizer in vectorizers)).alias("vector")

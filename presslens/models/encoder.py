@@ -1,0 +1,83 @@
+"""A compact transformer encoder: the arithmetic for one batch of windows inside a task.
+
+One block of self-attention and feed-forward layers (Vaswani et al. 2017) turns the pieces of a window
+into token vectors. Their mean and maximum form its embedding, and a linear head gives the log-odds of
+fake. Windows are matrices of piece numbers, filled up with ``PADDING``.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+WIDTH = 16
+WINDOW = 128
+PADDING = -1
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """All parameters in one flat array, which makes models easy to average and to store."""
+
+    parameters: np.ndarray
+
+    @classmethod
+    def around(cls, piece_vectors: np.ndarray, seed: int) -> "Encoder":
+        """An encoder that starts out by passing the given piece vectors on almost unchanged."""
+        random = np.random.default_rng(seed)
+        inner = random.normal(0, 0.05, (WINDOW + 4 * WIDTH) * WIDTH)
+        return cls(np.concatenate([np.zeros(2 * WIDTH + 1), inner, piece_vectors.ravel()], dtype=np.float32))
+
+    def layers(self) -> list[np.ndarray]:
+        """Views of the parameters: head, bias, query, value, expand, contract, positions and pieces."""
+        head, bias, matrices = np.split(self.parameters, [2 * WIDTH, 2 * WIDTH + 1])
+        return [head, bias, *np.split(matrices.reshape(-1, WIDTH), np.cumsum([WIDTH] * 4 + [WINDOW]))]
+
+    def embed(self, windows: np.ndarray) -> np.ndarray:
+        return self._forward(windows)[0]
+
+    def loss_and_gradient(
+        self, windows: np.ndarray, isfake: np.ndarray, weights: np.ndarray
+    ) -> tuple[float, np.ndarray]:
+        """The weighted sum of the windows' log losses, and its gradient."""
+        head, bias, *_ = self.layers()
+        embeddings, backward = self._forward(windows)
+        scores = embeddings @ head + bias
+        loss = weights @ np.logaddexp(0, np.where(isfake == 1, -scores, scores))
+        slopes = (weights * ((1 + np.tanh(scores / 2)) / 2 - isfake)).astype(scores.dtype)
+        parts = [slopes @ embeddings, slopes.sum(), *backward(np.outer(slopes, head))]
+        return float(loss), np.concatenate([part.ravel() for part in parts])
+
+    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """The embeddings, and the function that carries their gradient back to the inner layers."""
+        _, _, query, value, expand, contract, positions, pieces = self.layers()
+        padded, length = windows == PADDING, windows.shape[1]
+        hidden_by_padding = np.where(padded, -np.inf, 0).astype(pieces.dtype)
+        shares = (~padded / (~padded).sum(axis=1, keepdims=True)).astype(pieces.dtype)[:, :, None]
+
+        inputs = pieces[windows] + positions[:length]
+        queries, values = inputs @ query, inputs @ value
+        affinity = queries @ inputs.mT / WIDTH**0.5 + hidden_by_padding[:, None, :]
+        attention = np.exp(affinity - affinity.max(axis=2, keepdims=True))
+        attention /= attention.sum(axis=2, keepdims=True)
+        mixed = inputs + attention @ values
+        active = np.maximum(mixed @ expand, 0)
+        tokens = mixed + active @ contract
+        peaks = (tokens + hidden_by_padding[:, :, None]).argmax(axis=1, keepdims=True)
+        at_peak = np.arange(length)[:, None] == peaks
+
+        def backward(d_embeddings: np.ndarray) -> list[np.ndarray]:
+            d_tokens = shares * d_embeddings[:, None, :WIDTH] + at_peak * d_embeddings[:, None, WIDTH:]
+            d_active = d_tokens @ contract.T * (active > 0)
+            d_mixed = d_tokens + d_active @ expand.T
+            d_values, d_attention = attention.mT @ d_mixed, d_mixed @ values.mT * attention
+            d_affinity = (d_attention - attention * d_attention.sum(axis=2, keepdims=True)) / WIDTH**0.5
+            d_queries = d_affinity @ inputs
+            d_inputs = d_mixed + d_affinity.mT @ queries + d_queries @ query.T + d_values @ value.T
+            d_positions, d_pieces = np.zeros_like(positions), np.zeros_like(pieces)
+            d_positions[:length] = d_inputs.sum(axis=0)
+            np.add.at(d_pieces, windows[~padded], d_inputs[~padded])
+            layers = [(inputs, d_queries), (inputs, d_values), (mixed, d_active), (active, d_tokens)]
+            return [*(np.tensordot(a, d, ((0, 1), (0, 1))) for a, d in layers), d_positions, d_pieces]
+
+        return np.hstack([(tokens * shares).sum(axis=1), (tokens * at_peak).sum(axis=1)]), backward

@@ -1,0 +1,112 @@
+"""Training and applying the encoder on Spark.
+
+Whole texts are cut into windows of the encoder's length. In an epoch every task trains a copy of the
+model on its share of the shuffled windows, and the copies are averaged (iterative parameter mixing,
+McDonald, Hall and Mann 2010). Tasks do not talk to each other, so a lost one simply runs again.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from presslens.functions.numeric import draw
+from presslens.functions.vectors import DenseRows, SparseRows, dot
+from presslens.functions.wordpiece import END, START, piece_ids
+from presslens.models.encoder import PADDING, WIDTH, WINDOW, Encoder
+from presslens.operators.svd import leading_directions
+from presslens.operators.task_sums import sum_over_tasks
+
+BATCH_SIZE = 32
+LEARNING_RATE = 0.01
+WEIGHT_DECAY = 0.01
+SEED = 1000
+
+# A task needs enough windows to make progress, and few enough to be cheap to run again.
+MIN_TASK_WINDOWS = 2_000
+MAX_TASK_WINDOWS = 200_000
+
+
+def text_windows(texts: DataFrame, pieces: Mapping[str, int]) -> DataFrame:
+    """Replace ``text`` by its windows: ``window_no``, ``ids`` and the ``weight``, its share of the text."""
+    numbers = {piece: number for number, piece in enumerate(sorted(pieces, key=pieces.get))}
+    room, n_pieces = WINDOW - 2, F.greatest(F.size("pieces"), F.lit(1))
+    window_numbers = F.sequence(F.lit(0), F.floor((n_pieces - 1) / room).cast("int"))
+    inside = F.slice("pieces", F.col("window_no") * room + 1, room)
+    return (
+        texts.withColumn("pieces", piece_ids("text", numbers))
+        .withColumn("window_no", F.explode(window_numbers))
+        .withColumn("ids", F.concat(F.lit([numbers[START]]), inside.cast("array<int>"), F.lit([numbers[END]])))
+        .withColumn("weight", F.least(n_pieces - F.col("window_no") * room, F.lit(room)) / n_pieces)
+        .drop("text", "pieces")
+    )
+
+
+def pretrained_encoder(windows: DataFrame, n_pieces: int) -> Encoder:
+    """An encoder whose piece vectors are learnt, without labels, from which pieces share a window."""
+
+    def piece_profile(ids: pa.Array) -> pa.Array:
+        rows, columns = pc.list_parent_indices(ids).to_numpy(), ids.flatten().to_numpy()
+        counts = SparseRows.from_entries(rows, columns, np.ones(len(rows)), len(ids), n_pieces)
+        return SparseRows(counts.offsets, counts.indices, np.log1p(counts.values), n_pieces).to_arrow()
+
+    profiles = windows.select(F.arrow_udf(piece_profile, VectorUDT())("ids").alias("vector"))
+    directions = leading_directions(profiles, "vector", n_pieces, WIDTH)
+    lengths = np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-9)
+    return Encoder.around(np.pad(directions / lengths, ((0, 0), (0, WIDTH - directions.shape[1]))), SEED)
+
+
+def train_epoch(encoder: Encoder, windows: DataFrame, epoch: int) -> tuple[Encoder, float | None]:
+    """One pass over stored windows with ``row_no`` and ``isfake``: the new encoder and the mean loss."""
+    n_windows, cores = windows.count(), windows.sparkSession.sparkContext.defaultParallelism
+    if n_windows == 0:
+        return encoder, None
+    tasks = max(min(n_windows // MIN_TASK_WINDOWS, cores), math.ceil(n_windows / MAX_TASK_WINDOWS))
+    turn = draw(F.struct("row_no", "window_no"), SEED + epoch, "epoch")
+    shuffled = windows.repartition(tasks, turn).sortWithinPartitions(turn).select("ids", "isfake", "weight")
+    totals = sum_over_tasks(shuffled, lambda batches: _train_copy(encoder, batches))
+    (weight, loss), parameters = totals[:2], totals[2:]
+    return Encoder((parameters / weight).astype(np.float32)), float(loss / weight)
+
+
+def encoded(encoder: Encoder, windows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per text: its ``key``, its ``embedding``, the mean over its windows, and its ``score``."""
+
+    def embed(ids: pa.Array) -> pa.Array:
+        parts = (ids.slice(start, BATCH_SIZE) for start in range(0, len(ids), BATCH_SIZE))
+        return DenseRows(np.vstack([encoder.embed(_padded(part)) for part in parts], dtype=float)).to_arrow()
+
+    embedded = windows.withColumn("vector", F.arrow_udf(embed, VectorUDT())("ids"))
+    texts = embedded.groupBy(*key).agg(Summarizer.mean(F.col("vector"), F.col("weight")).alias("embedding"))
+    head, bias, *_ = encoder.layers()
+    return texts.withColumn("score", dot("embedding", head) + float(bias[0]))
+
+
+def _train_copy(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """Train with AdamW. Returns the summed weight, the summed loss and the weighted parameters."""
+    parameters = encoder.parameters.copy()
+    step = momentum = energy = total_loss = total_weight = 0
+    for batch in batches:
+        for start in range(0, len(batch), BATCH_SIZE):
+            ids, isfake, weights = batch.slice(start, BATCH_SIZE).columns
+            loss, slope = Encoder(parameters).loss_and_gradient(
+                _padded(ids), isfake.to_numpy(), weights.to_numpy()
+            )
+            step, total_loss, total_weight = step + 1, total_loss + loss, total_weight + pc.sum(weights).as_py()
+            momentum, energy = 0.9 * momentum + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
+            direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-6)
+            parameters -= LEARNING_RATE * (direction + WEIGHT_DECAY * parameters)
+    return np.concatenate([[total_weight, total_loss], total_weight * parameters])
+
+
+def _padded(ids: pa.Array) -> np.ndarray:
+    lengths = pc.list_value_length(ids).to_numpy()
+    windows = np.full((len(ids), lengths.max()), PADDING)
+    windows[np.arange(lengths.max()) < lengths[:, None]] = ids.flatten().to_numpy()
+    return windows

@@ -66,6 +66,15 @@ def confusion_table(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
     return outcomes.select(*group, rows.alias("actual", "predicted_real", "predicted_fake"))
 
 
+def per_slice_means(predictions: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by``: how often, and how firmly, a model says fake, to three decimals."""
+    return predictions.groupBy(by).agg(
+        F.count("*").alias("n_articles"),
+        F.round(F.avg("prediction"), 3).alias("mean_guess"),
+        F.round(F.avg("score"), 3).alias("mean_score"),
+    )
+
+
 def per_batch_metrics(
     predictions: DataFrame, group: Sequence[str], order: str, batch_size: int
 ) -> DataFrame:

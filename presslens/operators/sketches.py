@@ -33,7 +33,8 @@ def frequent_items(df: DataFrame, item: str, min_share: float, max_error: float)
         F.call_function("approx_top_k_accumulate", F.col(item), F.lit(tracked)).alias("sketch"),
         F.count("*").alias("n"),
     )
-    merged = partial.agg(
+    # Grouping by a constant yields no row for an empty input, where Spark could not build a sketch.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("n").alias("n_total"),
     )

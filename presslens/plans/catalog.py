@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from presslens.plans import (
     comparisons,
     embeddings,
+    encoder,
     features,
     incremental,
     lengths,
@@ -26,7 +27,7 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 TOPICS = (
     loading, preparation, profiles, readability, tokens, splits, features, embeddings,
-    training, scoring, comparisons, neural, lengths, incremental,
+    training, encoder, scoring, comparisons, neural, lengths, incremental,
 )
 
 PLANS: dict[str, Plan] = {

@@ -1,0 +1,21 @@
+"""The compact transformer: fine-tuning it and applying it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from presslens.jobs.encoder import fine_tune_encoder, run_encoder
+from presslens.sources.storage import Workspace
+from presslens.sources.tables import Tables
+
+
+def transformer_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training loss and validation quality of each fine-tuning epoch, and which one was saved."""
+    tables, work = Tables(spark, data_dir), Workspace.fresh(spark, "fine_tune_encoder")
+    return fine_tune_encoder(spark, tables.path("articles"), tables.path("word_pieces"), work.root)
+
+
+def transformer_batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embedding and score of every article and claim, from an encoder that is first tuned and saved."""
+    tables, work = Tables(spark, data_dir), Workspace.fresh(spark, "run_encoder")
+    articles, pieces = tables.path("articles"), tables.path("word_pieces")
+    fine_tune_encoder(spark, articles, pieces, work.root)
+    return run_encoder(spark, articles, tables.path("claims"), pieces, work.path("encoder"), work.root)

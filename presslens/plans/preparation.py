@@ -28,6 +28,12 @@ def preprocess_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_corpus(spark, tables.path("articles"), tables.path("stop_words"), work.root)
 
 
+def export_corpus_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed corpus written as CSV for tools outside Spark, and read back from those files."""
+    tables, work = Tables(spark, data_dir), Workspace.fresh(spark, "build_corpus")
+    return build_corpus(spark, tables.path("articles"), tables.path("stop_words"), work.root, "csv")
+
+
 def prepare_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored out-of-domain test set: claims with a binary label and text processed like articles."""
     tables = Tables(spark, data_dir)

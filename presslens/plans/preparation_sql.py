@@ -25,6 +25,8 @@ PREPROCESS_CORPUS_SQL = statement(
        FROM corpus""",
 )
 
+EXPORT_CORPUS_CSV_SQL = PREPROCESS_CORPUS_SQL
+
 PREPARE_CLAIMS_SQL = statement(
     LABELLED_CLAIMS,
     "texts AS (SELECT claim_no AS id, '' AS field, coalesce(statement, 'nan') AS raw FROM claims)",

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presslens.functions.labels import prediction, verdict
+from presslens.functions.labels import verdict
 from presslens.jobs.evaluation import count_model_outcomes
 from presslens.jobs.scoring import load_model, score_bundles
-from presslens.models.text_models import SavedModel, predictions_by_model
+from presslens.models.text_models import SavedModel, predictions_by_model, with_prediction
 from presslens.operators.labelling import labelled_articles
-from presslens.operators.metrics import with_rates
+from presslens.operators.metrics import per_slice_means, with_rates
 from presslens.operators.preprocessing import prepared_claims, processed_articles
 from presslens.sources.storage import Workspace
 from presslens.sources.tables import Tables
@@ -38,11 +38,7 @@ def saved_model_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     processed = processed_articles(labelled_articles(tables.spread("articles")), tables.stop_words())
     scored = load_model(spark, tables.path("saved_weights"), "tfidf_svm").scored(processed)
-    return scored.groupBy("type").agg(
-        F.count("*").alias("n_articles"),
-        F.round(F.avg(prediction(F.col("score"))), 3).alias("mean_guess"),
-        F.round(F.avg("score"), 3).alias("mean_score"),
-    )
+    return per_slice_means(with_prediction(scored), "type")
 
 
 def cross_domain_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from presslens.sources.deliveries import delivered_name
+from presslens.sources.storage import CSV_DIALECT
 from presslens.sources.tables import ARTICLE_FIELDS
 
 COMPLETE, SHORT, REJECTED = "complete", "short", "rejected"
@@ -22,11 +23,7 @@ CSV_SCHEMA = StructType(
     + [StructField("raw_record", StringType())]
 )
 CSV_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "lineSep": "\n",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
+    **CSV_DIALECT,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "raw_record",
     "columnPruning": False,

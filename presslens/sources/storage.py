@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# CSV with a header, in which quoted fields may span lines and a quote is escaped only by doubling it.
+CSV_DIALECT = {"header": True, "multiLine": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 log = logging.getLogger(__name__)
 
 
@@ -44,10 +47,14 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
 
 @dataclass(frozen=True)
 class Workspace:
-    """A folder of named tables. Writing a table replaces that table and touches nothing else."""
+    """A folder of named tables. Writing a table replaces that table and touches nothing else.
+
+    A workspace that is ``resuming`` keeps the Parquet tables that an earlier run finished instead.
+    """
 
     spark: SparkSession
     root: str
+    resuming: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> "Workspace":
@@ -67,9 +74,23 @@ class Workspace:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a Parquet table and return the stored copy."""
-        df.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        if not self._keeps(name):
+            df.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
+    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like :meth:`write`, for a table whose very definition takes work that a resumed run can skip."""
+        return self.read(name) if self._keeps(name) else self.write(name, build())
+
+    def write_csv(self, name: str, df: DataFrame) -> DataFrame:
+        """Store CSV files with a header for other tools, and return the stored copy.
+
+        CSV cannot tell a null string from an empty one; both come back empty.
+        """
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        df.write.options(**CSV_DIALECT, **untrimmed).csv(self.path(name), mode="overwrite")
+        return self.spark.read.schema(df.schema).options(**CSV_DIALECT).csv(self.path(name)).fillna("")
+
     def report(self, name: str, df: DataFrame) -> DataFrame:
         """Like :meth:`write`, for a table of a few figures that is also shown in the log."""
         stored = self.write(name, df)
@@ -85,9 +106,8 @@ class Workspace:
         folders = (status.getPath() for status in file_system.listStatus(root))
         return sorted(f.getName() for f in folders if file_system.exists(f.suffix("/_SUCCESS")))
 
-    def resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table ``name``. It is built and written unless an earlier run finished it."""
-        return self.read(name) if name in self.finished_tables() else self.write(name, build())
+    def _keeps(self, name: str) -> bool:
+        return self.resuming and name in self.finished_tables()
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,12 +1,15 @@
 """Helpers that the tests share."""
 
 import math
+from collections.abc import Callable, Iterable
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,3 +62,22 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> list:
+    """The values that a column function gives for some strings, in their order."""
+    df = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return df.select(function(F.col("text"))).toArrow().column(0).to_pylist()
+
+
+def balanced_accuracy(predictions: list[dict]) -> float:
+    """The mean of both classes' recall."""
+    return fmean(
+        fmean(row["prediction"] == label for row in predictions if row["isfake"] == label) for label in (0, 1)
+    )
+
+
+def mean_recall(outcomes: dict) -> float:
+    """:func:`balanced_accuracy` from outcome counts."""
+    tp, fp, fn, tn = (outcomes[name] for name in ("tp", "fp", "fn", "tn"))
+    return (tp / (tp + fn) + tn / (tn + fp)) / 2

@@ -1,0 +1,80 @@
+"""The compact transformer."""
+
+import numpy as np
+import pyarrow.parquet as pq
+import pytest
+
+from presslens.jobs.encoder import fine_tune_encoder, run_encoder
+from presslens.models.encoder import PADDING, WIDTH, WINDOW, Encoder
+from presslens.models.fine_tuning import text_windows
+from presslens.plans.encoder import transformer_batch_inference, transformer_fine_tune
+from presslens.plans.splits import encoder_training_sets
+from tests import awkward_rows
+from tests.support import balanced_accuracy, rows_of, write_table, write_tables
+
+PIECES = {"[PAD]": 0, "[UNK]": 10, "[CLS]": 20, "[SEP]": 30, "a": 40}
+PIECE_ROWS = [{"piece": piece, "piece_id": number} for piece, number in PIECES.items()]
+
+
+@pytest.fixture
+def encoder() -> Encoder:
+    size = len(Encoder.around(np.zeros((6, WIDTH)), seed=0).parameters)
+    return Encoder(np.random.default_rng(1).normal(0, 0.4, size))
+
+
+def test_gradient_matches_finite_differences(encoder):
+    batch = np.array([[1, 2, 2, 5], [4, 0, PADDING, PADDING]]), np.array([1, 0]), np.array([1.0, 0.5])
+    _, gradient = encoder.loss_and_gradient(*batch)
+
+    def slope(at: int) -> float:
+        nudge = 1e-6 * (np.arange(len(gradient)) == at)
+        above, below = (Encoder(encoder.parameters + n).loss_and_gradient(*batch)[0] for n in (nudge, -nudge))
+        return (above - below) / 2e-6
+
+    assert gradient == pytest.approx([slope(at) for at in range(len(gradient))], abs=1e-6)
+
+
+def test_padding_changes_nothing(encoder):
+    assert encoder.embed(np.array([[3, 1, PADDING]])) == pytest.approx(encoder.embed(np.array([[3, 1]])))
+
+
+def test_windows_cover_the_whole_text(spark):
+    lengths = [0, 1, WINDOW - 2, WINDOW - 1, 1_000]
+    texts = spark.createDataFrame([(n, "a " * n) for n in lengths], ["length", "text"])
+    windows = rows_of(text_windows(texts, PIECES))
+    assert max(len(row["ids"]) for row in windows) == WINDOW
+    for length in lengths:
+        own = [row for row in windows if row["length"] == length]
+        assert sum(len(row["ids"]) - 2 for row in own) == length
+        assert sum(row["weight"] for row in own) == pytest.approx(1)
+
+
+def test_tuned_encoder_predicts_held_out_articles(spark, medium_data):
+    rows = rows_of(transformer_batch_inference(spark, medium_data))
+    for dataset, key in {"articles": "row_no", "claims": "claim_no"}.items():
+        keys = pq.read_table(f"{medium_data}/{dataset}.parquet")[key].to_pylist()
+        assert sorted(row["record_no"] for row in rows if row["dataset"] == dataset) == sorted(keys)
+    assert np.isfinite([row["embedding"] for row in rows]).all()
+    predicted = {row["record_no"]: row["prediction"] for row in rows if row["dataset"] == "articles"}
+    test = rows_of(encoder_training_sets(spark, medium_data).where("split = 'test'"))
+    assert balanced_accuracy([row | {"prediction": predicted[row["row_no"]]} for row in test]) >= 0.75
+
+
+def test_tuning_continues_from_a_saved_encoder(spark, small_data, tmp_path):
+    articles, pieces = f"{small_data}/articles.parquet", f"{small_data}/word_pieces.parquet"
+    first = fine_tune_encoder(spark, articles, pieces, str(tmp_path / "first"), epochs=1).first()
+    saved = str(tmp_path / "first" / "encoder")
+    more = fine_tune_encoder(spark, articles, pieces, str(tmp_path / "more"), saved).orderBy("epoch").collect()
+    assert more[-1].train_loss < more[0].train_loss < first.train_loss
+    assert [row for row in more if row.saved] == [max(more, key=lambda row: row.val_f1)]
+
+    other_pieces = write_table(tmp_path / "pieces.parquet", "word_pieces", PIECE_ROWS)
+    with pytest.raises(ValueError, match="another sub-word vocabulary"):
+        run_encoder(spark, articles, f"{small_data}/claims.parquet", other_pieces, saved, str(tmp_path))
+
+
+@pytest.mark.parametrize("articles", [[], awkward_rows.ARTICLES])
+def test_tuning_copes_with_odd_articles(spark, tmp_path, articles):
+    history = rows_of(transformer_fine_tune(spark, write_tables(tmp_path, articles=articles, word_pieces=PIECE_ROWS)))
+    assert sorted(row["epoch"] for row in history) == [1, 2, 3]
+    assert all(np.isfinite(row["train_loss"]) if articles else row["train_loss"] is None for row in history)
