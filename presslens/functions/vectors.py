@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 SPARSE, DENSE = 0, 1
+COMMON_COLUMN_SHARE = 0.04
 
 
 @dataclass(frozen=True)
@@ -109,6 +110,24 @@ class SparseRows:
             product[row] = values @ matrix[indices]
         return product
 
+    def products(self, others: "SparseRows") -> np.ndarray:
+        """The scalar product of each row with each row of ``others``.
+
+        Columns that many rows fill are multiplied as matrices, and the rest entry by entry.
+        """
+        fill = np.bincount(others.indices, minlength=self.width)
+        by_column, column_starts = np.argsort(others.indices, kind="stable"), fill.cumsum() - fill
+        common = np.flatnonzero(fill > COMMON_COLUMN_SHARE * len(others))
+        products = self.columns(common) @ others.columns(common).T
+        fill[common] = 0
+        partners = fill[self.indices]
+        own = np.repeat(np.arange(len(partners)), partners)
+        partner_no = np.arange(len(own)) - (partners.cumsum() - partners)[own]
+        other = by_column[column_starts[self.indices[own]] + partner_no]
+        cells = self.entry_rows()[own] * len(others) + others.entry_rows()[other]
+        rest = np.bincount(cells, self.values[own] * others.values[other], products.size)
+        return products + rest.reshape(products.shape)
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return self.row_sums(self.values * weights[self.indices])
 

@@ -29,7 +29,7 @@ class Encoder:
         return cls(np.concatenate([np.zeros(2 * WIDTH + 1), inner, piece_vectors.ravel()], dtype=np.float32))
 
     def layers(self) -> list[np.ndarray]:
-        """Views of the parameters: head, bias, query, value, expand, contract, positions and pieces."""
+        """Views of the parameters: head, bias, query, value, widen, narrow, positions and pieces."""
         head, bias, matrices = np.split(self.parameters, [2 * WIDTH, 2 * WIDTH + 1])
         return [head, bias, *np.split(matrices.reshape(-1, WIDTH), np.cumsum([WIDTH] * 4 + [WINDOW]))]
 
@@ -50,7 +50,7 @@ class Encoder:
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, Callable]:
         """The embeddings, and the function that carries their gradient back to the inner layers."""
-        _, _, query, value, expand, contract, positions, pieces = self.layers()
+        _, _, query, value, widen, narrow, positions, pieces = self.layers()
         padded, length = windows == PADDING, windows.shape[1]
         hidden_by_padding = np.where(padded, -np.inf, 0).astype(pieces.dtype)
         shares = (~padded / (~padded).sum(axis=1, keepdims=True)).astype(pieces.dtype)[:, :, None]
@@ -61,15 +61,15 @@ class Encoder:
         attention = np.exp(affinity - affinity.max(axis=2, keepdims=True))
         attention /= attention.sum(axis=2, keepdims=True)
         mixed = inputs + attention @ values
-        active = np.maximum(mixed @ expand, 0)
-        tokens = mixed + active @ contract
+        active = np.maximum(mixed @ widen, 0)
+        tokens = mixed + active @ narrow
         peaks = (tokens + hidden_by_padding[:, :, None]).argmax(axis=1, keepdims=True)
         at_peak = np.arange(length)[:, None] == peaks
 
         def backward(d_embeddings: np.ndarray) -> list[np.ndarray]:
             d_tokens = shares * d_embeddings[:, None, :WIDTH] + at_peak * d_embeddings[:, None, WIDTH:]
-            d_active = d_tokens @ contract.T * (active > 0)
-            d_mixed = d_tokens + d_active @ expand.T
+            d_active = d_tokens @ narrow.T * (active > 0)
+            d_mixed = d_tokens + d_active @ widen.T
             d_values, d_attention = attention.mT @ d_mixed, d_mixed @ values.mT * attention
             d_affinity = (d_attention - attention * d_attention.sum(axis=2, keepdims=True)) / WIDTH**0.5
             d_queries = d_affinity @ inputs

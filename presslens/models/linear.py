@@ -2,6 +2,7 @@
 
 ``c`` is the inverse strength of the penalty: the objective is c times the summed loss plus half the
 squared weights. MLlib averages the loss instead, so it is given a penalty of 1 / (c * rows).
+A fit ends when twenty passes improve the objective by less than ``tolerance`` of its starting value.
 """
 
 from dataclasses import dataclass
@@ -18,6 +19,10 @@ from presslens.models.training_set import TrainingSet
 MAX_ITERATIONS = 1_000
 SMOOTHING = 1.0
 
+# The variance floors, as multiples of the penalty, with which the fits needed the fewest passes.
+LOGISTIC_FLOOR = 10_000
+SVM_FLOOR = 10
+
 _COLUMNS = {"featuresCol": "vector", "labelCol": "isfake"}
 
 
@@ -38,14 +43,18 @@ class LinearScorer:
         return df.withColumn("score", self.score("vector"))
 
 
-def fit_logistic(train: TrainingSet, c: float = 1.0, balanced: bool = False) -> LinearScorer:
+def fit_logistic(
+    train: TrainingSet, c: float = 1.0, balanced: bool = False, tolerance: float = 1e-4
+) -> LinearScorer:
     """Logistic regression. Scores are log-odds."""
-    return _fit(LogisticRegression(maxIter=MAX_ITERATIONS, tol=1e-4), train, c, balanced, floor=1e4)
+    return _fit(LogisticRegression(tol=tolerance), train, c, balanced, LOGISTIC_FLOOR)
 
 
-def fit_svm(train: TrainingSet, c: float = 1.0, balanced: bool = False) -> LinearScorer:
+def fit_svm(
+    train: TrainingSet, c: float = 1.0, balanced: bool = False, tolerance: float = 3e-3
+) -> LinearScorer:
     """A support-vector classifier with hinge loss. Scores are decision values."""
-    return _fit(LinearSVC(maxIter=MAX_ITERATIONS, tol=3e-3), train, c, balanced, floor=10)
+    return _fit(LinearSVC(tol=tolerance), train, c, balanced, SVM_FLOOR)
 
 
 def fit_naive_bayes(train: TrainingSet) -> LinearScorer:
@@ -88,7 +97,9 @@ def _fit(
     if not train.is_learnable:
         return LinearScorer.for_larger_class(train)
     penalty = 1 / (c * train.size)
-    estimator.setParams(regParam=penalty, standardization=False, weightCol="weight", **_COLUMNS)
+    estimator.setParams(
+        regParam=penalty, maxIter=MAX_ITERATIONS, standardization=False, weightCol="weight", **_COLUMNS
+    )
     model = estimator.fit(_with_variance_floor(train, balanced, floor * penalty))
     return LinearScorer(model.coefficients.toArray(), model.intercept)
 

@@ -20,12 +20,14 @@ Result = TypeVar("Result")
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a file scan out to all cores if it has fewer splits than that, ahead of costly row work.
+    """Deal a scan of a few small files out to all cores, ahead of costly work on each row.
 
-    An input of cluster size has enough splits and is returned as it is, without a shuffle.
+    Spark cuts such files into one split per core, but a Parquet row group is read by a single task, so
+    most splits may be empty. An input of cluster size is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *key)
+    is_wide = scan.rdd.getNumPartitions() >= 2 * cores or len(scan.inputFiles()) >= cores
+    return scan if is_wide else scan.repartition(cores, *key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -22,10 +22,12 @@ class Replay:
     @classmethod
     def of(cls, tables: Tables, name: str, work: Workspace) -> "Replay":
         """Use the table where it lies if it has enough files; otherwise copy it into several."""
-        files = tables.read(name).inputFiles()
+        table = tables.read(name)
+        files = table.inputFiles()
         if len(files) >= REPLAY_BATCHES:
             return cls(tables.path(name), sorted(files))
-        copy = work.write("feed", tables.read(name).repartition(REPLAY_BATCHES))
+        n_files = REPLAY_BATCHES * tables.spark.sparkContext.defaultParallelism
+        copy = work.write("feed", table.repartition(n_files))
         return cls(work.path("feed"), sorted(copy.inputFiles()))
 
     @property

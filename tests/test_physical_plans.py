@@ -61,5 +61,5 @@ def test_scans_read_only_what_is_needed(plan_of):
 def test_only_a_scan_with_too_few_splits_is_spread(spark, medium_data):
     cores = spark.sparkContext.defaultParallelism
     assert Tables(spark, medium_data).spread("articles").rdd.getNumPartitions() == cores
-    wide = spark.range(100, numPartitions=cores)
+    wide = spark.range(100, numPartitions=2 * cores)
     assert spread(wide, "id") is wide
