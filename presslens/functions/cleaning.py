@@ -25,8 +25,8 @@ CLEANING_RULES = (
     (r"[0-9]+[,.]?[0-9]*", f" {NUMBER} "),
     (r"[^a-zA-Z\-<>'’‘ʼ′＇ ]", " "),
     ("'’‘ʼ′＇", ""),
-    (" {2,}", " "),
 )
+COLLAPSE_BLANKS = (" {2,}", " ")
 
 MAX_REMEMBERED_STEMS = 500_000
 
@@ -51,10 +51,11 @@ def preprocess_text(text: Column | str, stop_words: Collection[str]) -> Column:
     shuffling the corpus token by token.
     """
     dropped = frozenset(stop_words) | {""}
+    # A stem is remembered with the blank before it and a dropped token as "", so joining is all it takes.
     spaced_stems: dict[str, str] = {}
 
     def preprocess(texts: pa.Array) -> pa.Array:
-        rows = pc.split_pattern(_clean(texts.fill_null("")), " ")
+        rows = pc.split_pattern(_apply_rules(texts.fill_null("")), " ")
         tokens = rows.flatten().dictionary_encode()
         distinct = tokens.dictionary.to_pylist()
         if len(spaced_stems) > MAX_REMEMBERED_STEMS:
@@ -69,12 +70,16 @@ def preprocess_text(text: Column | str, stop_words: Collection[str]) -> Column:
     return F.arrow_udf(preprocess, StringType())(text)
 
 
-def _clean(texts: pa.Array) -> pa.Array:
+def _apply_rules(texts: pa.Array) -> pa.Array:
     # U+0130 is the one letter whose lower case is two characters, and Arrow maps one to one.
-    texts = pc.utf8_lower(pc.replace_substring(texts, "İ", "i̇"))
+    texts = pc.utf8_lower(pc.replace_substring(texts, "İ", "i\u0307"))
     for pattern, replacement in CLEANING_RULES:
         texts = pc.replace_substring_regex(texts, pattern, replacement)
-    return pc.ascii_trim(texts, " ")
+    return texts
+
+
+def _clean(texts: pa.Array) -> pa.Array:
+    return pc.ascii_trim(pc.replace_substring_regex(_apply_rules(texts), *COLLAPSE_BLANKS), " ")
 
 
 def _stem_tokens(tokens: pa.Array) -> pa.Array:

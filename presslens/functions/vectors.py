@@ -71,12 +71,17 @@ class SparseRows:
 
     @classmethod
     def from_entries(
-        cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int, width: int
+        cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray | None, height: int, width: int
     ) -> "SparseRows":
-        """Build a matrix from entries in any order, adding those that share a cell."""
-        cells, slots = np.unique(rows.astype(np.int64) * width + columns, return_inverse=True)
+        """Add up entries in any order into a matrix. Without ``values`` they are counted."""
+        cells = rows.astype(np.int64) * width + columns
+        if values is None:
+            cells, totals = np.unique(cells, return_counts=True)
+        else:
+            cells, slots = np.unique(cells, return_inverse=True)
+            totals = np.bincount(slots, values)
         offsets = np.searchsorted(cells, np.arange(height + 1) * width)
-        return cls(offsets, cells % max(width, 1), np.bincount(slots, values).astype(float), width)
+        return cls(offsets, cells % max(width, 1), totals.astype(float), width)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

@@ -43,7 +43,7 @@ def _normal_words(chunk: str) -> list[str]:
     """Lower-case, drop invisible characters and accents, and set signs and ideographs apart."""
     if chunk.isascii() and chunk.isalnum():
         return [chunk.lower()]
-    visible = (c for c in chunk if c != "�" and unicodedata.category(c) not in ("Cc", "Cf"))
+    visible = (c for c in chunk if c != "\ufffd" and unicodedata.category(c) not in ("Cc", "Cf"))
     decomposed = unicodedata.normalize("NFD", "".join(visible).lower())
     bare = (c for c in decomposed if unicodedata.category(c) != "Mn")
     return "".join(f" {c} " if _stands_alone(c) else c for c in bare).split()

@@ -18,7 +18,9 @@ from presslens.operators.sampling import TRAIN, VAL, in_split
 from presslens.sources.storage import Workspace, materialize
 from presslens.sources.tables import read_table, read_word_pieces
 
-HISTORY_SCHEMA = "epoch int, train_loss double, n_val bigint, val_accuracy double, val_f1 double, saved boolean"
+HISTORY_SCHEMA = (
+    "epoch int, train_loss double, n_val bigint, val_accuracy double, val_f1 double, saved boolean"
+)
 
 
 def fine_tune_encoder(
@@ -61,8 +63,8 @@ def run_encoder(
     """
 
     def texts(name: str, path: str, key: str, field: str) -> DataFrame:
-        text = without_breaks(F.coalesce(field, F.lit(MISSING)))
-        return spread(read_table(spark, name, path), key).select(F.col(key).alias("record_no"), text.alias("text"))
+        text = without_breaks(F.coalesce(field, F.lit(MISSING))).alias("text")
+        return spread(read_table(spark, name, path), key).select(F.col(key).alias("record_no"), text)
 
     pieces = read_word_pieces(spark, word_pieces)
     datasets = {

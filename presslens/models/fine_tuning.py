@@ -38,11 +38,11 @@ def text_windows(texts: DataFrame, pieces: Mapping[str, int]) -> DataFrame:
     numbers = {piece: number for number, piece in enumerate(sorted(pieces, key=pieces.get))}
     room, n_pieces = WINDOW - 2, F.greatest(F.size("pieces"), F.lit(1))
     window_numbers = F.sequence(F.lit(0), F.floor((n_pieces - 1) / room).cast("int"))
-    inside = F.slice("pieces", F.col("window_no") * room + 1, room)
+    inside = F.slice("pieces", F.col("window_no") * room + 1, room).cast("array<int>")
     return (
         texts.withColumn("pieces", piece_ids("text", numbers))
         .withColumn("window_no", F.explode(window_numbers))
-        .withColumn("ids", F.concat(F.lit([numbers[START]]), inside.cast("array<int>"), F.lit([numbers[END]])))
+        .withColumn("ids", F.concat(F.lit([numbers[START]]), inside, F.lit([numbers[END]])))
         .withColumn("weight", F.least(n_pieces - F.col("window_no") * room, F.lit(room)) / n_pieces)
         .drop("text", "pieces")
     )
@@ -53,7 +53,7 @@ def pretrained_encoder(windows: DataFrame, n_pieces: int) -> Encoder:
 
     def piece_profile(ids: pa.Array) -> pa.Array:
         rows, columns = pc.list_parent_indices(ids).to_numpy(), ids.flatten().to_numpy()
-        counts = SparseRows.from_entries(rows, columns, np.ones(len(rows)), len(ids), n_pieces)
+        counts = SparseRows.from_entries(rows, columns, None, len(ids), n_pieces)
         return SparseRows(counts.offsets, counts.indices, np.log1p(counts.values), n_pieces).to_arrow()
 
     profiles = windows.select(F.arrow_udf(piece_profile, VectorUDT())("ids").alias("vector"))
@@ -98,7 +98,9 @@ def _train_copy(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> np.ndarr
             loss, slope = Encoder(parameters).loss_and_gradient(
                 _padded(ids), isfake.to_numpy(), weights.to_numpy()
             )
-            step, total_loss, total_weight = step + 1, total_loss + loss, total_weight + pc.sum(weights).as_py()
+            step += 1
+            total_loss += loss
+            total_weight += pc.sum(weights).as_py()
             momentum, energy = 0.9 * momentum + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
             direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-6)
             parameters -= LEARNING_RATE * (direction + WEIGHT_DECAY * parameters)

@@ -16,7 +16,7 @@ from presslens.operators.ordering import integer_blocks, running_totals, with_pl
 def rate_by_length(texts: DataFrame) -> DataFrame:
     """One row per length that occurs."""
     steps = texts.groupBy(F.col("length").alias("max_length")).agg(*_counts())
-    return _accumulated(steps, "max_length", 32).select(
+    return _accumulated(steps, "max_length").select(
         F.col("max_length").cast("bigint"), "n_articles", "n_fake", "fake_share"
     )
 
@@ -27,7 +27,7 @@ def rate_by_rank(texts: DataFrame, key: str, step: int) -> DataFrame:
     steps = ranked.groupBy(F.expr(f"(place - 1) div {step}").alias("step")).agg(
         F.max("length").cast("bigint").alias("max_length"), *_counts()
     )
-    return _accumulated(steps, "step", 32).select("n_articles", "max_length", "n_fake", "fake_share")
+    return _accumulated(steps, "step").select("n_articles", "max_length", "n_fake", "fake_share")
 
 
 def rate_up_to(texts: DataFrame, limits: Mapping[str, int]) -> DataFrame:
@@ -50,9 +50,9 @@ def _counts() -> list[Column]:
     return [F.count("*").alias("n_articles"), F.sum("isfake").alias("n_fake")]
 
 
-def _accumulated(steps: DataFrame, order: str, bits: int) -> DataFrame:
+def _accumulated(steps: DataFrame, order: str) -> DataFrame:
     sums = {name: F.col(name) for name in ("n_articles", "n_fake")}
-    return _with_share(running_totals(steps, [], integer_blocks(order, bits), order, sums))
+    return _with_share(running_totals(steps, [], integer_blocks(order, 32), order, sums))
 
 
 def _with_share(df: DataFrame) -> DataFrame:

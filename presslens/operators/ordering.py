@@ -17,6 +17,10 @@ MAX_MERGED_ROWS = 25_000_000
 # monotonically_increasing_id() keeps the partition above, and the row within it below, this bit.
 _ROW_BITS = 33
 
+# Integers are grouped into ranges of 2**12 values, and those again and again into groups of 2**20.
+_INNER_BITS = 12
+_OUTER_BITS = 20
+
 
 def top_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in a total ``order``.
@@ -38,6 +42,19 @@ def ranked_top(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return top_rows(df, order, k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
+def first_by_key(df: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` rows with the smallest unique integer ``key``, with their ``place``.
+
+    Counting rows per range of keys, which reads one column, tells how far the first ``k`` reach. That
+    bound is pushed into the scan of the other columns.
+    """
+    ranges = df.groupBy(F.shiftright(key, _INNER_BITS)).agg(F.max(key).alias("last"), F.count("*").alias("n"))
+    rows_before = F.sum("n").over(Window.orderBy("last")) - F.col("n")
+    first_ranges = top_rows(ranges, [F.asc("last")], k).withColumn("before", rows_before)
+    (last,) = first_ranges.where(F.col("before") < k).agg(F.max("last")).first()
+    return ranked_top(df.where(F.col(key) <= last), [F.asc(key)], k)
+
+
 def with_place(df: DataFrame, order: Sequence[Column], name: str = "place") -> DataFrame:
     """Number all rows from 1 in a total ``order``: sort, then offset each partition by its elders."""
     placed = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
@@ -50,11 +67,8 @@ def with_place(df: DataFrame, order: Sequence[Column], name: str = "place") -> D
 
 
 def integer_blocks(column: str, bits: int) -> list[Column]:
-    """Nested ranges of an integer column of that many bits, for :func:`running_totals`.
-
-    The innermost range spans 4,096 values, and each outer one 2**20 ranges of the next.
-    """
-    return [F.shiftright(column, shift) for shift in reversed(range(12, bits, 20))]
+    """Nested ranges of an integer column of that many bits, as blocks for :func:`running_totals`."""
+    return [F.shiftright(column, shift) for shift in reversed(range(_INNER_BITS, bits, _OUTER_BITS))]
 
 
 def running_totals(

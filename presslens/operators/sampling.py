@@ -7,16 +7,18 @@ never sorted, shuffled or joined, however large a class is.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions.numeric import draw, uniform
 from presslens.operators.distribution import collect_small
+from presslens.operators.ordering import top_rows
 
 SPLIT_SEED = 1000
 SAMPLE_SEED = 1
@@ -76,6 +78,13 @@ def rough_sample(
     return df.where(uniform(key, seed, "sample") < share)
 
 
+def collect_sample(df: DataFrame, n_rows: int, size: int, key: str, purpose: str) -> pa.Table:
+    """Up to ``size`` of the ``n_rows`` rows, in a repeatable random order."""
+    drawn = df.withColumn("_draw", uniform(key, SAMPLE_SEED, purpose))
+    candidates = drawn.where(F.col("_draw") * n_rows < 3 * size)
+    return top_rows(candidates, [F.asc("_draw")], size).drop("_draw").toArrow()
+
+
 def _among_first(
     df: DataFrame, stratum: Column, number: Column, quotas: Sequence[Quota]
 ) -> list[Column]:
@@ -131,5 +140,5 @@ def _locate(histogram: dict[int, int], rank: int) -> tuple[int, int]:
     raise ValueError("more rows were asked for than the class has")
 
 
-def _any(conditions) -> Column:
+def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))

@@ -64,6 +64,7 @@ class Vectorizer:
         )
         names = pa.table({"term_index": np.arange(self.width, dtype=np.int32), "term": self.terms})
         value = "weight" if self.spec.tfidf else F.col("weight").cast("bigint").alias("n_occurrences")
+        # The size of the vocabulary was checked when it was collected.
         named = entries.join(F.broadcast(texts.sparkSession.createDataFrame(names)), "term_index")
         return named.select(key, "term", "term_index", value)
 
@@ -74,9 +75,7 @@ def _count_known_terms(token_lists: pa.Array, known_terms: pa.Array) -> SparseRo
     pairs = pc.binary_join_element_wise(tokens[:-1], tokens[1:], PAIR_SEPARATOR).filter(in_one_text)
     columns = pc.index_in(pa.concat_arrays([tokens, pairs]), known_terms).fill_null(-1).to_numpy()
     rows, known = np.concatenate([rows, rows[1:][in_one_text]]), columns >= 0
-    return SparseRows.from_entries(
-        rows[known], columns[known], np.ones(known.sum()), len(token_lists), len(known_terms)
-    )
+    return SparseRows.from_entries(rows[known], columns[known], None, len(token_lists), len(known_terms))
 
 
 def _unit_tfidf(counts: SparseRows, idf: np.ndarray) -> SparseRows:

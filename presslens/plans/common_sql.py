@@ -4,7 +4,7 @@ They state each result in the most direct way, with no regard for scale, and sha
 Spark code, not even the stemmer. Agreement between the two is therefore a real test.
 """
 
-from presslens.functions.cleaning import CLEANING_RULES
+from presslens.functions.cleaning import CLEANING_RULES, COLLAPSE_BLANKS
 from presslens.functions.labels import ARTICLE_LABELS, CLAIM_LABELS, LabelScheme
 
 TEXT_COLUMNS = "content, title, authors, meta_keywords, meta_description"
@@ -28,12 +28,12 @@ def lowered(text: str) -> str:
     """Full Unicode lower case; DuckDB's own misses the dotted capital I and the final sigma."""
     ignorable = r"\p{Mn}\p{Cf}\p{Lm}\p{Sk}''’‘＇.:"
     final_sigma = rf"([\p{{Lu}}\p{{Ll}}][{ignorable}]*)Σ([{ignorable}]*([^\p{{Lu}}\p{{Ll}}{ignorable}]|$))"
-    return rf"lower(regexp_replace(replace({text}, 'İ', 'i̇'), '{final_sigma}', '\1ς\2', 'g'))"
+    return rf"lower(regexp_replace(replace({text}, 'İ', 'i' || chr(775)), '{final_sigma}', '\1ς\2', 'g'))"
 
 
 def cleaned(text: str) -> str:
     text = lowered(text)
-    for rule in CLEANING_RULES:
+    for rule in (*CLEANING_RULES, COLLAPSE_BLANKS):
         text = f"regexp_replace({text}, {quoted(*rule)}, 'g')"
     return f"trim({text}, ' ')"
 

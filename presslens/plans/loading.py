@@ -1,10 +1,11 @@
 """Loading delivered CSV and TSV files. The archived files are first restored to a shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presslens.jobs.ingest import ingest_articles, ingest_claims
 from presslens.operators.labelling import labelled_articles
-from presslens.sources.article_csv import accepted_articles, audit_article_files, read_article_records
+from presslens.sources.article_csv import accepted_articles, audit_files, read_article_records
 from presslens.sources.storage import Workspace
 from presslens.sources.tables import Tables
 
@@ -24,8 +25,11 @@ def scan_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each CSV file, how many records are complete, short, too long or hold broken characters."""
-    folder = Tables(spark, data_dir).unpack("article_files", Workspace.fresh(spark, "audit_articles"))
-    return audit_article_files(spark, folder)
+    tables = Tables(spark, data_dir)
+    folder = tables.unpack("article_files", Workspace.fresh(spark, "audit_articles"))
+    size = F.octet_length("body").cast("bigint").alias("n_bytes")
+    manifest = tables.read("article_files").select("file_name", size)
+    return audit_files(manifest, read_article_records(spark, folder))
 
 
 def ingest_claim_tsv(spark: SparkSession, data_dir: str) -> DataFrame:

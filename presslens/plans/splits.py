@@ -8,7 +8,7 @@ from presslens.functions.text import opening
 from presslens.jobs.corpus import export_encoder_sets, export_test_set, stored_split_corpus
 from presslens.operators.duplicates import overlap_rates, unseen_rows
 from presslens.operators.labelling import labelled_articles
-from presslens.operators.ordering import ranked_top
+from presslens.operators.ordering import first_by_key
 from presslens.operators.preprocessing import split_corpus
 from presslens.operators.sampling import TRAIN, balanced_sample, exact_sample, in_split, with_split
 from presslens.sources.storage import Workspace, materialize
@@ -72,7 +72,7 @@ def undersample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
 def positional_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first labelled articles as a working set, the next as a probe set, and one known fake."""
     titles = _labelled(spark, data_dir).select("row_no", "isfake", "title")
-    slices = ranked_top(titles, [F.asc("row_no")], PROBE_SET_END).select(
+    slices = first_by_key(titles, "row_no", PROBE_SET_END).select(
         (F.col("place") - 1).cast("bigint").alias("place"),
         F.when(F.col("place") <= WORKING_SET_END, "working").otherwise("probe").alias("portion"),
         *titles.columns,

@@ -1,6 +1,5 @@
 """Scraped articles delivered as CSV files with a header, quoted multi-line text and bad bytes."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,7 +9,7 @@ from presslens.sources.storage import CSV_DIALECT
 from presslens.sources.tables import ARTICLE_FIELDS
 
 COMPLETE, SHORT, REJECTED = "complete", "short", "rejected"
-REPLACEMENT_CHARACTER = "�"
+REPLACEMENT_CHARACTER = "\ufffd"
 
 _FIELDS = ("index", *ARTICLE_FIELDS)
 _LAST_FIELD = _FIELDS[-1]
@@ -44,7 +43,7 @@ def read_article_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     last = F.col(_LAST_FIELD)
     status = F.when(F.col("raw_record").isNull(), COMPLETE).otherwise(REJECTED)
-    return _scan(spark, folder).select(
+    return spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(folder).select(
         delivered_name().alias("file_name"),
         *map(_without_dangling_quote, ARTICLE_FIELDS[:-1]),
         F.when(last != "", last).alias(_LAST_FIELD),
@@ -58,18 +57,14 @@ def accepted_articles(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") != REJECTED).drop("status", "damaged", "raw_record")
 
 
-def audit_article_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file, empty ones included: its size and how many of its records had which status."""
-    tallies = read_article_records(spark, folder).groupBy("file_name").agg(
+def audit_files(manifest: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to each delivered ``file_name`` how many of its records have which status."""
+    tallies = records.groupBy("file_name").agg(
         F.count("*").alias("n_records"),
         *(F.count_if(F.col("status") == s).alias(f"n_{s}") for s in (COMPLETE, SHORT, REJECTED)),
         F.count_if("damaged").alias("n_damaged"),
     )
-    return _file_sizes(spark, folder).join(tallies, "file_name", "left").fillna(0)
-
-
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(folder)
+    return manifest.join(tallies, "file_name", "left").fillna(0, tallies.columns[1:])
 
 
 def _without_dangling_quote(field: str) -> Column:
@@ -77,11 +72,3 @@ def _without_dangling_quote(field: str) -> Column:
     is_last = F.coalesce(*_FIELDS[_FIELDS.index(field) + 1 :]) == ""
     dangling = F.col("raw_record").endswith(',"') & (F.col(field) == '"') & is_last
     return F.when(dangling, None).otherwise(F.col(field)).alias(field)
-
-
-def _file_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """Sizes from the folder listing alone. Scans pass over empty files, but the listing has them."""
-    files = spark.read.format("binaryFile").load(folder)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    sizes = files.select(delivered_name().alias("file_name"), F.col("length").alias("n_bytes"))
-    return listed.select(delivered_name("uri").alias("file_name")).join(sizes, "file_name", "left")

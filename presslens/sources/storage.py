@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # CSV with a header, in which quoted fields may span lines and a quote is escaped only by doubling it.
-CSV_DIALECT = {"header": True, "multiLine": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+CSV_DIALECT = {
+    "header": True,
+    "multiLine": True,
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
 
 log = logging.getLogger(__name__)
 

@@ -14,9 +14,9 @@ TEXTS = [
     "the ties cost 12 ",
     "Paid 1,000,000 or 3.5. It ended.Next day a report of the reports was reported. ",
     "Mail bob@site.example on 2018-02-10, see https://site.example/a?b=10/02/18 or type <NUM>",
-    "Don't stop -- it’s café time, café TIME; dogs' '’‘ʼ′＇ ''s x'’‘ʼ′＇y maʼam",
-    "İstanbul Kelvin ΖΑΛΟΣ straße ﬁne 𝐀bc ½ ٤２ 九书 🙂🙂🙂🙂🙂🙂 🙂🙂🙂🙂🙂🙂🙂 snake_case",
-    "no\xa0break\x1funit\x85next line　wide​zero\r\nties\tcost.\tties\x00cost",
+    "Don't stop -- it’s café time, cafe\u0301 TIME; dogs' '’‘ʼ′＇ ''s x'’‘ʼ′＇y maʼam",
+    "İstanbul \u212aelvin ΖΑΛΟΣ straße ﬁne 𝐀bc ½ ٤２ 九书 🙂🙂🙂🙂🙂🙂 🙂🙂🙂🙂🙂🙂🙂 snake_case",
+    "no\xa0break\x1funit\x85next\u2028line\u3000wide\u200bzero\r\nties\tcost.\tties\x00cost",
     "the of and",
     "a b c a b c a b ties x cost",
     "hoping hopping skies generously " * 700,
@@ -89,7 +89,9 @@ OUTPUTS = [
 STEPS = [
     {"run_id": number % 3, "step": 1 + number**5, "epoch": 1, "loss": loss, "val_f1": f1}
     for number, loss, f1 in zip(
-        range(60), cycle([None, 0.5, NAN, 0.25, INF, -INF, 2.0]), cycle([None, None, NAN, 0.7, INF, 0.9, 0.2, None])
+        range(60),
+        cycle([None, 0.5, NAN, 0.25, INF, -INF, 2.0]),
+        cycle([None, None, NAN, 0.7, INF, 0.9, 0.2, None]),
     )
 ]
 

@@ -1,22 +1,24 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from presslens.session import build_session
 from tests import awkward_rows
-from tests.support import write_tables
+from tests.support import PlanResult, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -42,6 +44,27 @@ def empty_data(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def module_results(request, spark) -> dict[tuple, Future]:
+    """Run the plans of all the module's tests that use ``result`` side by side; each alone mostly waits."""
+    cases = dict.fromkeys(
+        (item.callspec.params["plan"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    )
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (plan, data): pool.submit(PlanResult.of, spark, plan, request.getfixturevalue(data))
+            for plan, data in cases
+        }
+
+
+@pytest.fixture
+def result(module_results, plan, data) -> PlanResult:
+    """What ``plan`` returns for the data folder ``data``; see ``support.runs``."""
+    return module_results[plan, data].result()
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of one test."""

@@ -2,20 +2,41 @@
 
 import math
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from pathlib import Path
 from statistics import fmean
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from presslens.plans.catalog import Plan
 from presslens.sources.tables import SCHEMAS
 
 
+@dataclass(frozen=True)
+class PlanResult:
+    data_dir: str
+    rows: list[dict]
+    physical_plan: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, plan: Plan, data_dir: str) -> "PlanResult":
+        df = plan(spark, data_dir)
+        return cls(data_dir, rows_of(df), physical_plan(df))
+
+
+def runs(plans: Plan | Iterable[Plan], *data: str):
+    """Parametrise a test that takes ``result`` with plans and the names of data folder fixtures."""
+    plans = [plans] if callable(plans) else plans
+    return pytest.mark.parametrize(("plan", "data"), [(plan, name) for plan in plans for name in data])
+
+
 def write_table(path: Path, name: str, rows: list[dict]) -> str:
     """Write rows as one Parquet file with the schema of table ``name``; absent columns are null."""
     path.parent.mkdir(parents=True, exist_ok=True)

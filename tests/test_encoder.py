@@ -64,7 +64,7 @@ def test_tuning_continues_from_a_saved_encoder(spark, small_data, tmp_path):
     articles, pieces = f"{small_data}/articles.parquet", f"{small_data}/word_pieces.parquet"
     first = fine_tune_encoder(spark, articles, pieces, str(tmp_path / "first"), epochs=1).first()
     saved = str(tmp_path / "first" / "encoder")
-    more = fine_tune_encoder(spark, articles, pieces, str(tmp_path / "more"), saved).orderBy("epoch").collect()
+    more = sorted(fine_tune_encoder(spark, articles, pieces, str(tmp_path / "more"), saved).collect())
     assert more[-1].train_loss < more[0].train_loss < first.train_loss
     assert [row for row in more if row.saved] == [max(more, key=lambda row: row.val_f1)]
 
@@ -75,6 +75,7 @@ def test_tuning_continues_from_a_saved_encoder(spark, small_data, tmp_path):
 
 @pytest.mark.parametrize("articles", [[], awkward_rows.ARTICLES])
 def test_tuning_copes_with_odd_articles(spark, tmp_path, articles):
-    history = rows_of(transformer_fine_tune(spark, write_tables(tmp_path, articles=articles, word_pieces=PIECE_ROWS)))
+    data_dir = write_tables(tmp_path, articles=articles, word_pieces=PIECE_ROWS)
+    history = rows_of(transformer_fine_tune(spark, data_dir))
     assert sorted(row["epoch"] for row in history) == [1, 2, 3]
     assert all(np.isfinite(row["train_loss"]) if articles else row["train_loss"] is None for row in history)

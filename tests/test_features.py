@@ -21,12 +21,9 @@ from presslens.plans.features_sql import ONE_HOT_CATEGORIES_SQL, TERM_STATISTICS
 from presslens.plans.lengths_sql import SORTED_LENGTHS_SQL
 from presslens.plans.preparation_sql import PREPROCESS_CORPUS_SQL
 from presslens.plans.tokens_sql import EXACT_VOCABULARY_SIZES_SQL, RAW_TOKEN_COUNTS_SQL
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, runs
 
-
-@pytest.fixture(params=["medium_data", "awkward_data", "empty_data"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+ALL_DATA = ("medium_data", "awkward_data", "empty_data")
 
 
 def term_counts(text: str, stop_words=()) -> Counter:
@@ -43,9 +40,11 @@ def plain_folded_tfidf(data_dir: str) -> dict[int, dict[str, float]]:
     counts = {}
     for article in run_sql("SELECT row_no, coalesce(content, '') AS content FROM articles", data_dir):
         decomposed = unicodedata.normalize("NFKD", article["content"].lower())
-        counts[article["row_no"]] = term_counts("".join(filterfalse(unicodedata.combining, decomposed)), stop_words)
+        folded = "".join(filterfalse(unicodedata.combining, decomposed))
+        counts[article["row_no"]] = term_counts(folded, stop_words)
     spread = Counter(term for found in counts.values() for term in found)
-    kept = commonest(Counter(t for found in counts.values() for t in found.elements() if spread[t] >= 3), 10_000)
+    totals = Counter(term for found in counts.values() for term in found.elements() if spread[term] >= 3)
+    kept = commonest(totals, 10_000)
     idf = {term: math.log((1 + len(counts)) / (1 + spread[term])) + 1 for term in kept}
 
     def vector(found: Counter) -> dict[str, float]:
@@ -56,21 +55,23 @@ def plain_folded_tfidf(data_dir: str) -> dict[int, dict[str, float]]:
     return {row_no: vector(found) for row_no, found in counts.items()}
 
 
-def test_folded_tfidf_matches_plain_python(spark, data_dir):
+@runs(features.folded_tfidf_features, *ALL_DATA)
+def test_folded_tfidf_matches_plain_python(result):
     expected = [
         {"row_no": row_no, "term": term, "weight": weight}
-        for row_no, vector in plain_folded_tfidf(data_dir).items()
+        for row_no, vector in plain_folded_tfidf(result.data_dir).items()
         for term, weight in vector.items()
     ]
-    assert_same_rows(rows_of(features.folded_tfidf_features(spark, data_dir)), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_projection_captures_what_an_exact_decomposition_does(spark, data_dir):
-    matrix = pd.DataFrame(plain_folded_tfidf(data_dir)).fillna(0).sort_index(axis=1).to_numpy().T
+@runs(features.svd_projection, *ALL_DATA)
+def test_projection_captures_what_an_exact_decomposition_does(result):
+    matrix = pd.DataFrame(plain_folded_tfidf(result.data_dir)).fillna(0).sort_index(axis=1).to_numpy().T
     exact = np.linalg.eigvalsh(matrix @ matrix.T)[::-1] if matrix.size else np.zeros(0)
     k = min(128, (exact > 1e-9).sum())
-    result = features.svd_projection(spark, data_dir).toArrow().to_pandas()
-    projected = result.pivot(index="row_no", columns="component", values="val").to_numpy()
+    values = pd.DataFrame(result.rows, columns=["row_no", "component", "val"])
+    projected = values.pivot(index="row_no", columns="component", values="val").to_numpy()
     assert projected.shape == (len(matrix), k)
     energies = (projected**2).sum(axis=0)
     assert (np.diff(energies) <= 1e-9).all()
@@ -86,12 +87,13 @@ def test_directions_are_orthonormal_and_no_more_than_the_rank(spark):
     assert abs(directions[:, 0]) == pytest.approx(np.array([1, 0, 0, 2, 0]) / 5**0.5)
 
 
-def test_exported_vectors_count_the_terms_chosen_from_train(spark, data_dir):
-    rows = rows_of(features.export_split_features(spark, data_dir))
-    counts = {row["row_no"]: term_counts(row["content"].lower()) for row in run_sql(PREPROCESS_CORPUS_SQL, data_dir)}
-    train = Counter(t for row in rows if row["split"] == "train" for t in counts[row["row_no"]].elements())
-    vocabulary = commonest(train, 10_000)
-    for row in rows:
+@runs(features.export_split_features, *ALL_DATA)
+def test_exported_vectors_count_the_terms_chosen_from_train(result):
+    corpus = run_sql(PREPROCESS_CORPUS_SQL, result.data_dir)
+    counts = {row["row_no"]: term_counts(row["content"].lower()) for row in corpus}
+    train = [counts[row["row_no"]] for row in result.rows if row["split"] == "train"]
+    vocabulary = commonest(Counter(term for found in train for term in found.elements()), 10_000)
+    for row in result.rows:
         known = [n for term, n in counts[row["row_no"]].items() if term in vocabulary]
         assert (row["n_terms"], row["n_occurrences"]) == (len(known), sum(known))
 
@@ -111,20 +113,23 @@ def test_rare_categories_are_pooled_also_without_a_broadcast(spark, medium_data,
     assert any(row["category"] == "<OTHER>" for row in found)
 
 
-def test_vocabulary_estimates_are_within_five_percent(spark, data_dir):
-    exact = {(row["stage"], row["field"]): row["size"] for row in run_sql(EXACT_VOCABULARY_SIZES_SQL, data_dir)}
-    rows = rows_of(tokens.vocabulary_size_approx(spark, data_dir))
-    assert len({(row["stage"], row["field"]) for row in rows}) == len(rows) == 12
-    for row in rows:
+@runs(tokens.vocabulary_size_approx, *ALL_DATA)
+def test_vocabulary_estimates_are_within_five_percent(result):
+    sizes = run_sql(EXACT_VOCABULARY_SIZES_SQL, result.data_dir)
+    exact = {(row["stage"], row["field"]): row["size"] for row in sizes}
+    assert len({(row["stage"], row["field"]) for row in result.rows}) == len(result.rows) == 12
+    for row in result.rows:
         assert row["estimate"] == pytest.approx(exact.get((row["stage"], row["field"]), 0), rel=0.05, abs=2)
 
 
-def test_dominant_tokens_are_found_and_counted_closely(spark, data_dir):
-    exact = Counter({row["token"]: row["n_occurrences"] for row in run_sql(RAW_TOKEN_COUNTS_SQL, data_dir)})
+@runs(tokens.top_tokens_approx, *ALL_DATA)
+def test_dominant_tokens_are_found_and_counted_closely(result):
+    counts = run_sql(RAW_TOKEN_COUNTS_SQL, result.data_dir)
+    exact = Counter({row["token"]: row["n_occurrences"] for row in counts})
     total = exact.total()
-    rows = rows_of(tokens.top_tokens_approx(spark, data_dir))
-    assert {token for token, n in exact.items() if n >= 0.001 * total} <= {row["token"] for row in rows}
-    for row in rows:
+    dominant = {token for token, n in exact.items() if n >= 0.001 * total}
+    assert dominant <= {row["token"] for row in result.rows}
+    for row in result.rows:
         assert row["n_total"] == total and exact[row["token"]] >= 0.0008 * total
         assert abs(row["estimate"] - exact[row["token"]]) <= 0.0001 * total
 
@@ -136,13 +141,15 @@ def test_frequent_items_hold_their_bound_when_the_sketch_overflows(spark):
     assert found == pytest.approx({"-1": 100_000, "-2": 4_000}, abs=300)
 
 
-def test_estimated_quartiles_are_lengths_near_their_rank(spark, data_dir):
-    exact = {(row["dataset"], row["isfake"]): row["lengths"] for row in run_sql(SORTED_LENGTHS_SQL, data_dir)}
-    rows = rows_of(lengths.length_quantiles_approx(spark, data_dir))
-    assert len(rows) == len(exact)
-    for row in rows:
+@runs(lengths.length_quantiles_approx, *ALL_DATA)
+def test_estimated_quartiles_are_lengths_near_their_rank(result):
+    groups = run_sql(SORTED_LENGTHS_SQL, result.data_dir)
+    exact = {(row["dataset"], row["isfake"]): row["lengths"] for row in groups}
+    assert len(result.rows) == len(exact)
+    for row in result.rows:
         values = exact[row["dataset"], row["isfake"]]
         assert (row["n"], row["min_length"], row["max_length"]) == (len(values), values[0], values[-1])
         for quarter in (1, 2, 3):
-            ranks = range(bisect_left(values, row[f"q{quarter}"]) + 1, bisect_right(values, row[f"q{quarter}"]) + 1)
+            estimate = row[f"q{quarter}"]
+            ranks = range(bisect_left(values, estimate) + 1, bisect_right(values, estimate) + 1)
             assert min(abs(rank - quarter / 4 * len(values)) for rank in ranks) <= 0.01 * len(values) + 1

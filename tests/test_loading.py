@@ -44,8 +44,9 @@ def expected_articles(files: dict[str, bytes]) -> list[dict]:
 
 def random_file(rng: random.Random) -> bytes:
     parts = [
-        b"a", b"reliable", b"nan", b" ", b"\t", b",", b"\n", b"\r", b"\r\n", b'"', b'""', b"\\", b"#", b"\x00",
-        "é🙂".encode(), "�".encode(), "﻿".encode(), b"\xff", b"\xe2\x80", b"\xf0\x9f", b"\xc0\xaf",
+        b"a", b"reliable", b"nan", b" ", b"\t", b",", b"\n", b"\r", b"\r\n", b'"', b'""', b"\\", b"#",
+        b"\x00", "é🙂".encode(), "\ufffd".encode(), "\ufeff".encode(),
+        b"\xff", b"\xe2\x80", b"\xf0\x9f", b"\xc0\xaf",
     ]
 
     def field() -> bytes:
@@ -110,7 +111,7 @@ def test_audit_counts_every_file(spark, delivery):
             "n_complete": sum(len(fields) == 17 for fields in records),
             "n_short": sum(len(fields) < 17 for fields in records),
             "n_rejected": sum(len(fields) > 17 for fields in records),
-            "n_damaged": sum("�" in "".join(fields) for fields in records),
+            "n_damaged": sum("\ufffd" in "".join(fields) for fields in records),
         }
 
     expected = [audit(name, body) for name, body in files.items()]

@@ -1,6 +1,7 @@
 """The classifiers: held-out accuracy, optimality, isolation of the test rows, and degenerate input."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -27,6 +28,7 @@ from tests.support import (
     mean_recall,
     rows_of,
     run_sql,
+    runs,
     write_table,
     write_tables,
 )
@@ -48,15 +50,15 @@ def assigned(spark, medium_data) -> dict[int, dict]:
     return {row["row_no"]: row for row in rows_of(splits.duplicate_free_test_set(spark, medium_data))}
 
 
-@pytest.mark.parametrize("plan", HELD_OUT_FLOORS)
-def test_model_predicts_held_out_articles(spark, medium_data, assigned, plan):
+@runs(HELD_OUT_FLOORS, "medium_data")
+def test_model_predicts_held_out_articles(plan, result, assigned):
     by_features = defaultdict(list)
-    for row in rows_of(plan(spark, medium_data)):
+    for row in result.rows:
         by_features[row.get("features")].append(row)
-        assert (row["split"], row["isfake"]) == (assigned[row["row_no"]]["split"], assigned[row["row_no"]]["isfake"])
+        assert all(row[name] == assigned[row["row_no"]][name] for name in ("split", "isfake"))
         assert np.isfinite(row["score"]) and row["prediction"] == (row["score"] > 0)
     assert set(by_features) in ({None}, {"tfidf", "counts"})
-    content = {a["row_no"]: a["content"] for a in pq.read_table(f"{medium_data}/articles.parquet").to_pylist()}
+    content = {row["row_no"]: row["content"] for row in run_sql("FROM articles", result.data_dir)}
     for rows in by_features.values():
         assert balanced_accuracy([row for row in rows if row["split"] != "train"]) >= HELD_OUT_FLOORS[plan]
         if plan not in (training.boosted_trees_on_embeddings, training.train_metadata_logistic):
@@ -65,10 +67,9 @@ def test_model_predicts_held_out_articles(spark, medium_data, assigned, plan):
             assert all(row["score"] == score_of_text[content[row["row_no"]]] for row in rows)
 
 
-@pytest.mark.parametrize("data", ["small_data", "medium_data", "awkward_data"])
-def test_logistic_weights_are_within_one_percent_of_the_optimum(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    weights = {row["term"]: row["weight"] for row in rows_of(training.logistic_term_weights(spark, data_dir))}
+@runs(training.logistic_term_weights, "small_data", "medium_data", "awkward_data")
+def test_logistic_weights_are_within_one_percent_of_the_optimum(result):
+    data_dir, weights = result.data_dir, {row["term"]: row["weight"] for row in result.rows}
     intercept = weights.pop("<intercept>")
     labels = {row["row_no"]: row["isfake"] for row in run_sql(LABEL_ARTICLES_SQL, data_dir)}
     row_of, column_of = ({key: at for at, key in enumerate(keys)} for keys in (labels, weights))
@@ -89,7 +90,8 @@ def test_logistic_weights_are_within_one_percent_of_the_optimum(spark, request,
         slope, bend = importance * (p - y), importance * p * (1 - p)
         system = np.block([[bend[:, None] * gram + np.eye(len(y)), bend[:, None]], [bend @ gram, bend.sum()]])
         step = np.linalg.solve(system, np.append(slope + mix, slope.sum()))
-        while objective(counts.T @ (mix - step[:-1]), bias - step[-1]) > objective(counts.T @ mix, bias) + 1e-9:
+        current = objective(counts.T @ mix, bias)
+        while objective(counts.T @ (mix - step[:-1]), bias - step[-1]) > current + 1e-9:
             step /= 2
         mix, bias = mix - step[:-1], bias - step[-1]
     assert objective(np.array(list(weights.values())), intercept) <= 1.01 * objective(counts.T @ mix, bias)
@@ -103,7 +105,8 @@ def test_held_out_rows_do_not_shape_a_model_and_its_saved_form_scores_alike(spar
         row if row["row_no"] in train else row | {"content": "something else entirely"}
         for row in pq.read_table(articles).to_pylist()
     ]
-    train_text_model(spark, write_table(tmp_path / "a.parquet", "articles", altered), stop_words, str(tmp_path / "again"))
+    other_articles = write_table(tmp_path / "altered.parquet", "articles", altered)
+    train_text_model(spark, other_articles, stop_words, str(tmp_path / "again"))
     first, again = (pq.read_table(tmp_path / run / "weights").to_pylist() for run in ("first", "again"))
     assert_same_rows(again, first)
 
@@ -117,7 +120,8 @@ def test_held_out_rows_do_not_shape_a_model_and_its_saved_form_scores_alike(spar
 
 def test_a_model_too_large_to_broadcast_scores_alike_through_a_join(spark, small_data, monkeypatch):
     monkeypatch.setattr(distribution, "MAX_SMALL_ROWS", 1_000)
-    assert_same_rows(rows_of(scoring.score_articles(spark, small_data)), run_sql(SCORE_ARTICLES_SQL, small_data))
+    scores = scoring.score_articles(spark, small_data)
+    assert_same_rows(rows_of(scores), run_sql(SCORE_ARTICLES_SQL, small_data))
 
 
 def test_naive_bayes_has_its_closed_form(spark):
@@ -132,7 +136,8 @@ def test_kernel_svm_separates_what_no_line_can(spark):
     rows = [(n, int(p @ p < 0.4), Vectors.sparse(2, [0, 1], p)) for n, p in enumerate(points)]
     rings = materialize(spark.createDataFrame(rows, ["id", "isfake", "vector"]))
     scorer = fit_kernel_svm(rings.where("id < 350"), 2)
-    assert balanced_accuracy(rows_of(with_prediction(scorer.scored(rings.where("id >= 350"))).drop("vector"))) > 0.9
+    held_out = with_prediction(scorer.scored(rings.where("id >= 350")))
+    assert balanced_accuracy(rows_of(held_out.drop("vector"))) > 0.9
 
 
 @pytest.mark.parametrize("fit", [fit_logistic, fit_svm, fit_naive_bayes, fit_boosted_trees])
@@ -141,8 +146,9 @@ def test_a_single_class_is_always_predicted(spark, fit):
     assert [row.score for row in fit(TrainingSet.of(rows, 2)).scored(rows).collect()] == [1.0] * 3
 
 
-def test_sweep_ranks_eight_trials_and_beats_calling_everything_fake(spark, medium_data, assigned):
-    rows = sorted(rows_of(training.svm_c_sweep(spark, medium_data)), key=lambda row: row["trial"])
+@runs(training.svm_c_sweep, "medium_data")
+def test_sweep_ranks_eight_trials_and_beats_calling_everything_fake(result, assigned):
+    rows = sorted(result.rows, key=lambda row: row["trial"])
     val = [row["isfake"] for row in assigned.values() if row["split"] == "val"]
     assert [row["c"] for row in rows] == pytest.approx(np.logspace(-4, 1, 8))
     assert {(row["n_val"], row["tp"] + row["fn"], row["fp"] + row["tn"]) for row in rows} == {
@@ -154,8 +160,9 @@ def test_sweep_ranks_eight_trials_and_beats_calling_everything_fake(spark, mediu
     assert ranked[0]["val_f1"] > 2 * sum(val) / (sum(val) + len(val))
 
 
-def test_all_families_are_compared_on_the_same_rows(spark, medium_data, assigned):
-    rows = rows_of(comparisons.compare_model_families(spark, medium_data))
+@runs(comparisons.compare_model_families, "medium_data")
+def test_all_families_are_compared_on_the_same_rows(result, medium_data, assigned):
+    rows = result.rows
     assert len({(row["family"], row["features"], row["dataset"]) for row in rows}) == len(rows) == 24
     truth = {
         "val": [row["isfake"] for row in assigned.values() if row["split"] == "val"],
@@ -167,40 +174,57 @@ def test_all_families_are_compared_on_the_same_rows(spark, medium_data, assigned
         assert row["dataset"] != "val" or mean_recall(row) >= 0.7
 
 
-def test_removing_duplicates_only_lowers_the_counts(spark, medium_data, assigned):
-    rows = {(r["model_name"], r["dataset"]): r for r in rows_of(comparisons.duplicate_free_evaluation(spark, medium_data))}
+@runs(comparisons.duplicate_free_evaluation, "medium_data")
+def test_removing_duplicates_only_lowers_the_counts(result, assigned):
+    rows = {(row["model_name"], row["dataset"]): row for row in result.rows}
     assert len(rows) == 4 and min(map(mean_recall, rows.values())) >= 0.75
     for model in ("logistic", "svm"):
         assert rows[model, "test_kept"]["n"] == sum(row["kept"] for row in assigned.values())
         assert all(rows[model, "test_kept"][n] <= rows[model, "test"][n] for n in ("tp", "fp", "fn", "tn"))
 
 
-def test_trained_models_do_worse_out_of_domain(spark, medium_data):
-    rows = rows_of(comparisons.trained_model_reports(spark, medium_data))
+@runs(comparisons.trained_model_reports, "medium_data")
+def test_trained_models_do_worse_out_of_domain(result):
+    rows = result.rows
     macro = {(row["model_name"], row["dataset"]): row["f1"] for row in rows if row["scope"] == "macro"}
     assert len(rows) == 16
     assert all(macro[model, "test"] > 0.8 > macro[model, "claims"] for model in ("logistic", "svm"))
 
 
-def test_reliable_articles_score_lowest_of_the_common_types(spark, medium_data, assigned):
-    rows = rows_of(training.trained_model_type_metrics(spark, medium_data))
+@runs(training.trained_model_type_metrics, "medium_data")
+def test_reliable_articles_score_lowest_of_the_common_types(result, assigned):
+    rows = result.rows
     assert sum(row["n_articles"] for row in rows) == sum(row["split"] == "val" for row in assigned.values())
     common = [row for row in rows if row["n_articles"] >= 5]
     assert min(common, key=lambda row: row["mean_score"])["type"] == "reliable"
 
 
-@pytest.mark.parametrize("n_articles", [0, 1, 12])
-@pytest.mark.parametrize(
-    ("plan", "n_rows"),
-    [
-        (training.train_metadata_logistic, lambda n: n),
-        (training.svm_c_sweep, lambda n: 8),
-        (training.boosted_trees_on_embeddings, lambda n: 0),
-        (training.logistic_term_weights, lambda n: int(n > 1)),
-        (comparisons.compare_model_families, lambda n: 24),
-        (comparisons.duplicate_free_evaluation, lambda n: 4),
-    ],
-)
-def test_articles_without_any_term_still_get_a_result(spark, tmp_path, plan, n_rows, n_articles):
-    articles = [{"row_no": n, "type": "fake" if n % 3 else "reliable", "content": "?"} for n in range(n_articles)]
-    assert len(rows_of(plan(spark, write_tables(tmp_path, articles=articles)))) == n_rows(n_articles)
+def termless_data(folder: Path, n_articles: int) -> str:
+    types = ["reliable", "fake", "fake"]
+    articles = [{"row_no": n, "type": types[n % 3], "content": "?"} for n in range(n_articles)]
+    return write_tables(folder, articles=articles)
+
+
+@pytest.fixture(scope="module")
+def one_termless_article(spark, tmp_path_factory) -> str:
+    return termless_data(tmp_path_factory.mktemp("one"), 1)
+
+
+@pytest.fixture(scope="module")
+def twelve_termless_articles(spark, tmp_path_factory) -> str:
+    return termless_data(tmp_path_factory.mktemp("twelve"), 12)
+
+
+ROWS_FOR_ARTICLES = {
+    training.train_metadata_logistic: lambda n: n,
+    training.svm_c_sweep: lambda n: 8,
+    training.boosted_trees_on_embeddings: lambda n: 0,
+    training.logistic_term_weights: lambda n: int(n > 1),
+    comparisons.compare_model_families: lambda n: 24,
+    comparisons.duplicate_free_evaluation: lambda n: 4,
+}
+
+
+@runs(ROWS_FOR_ARTICLES, "empty_data", "one_termless_article", "twelve_termless_articles")
+def test_articles_without_any_term_still_get_a_result(plan, result):
+    assert len(result.rows) == ROWS_FOR_ARTICLES[plan](len(run_sql("FROM articles", result.data_dir)))

@@ -14,7 +14,7 @@ from presslens.plans import embeddings
 from presslens.plans.embeddings_sql import POOL_TOKEN_VECTORS_SQL
 from presslens.plans.splits_sql import LABEL_ARTICLES_SQL
 from presslens.sources.storage import materialize
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, runs
 
 Points = dict[int, np.ndarray]
 
@@ -133,9 +133,10 @@ def test_oversampling_fills_the_minority_up(spark, medium_data, classes):
         assert np.allclose(row["vector"], real[base] + row["gap"] * (real[neighbour] - real[base]))
 
 
-@pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
-@pytest.mark.parametrize(
-    "plan", [embeddings.minority_neighbours, embeddings.minority_neighbours_approx, embeddings.smote_oversample]
+@runs(
+    [embeddings.minority_neighbours, embeddings.minority_neighbours_approx, embeddings.smote_oversample],
+    "awkward_data",
+    "empty_data",
 )
-def test_an_empty_minority_gives_no_rows(spark, request, plan, data):
-    assert rows_of(plan(spark, request.getfixturevalue(data))) == []
+def test_an_empty_minority_gives_no_rows(result):
+    assert result.rows == []

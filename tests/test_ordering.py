@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from presslens.operators import ordering
 from presslens.operators.histograms import histograms
-from presslens.operators.ordering import integer_blocks, running_totals, top_rows, with_place
+from presslens.operators.ordering import first_by_key, integer_blocks, running_totals, top_rows, with_place
 from presslens.operators.quantiles import quantiles, value_counts
 from tests.support import physical_plan
 
@@ -17,7 +17,8 @@ from tests.support import physical_plan
 def test_running_totals_cross_every_level_of_blocks(spark):
     rng = random.Random(2)
     keys = sorted({rng.getrandbits(rng.choice([8, 14, 36, 63])) * rng.choice([-1, 1]) for _ in range(900)})
-    rows = [(rng.choice(["hot", "hot", "cold", None]), key, rng.choice([None, -4, 1, key % 97])) for key in keys]
+    names = ["hot", "hot", "cold", None]
+    rows = [(rng.choice(names), key, rng.choice([None, -4, 1, key % 97])) for key in keys]
     df = spark.createDataFrame(rng.sample(rows, len(rows)), "name string, key bigint, value bigint")
     value = F.col("value")
     result = running_totals(df, ["name"], integer_blocks("key", 64), "key", {"total": value}, {"peak": value})
@@ -48,7 +49,15 @@ def test_top_rows_are_the_same_when_merged_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", 100)
     top = top_rows(df, [F.desc("score"), F.asc("id")], 60)
     assert "RoundRobin" in physical_plan(top)
-    assert [row.id for row in top.collect()] == sorted(range(5_000), key=lambda n: (-(n * 7919 % 101), n))[:60]
+    expected = sorted(range(5_000), key=lambda n: (-(n * 7919 % 101), n))[:60]
+    assert [row.id for row in top.collect()] == expected
+
+
+@pytest.mark.parametrize("gap", [1, 1_000, 10**12])
+def test_first_rows_by_key_whatever_the_gaps(spark, gap):
+    keys = spark.range(-3_000, 9_000).select((F.col("id") * gap).alias("key")).repartition(5)
+    found = first_by_key(keys, "key", 7_100).collect()
+    assert found == [(number * gap, place) for place, number in enumerate(range(-3_000, 4_100), start=1)]
 
 
 def test_quantiles_take_the_nearest_value_or_interpolate(spark):

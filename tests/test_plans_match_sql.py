@@ -4,10 +4,8 @@ import importlib
 import importlib.util
 import re
 
-import pytest
-
 from presslens.plans.catalog import PLANS
-from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
+from tests.support import assert_same_rows, run_sql, runs
 
 
 def statement_of(name: str) -> str | None:
@@ -20,10 +18,7 @@ def statement_of(name: str) -> str | None:
 STATEMENTS = {name: sql for name in PLANS if (sql := statement_of(name))}
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = PLANS[name](spark, data_dir)
-    assert_same_rows(rows_of(result), run_sql(STATEMENTS[name], data_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+@runs(map(PLANS.get, STATEMENTS), "small_data", "awkward_data", "empty_data")
+def test_plan_matches_its_statement(plan, result):
+    assert_same_rows(result.rows, run_sql(STATEMENTS[plan.__name__], result.data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", result.physical_plan)

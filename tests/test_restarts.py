@@ -31,7 +31,9 @@ def stop(*_):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_stream_resumes_after_a_stop_between_writing_and_committing(spark, awkward_data, tmp_path, monkeypatch, job):
+def test_stream_resumes_after_a_stop_between_write_and_commit(
+    spark, awkward_data, tmp_path, monkeypatch, job
+):
     table, side_tables, sql = STREAMS[job]
     side_paths = [f"{awkward_data}/{name}.parquet" for name in side_tables]
 
@@ -50,16 +52,19 @@ def test_stream_resumes_after_a_stop_between_writing_and_committing(spark, awkwa
 def test_running_counts_are_readable_between_batches(spark, tmp_path):
     feed, output = tmp_path / "feed", str(tmp_path / "out")
     assert feed_token_counts(spark, output).isEmpty()
-    for number, (text, expected) in enumerate([("a b a", {"a": 2, "b": 1}), ("b c", {"a": 2, "b": 2, "c": 1})]):
+    arrivals = {"a b a": {"a": 2, "b": 1}, "b c": {"a": 2, "b": 2, "c": 1}}
+    for number, (text, expected) in enumerate(arrivals.items()):
         write_table(feed / f"{number}.parquet", "articles", [{"row_no": number, "title": text}])
         count_feed_tokens(spark, str(feed), output)
         assert dict(feed_token_counts(spark, output).collect()) == expected
 
 
 def test_each_load_is_merged_exactly_once(spark, awkward_data, tmp_path):
+    stop_words = f"{awkward_data}/stop_words.parquet"
+
     def merge(part: int):
         load = write_table(tmp_path / f"{part}.parquet", "articles", ARTICLES[part::3])
-        return merge_load(spark, load, f"{awkward_data}/stop_words.parquet", f"day{part}", str(tmp_path / "table"))
+        return merge_load(spark, load, stop_words, f"day{part}", str(tmp_path / "table"))
 
     after_first = rows_of(merge(2))
     # What a run leaves behind that stopped before its commit.

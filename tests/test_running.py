@@ -21,10 +21,11 @@ def test_every_job_has_help_and_every_plan_is_listed(capsys):
 
 
 def test_a_plan_can_be_run_by_name(spark, small_data, tmp_path):
-    cli.main(["--show", "0", "run-plan", "--name", "type_counts", "--data-dir", small_data, "--output", str(tmp_path)])
+    folders = ["--data-dir", small_data, "--output", str(tmp_path)]
+    cli.main(["--show", "0", "run-plan", "--name", "type_counts", *folders])
     assert sum(pq.read_table(tmp_path / "type_counts")["share"].to_pylist()) == pytest.approx(1)
     with pytest.raises(SystemExit, match="2"):
-        cli.main(["run-plan", "--name", "nothing", "--data-dir", small_data, "--output", str(tmp_path)])
+        cli.main(["run-plan", "--name", "nothing", *folders])
 
 
 def test_work_folders_are_fresh_and_inside_the_shared_folder(spark):

@@ -53,7 +53,8 @@ def test_split_ignores_layout_and_depth_of_search_and_needs_no_shuffle(spark, mo
     expected = assignment(rows_of(assigned))
     assert assignment(rows_of(with_split(rows.repartition(13)))) == expected
     assert assignment(rows_of(with_split(rows, seed=1))) != expected
-    assert fmean(row_no for row_no, split in expected.items() if split == "test") == pytest.approx(2_500, abs=250)
+    test_rows = [row_no for row_no, split in expected.items() if split == "test"]
+    assert fmean(test_rows) == pytest.approx(2_500, abs=250)
 
 
 def test_a_single_class_is_kept_whole(spark):
@@ -98,7 +99,8 @@ def test_only_used_rows_are_written_as_encoder_sets(spark, small_data, tmp_path)
     rows = rows_of(export_encoder_sets(spark, f"{small_data}/articles.parquet", str(tmp_path)))
     for split in ("train", "val", "test"):
         written = pq.read_table(tmp_path / "encoder_sets" / f"split={split}")["row_no"].to_pylist()
-        assert sorted(written) == sorted(row["row_no"] for row in rows if row["used"] and row["split"] == split)
+        used = [row["row_no"] for row in rows if row["used"] and row["split"] == split]
+        assert sorted(written) == sorted(used)
 
 
 def test_leakage_matches_a_set_based_count(spark, data_dir):
