@@ -5,7 +5,7 @@ time, whereas the JVM backtracks: on these patterns it is about ten times slower
 and quadratic in the length of a word, so a single scraped blob can stall a task.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -54,16 +54,17 @@ def preprocess_text(text: Column | str, stop_words: Collection[str]) -> Column:
     # A stem is remembered with the blank before it and a dropped token as "", so joining is all it takes.
     spaced_stems: dict[str, str] = {}
 
+    def spaced_stem(token: str) -> str:
+        if token not in spaced_stems:
+            spaced_stems[token] = " " + stem(token) if token not in dropped else ""
+        return spaced_stems[token]
+
     def preprocess(texts: pa.Array) -> pa.Array:
         rows = pc.split_pattern(_apply_rules(texts.fill_null("")), " ")
         tokens = rows.flatten().dictionary_encode()
-        distinct = tokens.dictionary.to_pylist()
         if len(spaced_stems) > MAX_REMEMBERED_STEMS:
             spaced_stems.clear()
-        for token in distinct:
-            if token not in spaced_stems:
-                spaced_stems[token] = "" if token in dropped else " " + stem(token)
-        stems = pa.array([spaced_stems[token] for token in distinct], pa.string())
+        stems = _map_strings(spaced_stem, tokens.dictionary)
         joined = pc.binary_join(pa.ListArray.from_arrays(rows.offsets, stems.take(tokens.indices)), "")
         return pc.if_else(texts.is_valid(), pc.utf8_replace_slice(joined, 0, 1, ""), None)
 
@@ -83,7 +84,11 @@ def _clean(texts: pa.Array) -> pa.Array:
 
 
 def _stem_tokens(tokens: pa.Array) -> pa.Array:
-    return pa.array([token and stem(token) for token in tokens.to_pylist()], pa.string())
+    return _map_strings(lambda token: token and stem(token), tokens)
+
+
+def _map_strings(function: Callable[[str], str], strings: pa.Array) -> pa.Array:
+    return pa.array(list(map(function, strings.to_numpy(zero_copy_only=False))), pa.string())
 
 
 clean_text_udf = F.arrow_udf(_clean, StringType())

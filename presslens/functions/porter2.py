@@ -30,6 +30,10 @@ _RESIDUAL_SUFFIXES = dict.fromkeys(
 )
 _MUST_FOLLOW = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 
+# Most words end in nothing that a rule looks for, which their last letters are enough to tell.
+_SUFFIX_ENDS = {suffix[-2:] for suffix in _COMPOUND_SUFFIXES | _DERIVED_SUFFIXES | _RESIDUAL_SUFFIXES}
+_LAST_LETTERS = {end[-1] for end in _SUFFIX_ENDS} | set("'sdgy")
+
 _CONSONANT_Y = re.compile(r"(^|[aeiouy])y")
 _VOWEL = re.compile(r"[aeiouy]")
 _BEFORE_R1 = re.compile(r"^(?:gener|commun|arsen)|[aeiouy][^aeiouy]|\Z")
@@ -45,6 +49,8 @@ def stem(word: str) -> str:
         return _IRREGULAR[word]
 
     word = word.removeprefix("'")
+    if word[-1] not in _LAST_LETTERS:
+        return word
     if "y" in word:
         word = _CONSONANT_Y.sub(r"\1Y", word)
     r1 = _BEFORE_R1.search(word).end()
@@ -92,7 +98,7 @@ def _without_verb_ending(word: str, r1: int) -> str:
 
 def _replace_suffix(word: str, replacements: dict[str, str], region: int) -> str:
     """Replace the longest listed suffix, provided that it starts at or after ``region``."""
-    if len(word) - region < 2:
+    if word[-2:] not in _SUFFIX_ENDS or len(word) - region < 2:
         return word
     for start in range(max(len(word) - 7, 0), len(word) - 1):
         suffix = word[start:]

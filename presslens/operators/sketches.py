@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sketches of single tasks are merged in this many groups first, so that no task merges them all.
 MERGE_GROUPS = 256
 
-# 2**14 registers give a standard error of 0.8%.
+# A theta sketch keeps the 2**14 smallest hashes, for a standard error of 0.8%. Unlike that of Spark's
+# HyperLogLog sketch, its estimate does not depend on the order or repetition of the values.
 DISTINCT_SKETCH_BITS = 14
 
 # A frequent-items sketch that tracks m items miscounts by at most this many m-ths of the total.
@@ -16,11 +17,16 @@ _FREQUENT_ITEMS_ERROR = 2.625
 
 
 def distinct_sketches(df: DataFrame, group: list[str], value: str) -> DataFrame:
-    """A few HyperLogLog ``sketch`` rows per group, for ``hll_union_agg`` to merge at will."""
-    sketch = F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS).alias("sketch")
+    """A few ``sketch`` rows per group, which :func:`distinct_estimate` merges in any grouping."""
+    sketch = F.theta_sketch_agg(value, DISTINCT_SKETCH_BITS).alias("sketch")
     return _with_merge_group(df).groupBy(*group, "_merge_group").agg(sketch).drop("_merge_group")
 
 
+def distinct_estimate() -> Column:
+    """The aggregate that estimates the number of distinct values behind :func:`distinct_sketches`."""
+    return F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS))
+
+
 def frequent_items(df: DataFrame, item: str, min_share: float, max_error: float) -> DataFrame:
     """The values of ``item`` that make up ``min_share`` of the rows: (item, estimate, n_total).
 

@@ -18,7 +18,7 @@ from presslens.operators.frequencies import (
 )
 from presslens.operators.preprocessing import TEXT_FIELDS, fill_missing, processed_articles
 from presslens.operators.reshaping import grid_of, stacked, union_all
-from presslens.operators.sketches import distinct_sketches, frequent_items
+from presslens.operators.sketches import distinct_estimate, distinct_sketches, frequent_items
 from presslens.sources.storage import materialize
 from presslens.sources.tables import Tables
 
@@ -117,7 +117,7 @@ def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(everything, allowMissingColumns=True)
         .withColumn("field", F.explode(F.array("field", F.lit("all"))))
         .groupBy("stage", "field")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
+        .agg(distinct_estimate().alias("estimate"))
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from presslens.operators import distribution
-from presslens.operators.sketches import frequent_items
+from presslens.operators.sketches import distinct_estimate, distinct_sketches, frequent_items
 from presslens.operators.svd import leading_directions
 from presslens.plans import features, lengths, tokens
 from presslens.plans.features_sql import ONE_HOT_CATEGORIES_SQL, TERM_STATISTICS_SQL
@@ -122,6 +122,13 @@ def test_vocabulary_estimates_are_within_five_percent(result):
         assert row["estimate"] == pytest.approx(exact.get((row["stage"], row["field"]), 0), rel=0.05, abs=2)
 
 
+def test_distinct_estimate_ignores_order_and_repeats(spark):
+    values = spark.range(200_000, numPartitions=1)
+    layouts = [values, values.union(values.where("id % 3 = 0")).repartition(40)]
+    estimates = {distinct_sketches(df, [], "id").agg(distinct_estimate()).first()[0] for df in layouts}
+    assert list(estimates) == [pytest.approx(200_000, rel=0.05)]
+
+
 @runs(tokens.top_tokens_approx, *ALL_DATA)
 def test_dominant_tokens_are_found_and_counted_closely(result):
     counts = run_sql(RAW_TOKEN_COUNTS_SQL, result.data_dir)
