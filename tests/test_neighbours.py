@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from presslens.operators import neighbours
+from presslens.operators import cell_tree
+from presslens.operators.cell_tree import CellTree
 from presslens.operators.neighbours import approximate_neighbours, exact_neighbours
 from presslens.operators.oversampling import synthetic_minority
 from presslens.plans import embeddings
@@ -66,9 +67,23 @@ def cloud(kind: str) -> Points:
     return dict(zip(rng.permutation(len(matrix)).tolist(), matrix))
 
 
+@pytest.fixture
+def deep_tree(monkeypatch):
+    """Bounds so tight that a few hundred points need two levels and crowd the blocks."""
+    monkeypatch.setattr(cell_tree, "LEAF_SIZE", 30)
+    monkeypatch.setattr(cell_tree, "MAX_BRANCHES", 8)
+    monkeypatch.setattr(cell_tree, "BLOCK_ROWS", 40)
+
+
+def test_leaves_stay_small_as_the_tree_deepens(spark, deep_tree):
+    tree = CellTree.fit(frame(spark, cloud("far from the origin")), min_leaf_size=6)
+    sizes = [row["count"] for row in tree.members.groupBy("cell").count().collect()]
+    assert len(tree.levels) == 2 and sum(sizes) == 600
+    assert 6 <= min(sizes) and max(sizes) <= 90
+
+
 @pytest.mark.parametrize("kind", ["a third are copies", "ties", "far from the origin"])
-def test_exact_search_finds_the_true_neighbours_in_crowded_cells(spark, monkeypatch, kind):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+def test_exact_search_finds_the_true_neighbours_in_crowded_cells(spark, deep_tree, kind):
     points = cloud(kind)
     assert_same_rows(rows_of(exact_neighbours(frame(spark, points))), all_pairs_neighbours(points))
 
@@ -81,7 +96,7 @@ def test_few_points_get_all_the_others(spark, search, size):
 
 
 @pytest.mark.parametrize("kind", ["a third are copies", "sparse"])
-def test_approximate_search_is_close_and_ignores_the_layout(spark, kind):
+def test_approximate_search_is_close_and_ignores_the_layout(spark, deep_tree, kind):
     points = cloud(kind)
     stored = frame(spark, points, sparse=kind == "sparse")
     rows = rows_of(approximate_neighbours(stored))
