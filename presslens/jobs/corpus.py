@@ -21,8 +21,10 @@ def build_corpus(
 
     The table is committed as a whole, so a rerun, also after a stop, replaces it without doubling rows.
     """
+    if file_format not in ("parquet", "csv"):
+        raise ValueError(f"the file format must be parquet or csv, not {file_format!r}")
     work = Workspace(spark, output)
-    write = {"parquet": work.write, "csv": work.write_csv}[file_format]
+    write = work.write_csv if file_format == "csv" else work.write
     raw = spread(read_table(spark, "articles", articles), "row_no")
     return write("corpus", processed_articles(raw, read_stop_words(spark, stop_words)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presslens.functions.cleaning import preprocess_text
 from presslens.functions.labels import verdict
 from presslens.functions.text import snippet
-from presslens.models.text_models import RECIPES, SavedModel
+from presslens.models.text_models import SavedModel, recipe_named
 from presslens.operators.distribution import spread
 from presslens.operators.preprocessing import processed_articles, with_metadata_text
 from presslens.sources.bundles import read_bundles
@@ -18,11 +18,12 @@ from presslens.sources.tables import read_stop_words, read_table
 
 def load_model(spark: SparkSession, weights: str, model: str) -> SavedModel:
     """The model of that name in the weights table at ``weights``."""
-    return SavedModel.load(RECIPES[model], read_table(spark, "saved_weights", weights))
+    return SavedModel.load(recipe_named(model), read_table(spark, "saved_weights", weights))
 
 
 def article_verdicts(articles: DataFrame, stop_words: Collection[str], model: SavedModel) -> DataFrame:
     """(row_no, domain, score, verdict) for raw articles."""
+    # Inside a struct a missing domain stays null, where preprocessing would write "nan".
     processed = processed_articles(articles.withColumn("site", F.struct("domain")), stop_words)
     scored = model.scored(with_metadata_text(processed))
     return scored.select("row_no", "site.domain", "score", verdict(F.col("score")).alias("verdict"))

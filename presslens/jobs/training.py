@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presslens.functions.vectors import side_by_side
 from presslens.models.text_models import (
-    RECIPES,
     SavedModel,
     fit_vectorizers,
     fit_weights,
+    recipe_named,
     with_prediction,
 )
 from presslens.models.training_set import TrainingSet
@@ -37,7 +37,7 @@ def train_text_model(
     Writes to ``output``: ``weights`` (vocabulary, idf and model in one table), ``test_vectors``,
     ``predictions`` of the reloaded model for all splits, which are returned, and their ``report``.
     """
-    recipe, work = RECIPES[model], Workspace(spark, output)
+    recipe, work = recipe_named(model), Workspace(spark, output)
     corpus = split_corpus(read_table(spark, "articles", articles), read_stop_words(spark, stop_words))
     fields = [spec.field for spec in recipe.specs]
     corpus = materialize(with_metadata_text(corpus).select("row_no", "split", "isfake", *fields))

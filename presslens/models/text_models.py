@@ -6,6 +6,7 @@ null or absent, that is ``content``. Models trained here and models trained else
 form, so every scoring job takes either.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -47,6 +48,8 @@ WEIGHTS_SCHEMA = pa.schema(
     }
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -63,6 +66,12 @@ TFIDF_SVM = Recipe("tfidf_svm", (TFIDF,), partial(fit_svm, c=TUNED_C, balanced=T
 RECIPES = {recipe.name: recipe for recipe in (BOW_LOGISTIC, METADATA_LOGISTIC, TFIDF_SVM)}
 
 
+def recipe_named(name: str) -> Recipe:
+    if name not in RECIPES:
+        raise ValueError(f"there is no model {name!r}; choose one of {', '.join(RECIPES)}")
+    return RECIPES[name]
+
+
 def fit_vectorizers(recipe: Recipe, texts: DataFrame) -> list[Vectorizer]:
     """Choose the recipe's vocabularies from stored, processed texts."""
     return concurrently(texts.sparkSession, lambda spec: Vectorizer.fit(spec, texts), recipe.specs)
@@ -99,7 +108,10 @@ class SavedModel:
         weights = weights_table.where(F.col("model_name") == recipe.name).select(
             F.coalesce(field, F.lit("content")).alias("field"), "term", "idf", "weight"
         )
-        return cls(recipe, weights, collect_if_small(weights))
+        local_weights = collect_if_small(weights)
+        if local_weights is not None and local_weights.num_rows == 0:
+            log.warning("the weights table has no model %r, so every text will score 0", recipe.name)
+        return cls(recipe, weights, local_weights)
 
     def scored(self, texts: DataFrame, name: str = "score") -> DataFrame:
         """Add the score under ``name``.

@@ -17,9 +17,9 @@ from presslens.sources.storage import materialize
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 
-def count_outcomes(predictions: DataFrame, group: Sequence[str], weight: str | None = None) -> DataFrame:
+def count_outcomes(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
     """n, tp, fp, fn and tn per group of rows with ``isfake`` and ``prediction``."""
-    return predictions.groupBy(*group).agg(*_outcome_counts(F.col(weight) if weight else F.lit(1)))
+    return predictions.groupBy(*group).agg(*_outcome_counts())
 
 
 def add_up_outcomes(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -84,20 +84,19 @@ def per_batch_metrics(
     )
     loss = softplus(F.when(F.col("isfake") == 1, -F.col("score")).otherwise(F.col("score")))
     counted = ranked.groupBy(*group, F.expr(f"(place - 1) div {batch_size}").alias("batch_no")).agg(
-        *_outcome_counts(F.lit(1)), F.avg(loss).alias("loss")
+        *_outcome_counts(), F.avg(loss).alias("loss")
     )
     batches = materialize(with_rates(counted).drop(*OUTCOMES))
     means = (F.avg(name).alias(f"mean_{name}") for name in ("loss", "accuracy", "f1"))
     return batches.join(batches.groupBy(*group).agg(*means), list(group))
 
 
-def _outcome_counts(weight: Column) -> list[Column]:
-    def total(actual: int, predicted: int) -> Column:
-        matches = (F.col("isfake") == actual) & (F.col("prediction") == predicted)
-        return F.zeroifnull(F.sum(F.when(matches, weight)))
-
-    counts = (total(*classes).alias(name) for name, classes in OUTCOMES.items())
-    return [F.zeroifnull(F.sum(weight)).alias("n"), *counts]
+def _outcome_counts() -> list[Column]:
+    counts = (
+        F.count_if((F.col("isfake") == actual) & (F.col("prediction") == predicted)).alias(name)
+        for name, (actual, predicted) in OUTCOMES.items()
+    )
+    return [F.count("*").alias("n"), *counts]
 
 
 def _accuracy() -> Column:

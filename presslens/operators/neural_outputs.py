@@ -36,7 +36,10 @@ def usable_outputs(outputs: DataFrame) -> DataFrame:
 
 
 def with_true_labels(outputs: DataFrame, articles: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add ``isfake`` to the outputs for labelled records, and drop the others."""
+    """Add ``isfake`` to the outputs for labelled records, and drop the others.
+
+    Both sides enter the join through a plain shuffle, so adaptive execution can split a hot record.
+    """
     labels = stacked(
         "dataset",
         {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.text import MISSING, fingerprint
 from presslens.operators.quantiles import QUARTILES, quantiles, value_counts
+from presslens.operators.reshaping import grid_of
 
 
 def summarize_columns(df: DataFrame) -> DataFrame:
@@ -44,5 +45,5 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         n_missing.alias("n_missing"),
         (n_missing / F.sum("count")).alias("missing_share"),
     )
-    names = df.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    names = grid_of(df.sparkSession, {"column_name": columns})
     return names.join(profiles, "column_name", "left").fillna(0, ["n_distinct", "n_missing"])

@@ -53,9 +53,10 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
 
 @dataclass(frozen=True)
 class Workspace:
-    """A folder of named tables. Writing a table replaces that table and touches nothing else.
+    """A folder of named tables.
 
-    A workspace that is ``resuming`` keeps the Parquet tables that an earlier run finished instead.
+    Writing a table replaces an earlier version that presslens wrote, and never anything else. A workspace
+    that is ``resuming`` keeps the Parquet tables that an earlier run finished instead.
     """
 
     spark: SparkSession
@@ -81,7 +82,7 @@ class Workspace:
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a Parquet table and return the stored copy."""
         if not self._keeps(name):
-            df.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+            df.write.parquet(self._claim(name), mode="overwrite", partitionBy=list(partition_by))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -94,7 +95,7 @@ class Workspace:
         CSV cannot tell a null string from an empty one; both come back empty.
         """
         untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        df.write.options(**CSV_DIALECT, **untrimmed).csv(self.path(name), mode="overwrite")
+        df.write.options(**CSV_DIALECT, **untrimmed).csv(self._claim(name), mode="overwrite")
         return self.spark.read.schema(df.schema).options(**CSV_DIALECT).csv(self.path(name)).fillna("")
 
     def report(self, name: str, df: DataFrame) -> DataFrame:
@@ -112,6 +113,16 @@ class Workspace:
         folders = (status.getPath() for status in file_system.listStatus(root))
         return sorted(f.getName() for f in folders if file_system.exists(f.suffix("/_SUCCESS")))
 
+    def _claim(self, name: str) -> str:
+        """The path of a table that may be written. A hidden file beside it records that it is ours."""
+        file_system, table = _locate(self.spark, self.path(name))
+        _, mark = _locate(self.spark, self.path(f".{name}.presslens"))
+        if not file_system.exists(mark):
+            if file_system.exists(table):
+                raise FileExistsError(f"{self.path(name)} exists and was not written by presslens")
+            file_system.createNewFile(mark)
+        return self.path(name)
+
     def _keeps(self, name: str) -> bool:
         return self.resuming and name in self.finished_tables()
 

@@ -21,12 +21,11 @@ class Replay:
 
     @classmethod
     def of(cls, tables: Tables, name: str, work: Workspace) -> "Replay":
-        """Use the table where it lies if it has enough files; otherwise copy it into several."""
+        """Use the table where it lies if it has a file per batch and core; otherwise copy it into so many."""
         table = tables.read(name)
-        files = table.inputFiles()
-        if len(files) >= REPLAY_BATCHES:
+        files, n_files = table.inputFiles(), REPLAY_BATCHES * tables.spark.sparkContext.defaultParallelism
+        if len(files) >= n_files:
             return cls(tables.path(name), sorted(files))
-        n_files = REPLAY_BATCHES * tables.spark.sparkContext.defaultParallelism
         copy = work.write("feed", table.repartition(n_files))
         return cls(work.path("feed"), sorted(copy.inputFiles()))
 

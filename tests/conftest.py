@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from presslens.operators.distribution import spread
+from presslens.operators.neural_outputs import usable_outputs, with_true_labels
 from presslens.plans.catalog import PLANS
 from presslens.sources.tables import Tables
 from tests.support import physical_plan
@@ -58,6 +59,30 @@ def test_scans_read_only_what_is_needed(plan_of):
     assert re.search(r"PushedFilters: \[.*In\(type", plan_of("label_articles"))
 
 
+def test_a_record_with_a_third_of_the_outputs_is_split_across_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "20",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    outputs = spark.range(90_000).selectExpr(
+        "id AS output_id",
+        "'model' AS model_name",
+        "IF(id % 3 = 0, 0, id) AS row_no",
+        "bigint(NULL) AS claim_no",
+        "array(float(sin(id))) AS logits",
+    )
+    articles = spark.range(90_000).selectExpr("id AS row_no", "'fake' AS type")
+    claims = spark.range(1).selectExpr("id AS claim_no", "'true' AS label")
+    labelled = with_true_labels(usable_outputs(outputs), articles, claims)
+    assert labelled.toArrow().num_rows == 90_000
+    assert "skew=true" in physical_plan(labelled)
+
+
 def test_only_a_scan_with_too_few_splits_is_spread(spark, medium_data):
     cores = spark.sparkContext.defaultParallelism
     assert Tables(spark, medium_data).spread("articles").rdd.getNumPartitions() == cores

@@ -13,7 +13,7 @@ from presslens.plans import comparisons, incremental_sql
 from presslens.sources.storage import Workspace
 from presslens.sources.tables import Tables
 from presslens.streaming.articles import count_feed_tokens, feed_token_counts, preprocess_feed, score_feed
-from presslens.streaming.feeds import BatchTable
+from presslens.streaming.feeds import BatchTable, Replay
 from presslens.streaming.metrics import monitor_outputs
 from tests.awkward_rows import ARTICLES, TABLES
 from tests.support import assert_same_rows, mean_recall, rows_of, run_sql, write_table, write_tables
@@ -49,6 +49,17 @@ def test_stream_resumes_after_a_stop_between_write_and_commit(
     assert_same_rows(rows_of(deliver_and_run(2)), run_sql(sql, awkward_data))
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    for number in range(10):
+        rows = [{"row_no": number, "title": "word"}]
+        write_table(tmp_path / "articles.parquet" / f"{number}.parquet", "articles", rows)
+    tables, work = Tables(spark, str(tmp_path)), Workspace(spark, str(tmp_path / "out"))
+    feed = Replay.of(tables, "articles", work)
+    assert feed.folder == tables.path("articles")
+    assert count_feed_tokens(spark, feed.folder, work.root, feed.files_per_batch).collect() == [("word", 10)]
+    assert len(work.child("totals").finished_tables()) >= 3
+
+
 def test_running_counts_are_readable_between_batches(spark, tmp_path):
     feed, output = tmp_path / "feed", str(tmp_path / "out")
     assert feed_token_counts(spark, output).isEmpty()
@@ -67,7 +78,10 @@ def test_each_load_is_merged_exactly_once(spark, awkward_data, tmp_path):
         return merge_load(spark, load, stop_words, f"day{part}", str(tmp_path / "table"))
 
     after_first = rows_of(merge(2))
-    # What a run leaves behind that stopped before its commit.
+    # A run that stopped before its commit, and left a file behind.
+    with pytest.raises(Exception, match="on purpose"):
+        failing = spark.range(1).selectExpr("string(raise_error('stopped on purpose')) AS token")
+        Workspace(spark, str(tmp_path / "table")).write("00000002-day0", failing)
     write_table(tmp_path / "table" / "00000002-day0" / "part-0.parquet", "stop_words", [{"word": "debris"}])
     assert_same_rows(rows_of(merge(2)), after_first)
     merge(0)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from presslens import cli
+from presslens.jobs.scoring import load_model
 from presslens.operators import distribution
 from presslens.plans.catalog import PLANS
 from presslens.sources.storage import Workspace, shared_folder
@@ -34,6 +35,23 @@ def test_work_folders_are_fresh_and_inside_the_shared_folder(spark):
     assert first.root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_own_tables_are_ever_replaced(spark, tmp_path):
+    work = Workspace(spark, str(tmp_path))
+    spark.range(3).write.parquet(work.path("theirs"))
+    with pytest.raises(FileExistsError):
+        work.write("theirs", spark.range(1))
+    assert work.read("theirs").count() == 3
+    assert [work.write("ours", spark.range(n)).count() for n in (3, 1)] == [3, 1]
+
+
+def test_a_wrong_model_name_does_not_go_unnoticed(spark, small_data, caplog):
+    weights = f"{small_data}/saved_weights.parquet"
+    with pytest.raises(ValueError, match="choose one of"):
+        load_model(spark, weights, "nothing")
+    load_model(spark, weights, "metadata_logistic")
+    assert "has no model 'metadata_logistic'" in caplog.text
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
