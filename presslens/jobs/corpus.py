@@ -7,7 +7,7 @@ from presslens.functions.text import without_breaks
 from presslens.operators.distribution import spread
 from presslens.operators.labelling import labelled_articles
 from presslens.operators.preprocessing import processed_articles, split_corpus
-from presslens.operators.sampling import TEST, TRAIN, balanced_sample, in_split, with_split
+from presslens.operators.sampling import TRAIN, balanced_sample, in_split, with_split
 from presslens.operators.vectorizer import Vectorizer
 from presslens.operators.vocabulary import BAG_OF_WORDS, TermSpec, fit_vocabulary
 from presslens.sources.storage import Workspace, materialize
@@ -75,10 +75,10 @@ def export_encoder_sets(spark: SparkSession, articles: str, output: str) -> Data
     return texts
 
 
-def export_test_set(corpus: DataFrame, kept: DataFrame, work: Workspace) -> DataFrame:
-    """Write the ``kept`` test rows as CSV to ``test_set``, report their share, and read them back."""
+def export_test_set(test: DataFrame, kept: DataFrame, work: Workspace) -> DataFrame:
+    """Write the ``kept`` rows of ``test`` as CSV to ``test_set``, report their share, and read them back."""
     stored = work.write_csv("test_set", kept.select("isfake", "content"))
-    n_test = corpus.where(in_split(TEST)).select(F.count("*")).scalar()
+    n_test = test.select(F.count("*")).scalar()
     sizes = stored.select(F.count("*").alias("n_kept")).withColumn("n_test", n_test)
     work.report("test_set_share", sizes.withColumn("share_kept", F.try_divide("n_kept", "n_test")))
     return stored

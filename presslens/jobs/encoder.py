@@ -10,8 +10,8 @@ from presslens.functions.text import MISSING, without_breaks
 from presslens.jobs.corpus import encoder_sets
 from presslens.models.encoder import Encoder
 from presslens.models.fine_tuning import encoded, pretrained_encoder, text_windows, train_epoch
-from presslens.models.text_models import with_prediction
 from presslens.operators.distribution import collect_small, spread
+from presslens.operators.labelling import with_prediction
 from presslens.operators.metrics import count_outcomes, with_rates
 from presslens.operators.reshaping import stacked
 from presslens.operators.sampling import TRAIN, VAL, in_split

@@ -4,18 +4,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from presslens.functions.vectors import side_by_side
-from presslens.models.text_models import (
-    SavedModel,
-    fit_vectorizers,
-    fit_weights,
-    recipe_named,
-    with_prediction,
-)
+from presslens.models.text_models import SavedModel, fit_vectorizers, fit_weights, recipe_named
 from presslens.models.training_set import TrainingSet
 from presslens.models.trees import fit_boosted_trees
 from presslens.operators.distribution import spread
 from presslens.operators.embeddings import pooled_embeddings
-from presslens.operators.labelling import labelled_articles
+from presslens.operators.labelling import labelled_articles, with_prediction
 from presslens.operators.metrics import count_outcomes, per_class_report
 from presslens.operators.preprocessing import split_corpus, with_metadata_text
 from presslens.operators.sampling import TEST, TRAIN, VAL, in_split, rough_sample, with_split
@@ -68,7 +62,8 @@ def train_embedding_model(
     embeddings = store_embeddings(spark, encoder_outputs, output)
     assigned = with_split(labelled_articles(read_table(spark, "articles", articles)))
     vectors = assigned.join(embeddings, "row_no").withColumn("vector", array_to_vector("embedding"))
-    width = sum(len(row.embedding) for row in embeddings.take(1))
+    example = embeddings.first()
+    width = len(example.embedding) if example else 0
     trees = fit_boosted_trees(TrainingSet.of(vectors.where(in_split(TRAIN)), width))
     return _store_predictions(trees.scored(vectors), Workspace(spark, output))
 

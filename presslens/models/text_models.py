@@ -7,7 +7,7 @@ form, so every scoring job takes either.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslens.functions.labels import prediction
 from presslens.functions.vectors import dot, side_by_side
 from presslens.models.linear import LinearScorer, fit_logistic, fit_svm
 from presslens.models.training_set import TrainingSet
 from presslens.operators.distribution import collect_if_small, concurrently
+from presslens.operators.labelling import with_prediction
 from presslens.operators.reshaping import union_all
 from presslens.operators.vectorizer import Vectorizer
 from presslens.operators.vocabulary import (
@@ -83,7 +83,7 @@ def fit_weights(recipe: Recipe, vectorizers: list[Vectorizer], train: DataFrame)
     widths = [vectorizer.width for vectorizer in vectorizers]
     scorer = recipe.fit(TrainingSet.of(vectors, sum(widths)))
 
-    def rows(field: str | None, terms, idf, weights) -> pa.Table:
+    def rows(field: str | None, terms: Sequence, idf: Sequence | None, weights: Sequence) -> pa.Table:
         n = len(terms)
         columns = [[recipe.name] * n, [field] * n, terms, [None] * n if idf is None else idf, weights]
         return pa.table(columns, schema=WEIGHTS_SCHEMA)
@@ -147,10 +147,6 @@ class SavedModel:
         return keyed.join(sums, "_text", "left").select(*texts.columns, score.alias(name))
 
 
-def with_prediction(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("prediction", prediction(F.col("score")))
-
-
 def predictions_by_model(
     models: Mapping[str, SavedModel], texts: DataFrame, keep: list[str]
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presslens.operators.labelling import class_sizes
 from presslens.sources.storage import materialize
 
 # A fit runs hundreds of short jobs. Below this size a task costs more to start than to run.
@@ -31,7 +32,7 @@ class TrainingSet:
     @classmethod
     def of(cls, df: DataFrame, width: int) -> "TrainingSet":
         rows = materialize(df.select("isfake", "vector"))
-        n_real, n_fake = rows.agg(*(F.count_if(F.col("isfake") == c) for c in (0, 1))).first()
+        n_real, n_fake = class_sizes(rows)
         tasks = max(math.ceil((n_real + n_fake) / MIN_ROWS_PER_TASK), 1)
         # Declaring the width and the classes saves MLlib the passes that would find them out.
         declared = rows.withMetadata("vector", {"ml_attr": {"num_attrs": width}}).withMetadata(

@@ -1,6 +1,6 @@
 """The two ends of a neural text encoder: its input ids and its token vectors."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def pooled_embeddings(encoder_outputs: DataFrame) -> DataFrame:
     tokens = F.filter("token_vectors", lambda _, position: F.get(mask, position) == 1)
     encoded = encoder_outputs.where(F.col("token_vectors").isNotNull() & F.array_contains(mask, 1))
 
-    def combined(combine) -> Column:
+    def combined(combine: Callable[[Column, Column], Column]) -> Column:
         others = F.slice("tokens", 2, F.size("tokens"))
         return F.aggregate(others, F.get("tokens", 0), lambda a, b: F.zip_with(a, b, combine))
 

@@ -1,9 +1,9 @@
-"""Selection of the articles and claims that can serve as ground truth."""
+"""True and predicted classes of articles and claims."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslens.functions.labels import ARTICLE_LABELS, CLAIM_LABELS, LabelScheme
+from presslens.functions.labels import ARTICLE_LABELS, CLAIM_LABELS, LabelScheme, prediction
 
 
 def labelled(df: DataFrame, rating: str, scheme: LabelScheme, strict: bool = False) -> DataFrame:
@@ -18,3 +18,13 @@ def labelled_articles(articles: DataFrame, strict: bool = False) -> DataFrame:
 
 def labelled_claims(claims: DataFrame, strict: bool = False) -> DataFrame:
     return labelled(claims, "label", CLAIM_LABELS, strict)
+
+
+def class_sizes(df: DataFrame) -> tuple[int, int]:
+    """The numbers of real and of fake rows."""
+    return tuple(df.agg(*(F.count_if(F.col("isfake") == label) for label in (0, 1))).first())
+
+
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add the class that each ``score`` stands for."""
+    return scored.withColumn("prediction", prediction(F.col("score")))

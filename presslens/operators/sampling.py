@@ -22,6 +22,7 @@ from presslens.operators.ordering import top_rows
 
 SPLIT_SEED = 1000
 SAMPLE_SEED = 1
+SAMPLE_SHARE = 0.3
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
 TRAIN_SHARE = Fraction(8, 10)
 

@@ -12,7 +12,7 @@ from presslens.operators.embeddings import coordinates
 from presslens.operators.labelling import labelled_articles
 from presslens.operators.preprocessing import processed_articles, processed_claims, with_metadata_text
 from presslens.operators.reshaping import stacked
-from presslens.operators.sampling import rough_sample
+from presslens.operators.sampling import SAMPLE_SHARE, rough_sample
 from presslens.operators.svd import leading_directions
 from presslens.operators.vectorizer import Vectorizer
 from presslens.operators.vocabulary import (
@@ -25,7 +25,6 @@ from presslens.operators.vocabulary import (
 from presslens.sources.storage import Workspace, materialize
 from presslens.sources.tables import Tables
 
-SAMPLE_SHARE = 0.3
 CATEGORICAL_FIELDS = ("domain", "authors", "source")
 NAMED_CATEGORIES = 99
 

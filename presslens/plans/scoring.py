@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from presslens.functions.labels import verdict
 from presslens.jobs.evaluation import count_model_outcomes
 from presslens.jobs.scoring import load_model, score_bundles
-from presslens.models.text_models import SavedModel, predictions_by_model, with_prediction
-from presslens.operators.labelling import labelled_articles
+from presslens.models.text_models import SavedModel, predictions_by_model
+from presslens.operators.labelling import labelled_articles, with_prediction
 from presslens.operators.metrics import per_slice_means, with_rates
 from presslens.operators.preprocessing import prepared_claims, processed_articles
 from presslens.sources.storage import Workspace

@@ -6,15 +6,22 @@ from pyspark.sql import functions as F
 from presslens.functions.labels import ARTICLE_LABELS, class_name
 from presslens.functions.text import opening
 from presslens.jobs.corpus import export_encoder_sets, export_test_set, stored_split_corpus
-from presslens.operators.duplicates import overlap_rates, unseen_rows
+from presslens.operators.duplicates import overlap_rates, with_seen
 from presslens.operators.labelling import labelled_articles
 from presslens.operators.ordering import first_by_key
 from presslens.operators.preprocessing import split_corpus
-from presslens.operators.sampling import TRAIN, balanced_sample, exact_sample, in_split, with_split
+from presslens.operators.sampling import (
+    SAMPLE_SHARE,
+    TEST,
+    TRAIN,
+    balanced_sample,
+    exact_sample,
+    in_split,
+    with_split,
+)
 from presslens.sources.storage import Workspace, materialize
 from presslens.sources.tables import Tables
 
-SAMPLE_SHARE = 0.3
 WORKING_SET_END = 20_000
 PROBE_SET_END = 25_000
 EXAMPLE_TITLE = "village elects a teapot as mayor"
@@ -91,12 +98,10 @@ def duplicate_free_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled article with its opening; ``kept`` marks test articles that open like no train one."""
     tables = Tables(spark, data_dir)
     corpus = stored_split_corpus(spark, tables.path("articles"), tables.path("stop_words"))
-    kept = materialize(unseen_rows(corpus))
-    export_test_set(corpus, kept, Workspace.fresh(spark, "export_test_set"))
-    flagged = corpus.join(kept.select("row_no", F.lit(True).alias("kept")), "row_no", "left")
-    return flagged.select(
-        "row_no", "split", "isfake", opening("content").alias("opening"), "kept"
-    ).fillna(False, "kept")
+    test = materialize(with_seen(corpus).withColumn("kept", ~F.col("seen")).drop("seen"))
+    export_test_set(test, test.where("kept"), Workspace.fresh(spark, "export_test_set"))
+    flagged = corpus.where(~in_split(TEST)).withColumn("kept", F.lit(False)).unionByName(test)
+    return flagged.select("row_no", "split", "isfake", opening("content").alias("opening"), "kept")
 
 
 def split_overlap_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from presslens.functions.labels import ARTICLE_LABELS
-from presslens.jobs.ingest import ingest_articles, ingest_claims, quarantined
+from presslens.jobs.ingest import (
+    ingest_articles,
+    ingest_claims,
+    quarantined,
+    store_article_records,
+    with_row_numbers,
+)
 from presslens.plans import loading
+from presslens.sources.storage import Workspace
 from presslens.sources.tables import ARTICLE_FIELDS
 from tests.support import assert_same_rows, rows_of, write_tables
 
@@ -136,6 +143,17 @@ def test_rejected_records_are_quarantined_and_a_rerun_replaces_the_table(spark,
     assert (output / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("bytes_per_task", ["1k", "1g"])
+def test_row_numbers_follow_the_files_however_they_are_read(spark, tmp_path, settings, bytes_per_task):
+    settings({"spark.sql.files.maxPartitionBytes": bytes_per_task})
+    (tmp_path / "in").mkdir()
+    for number in range(1, 8):
+        (tmp_path / "in" / f"{number}.csv").write_text(HEADER + "0,copy\n" * number)
+    numbered = with_row_numbers(store_article_records(str(tmp_path / "in"), Workspace(spark, str(tmp_path))))
+    expected = [(f"{file}.csv", (file << 32) + record) for file in range(1, 8) for record in range(file)]
+    assert sorted(numbered.select("file_name", "row_no").collect()) == expected
+
+
 def test_rejected_claim_lines_are_quarantined(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()

@@ -12,10 +12,10 @@ from presslens.jobs.scoring import score_table
 from presslens.jobs.training import train_text_model
 from presslens.models.kernel_svm import fit_kernel_svm
 from presslens.models.linear import fit_logistic, fit_naive_bayes, fit_svm
-from presslens.models.text_models import with_prediction
 from presslens.models.training_set import TrainingSet
 from presslens.models.trees import fit_boosted_trees
 from presslens.operators import distribution
+from presslens.operators.labelling import with_prediction
 from presslens.plans import comparisons, scoring, splits, training
 from presslens.plans.features_sql import BOW_FEATURES_SQL
 from presslens.plans.preparation_sql import PREPARE_CLAIMS_SQL

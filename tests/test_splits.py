@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from presslens.jobs.corpus import export_encoder_sets, export_test_set
 from presslens.operators import sampling
-from presslens.operators.duplicates import unseen_rows, with_record_key
+from presslens.operators.duplicates import unseen_rows
 from presslens.operators.sampling import balanced_sample, with_split
 from presslens.plans import splits
 from presslens.plans.preparation_sql import PREPROCESS_CORPUS_SQL
@@ -129,15 +129,8 @@ def test_duplicate_free_rows_are_written_as_csv_with_their_share(spark, tmp_path
         "row_no bigint, split string, isfake int, content string",
     )
     work = Workspace(spark, str(tmp_path))
-    stored = export_test_set(corpus, unseen_rows(corpus), work)
+    stored = export_test_set(corpus.where("split = 'test'"), unseen_rows(corpus), work)
     files = (file.read_text().splitlines() for file in (tmp_path / "test_set").glob("*.csv"))
     written = sorted(row["content"] for lines in files for row in csv.DictReader(lines))
     assert written == sorted(row.content for row in stored.collect()) == ["", "v", "x" * 99]
     assert rows_of(work.read("test_set_share")) == [{"n_kept": 3, "n_test": 6, "share_kept": 0.5}]
-
-
-def test_record_keys_are_unique_and_ignore_the_layout(spark):
-    records = spark.range(300).selectExpr("string(id % 7) AS a", "IF(id < 100, NULL, 'x') AS b")
-    keyed = rows_of(with_record_key(records))
-    assert sorted(row["row_no"] for row in keyed) == list(range(1, 301))
-    assert_same_rows(rows_of(with_record_key(records.repartition(5))), keyed)
