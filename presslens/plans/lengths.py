@@ -10,10 +10,16 @@ from presslens.functions.labels import class_name
 from presslens.operators.labelling import labelled_articles, labelled_claims
 from presslens.operators.length_bias import rate_by_length, rate_by_rank, rate_up_to
 from presslens.operators.quantiles import QUARTILES, quantiles, value_counts
-from presslens.operators.reshaping import stacked
+from presslens.operators.reshaping import union_all
 from presslens.sources.storage import materialize
 from presslens.sources.tables import Tables
 
+# How each dataset is labelled, its key and its text.
+DATASETS = {
+    "articles": (labelled_articles, "row_no", "content"),
+    "claims": (labelled_claims, "claim_no", "statement"),
+}
+
 RANK_STEP = 30
 FIVE_POINTS = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
 
@@ -51,7 +57,7 @@ def length_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of fakes among the articles that are as short as the shortest, typical or longest claims."""
     claims = value_counts(_lengths_of("claims", spark, data_dir), "dataset", "length")
     limits = quantiles(claims, ["dataset"], "length", FIVE_POINTS).drop("dataset").first()
-    articles = _lengths_of("articles", spark, data_dir)
+    articles = _article_lengths(spark, data_dir)
     if limits is None:
         return rate_up_to(articles, dict.fromkeys(FIVE_POINTS, 0)).limit(0)
     return rate_up_to(articles, limits.asDict())
@@ -59,27 +65,28 @@ def length_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fake_rate_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of fakes among the articles up to each length."""
-    return rate_by_length(_lengths_of("articles", spark, data_dir))
+    return rate_by_length(_article_lengths(spark, data_dir))
 
 
 def fake_rate_by_rank(spark: SparkSession, data_dir: str, step: int = RANK_STEP) -> DataFrame:
     """The share of fakes among the 30, 60, 90, ... shortest articles."""
-    return rate_by_rank(materialize(_lengths_of("articles", spark, data_dir)), "record_no", step)
+    return rate_by_rank(materialize(_article_lengths(spark, data_dir)), "record_no", step)
 
 
-def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def _lengths_of(dataset: str, spark: SparkSession, data_dir: str) -> DataFrame:
     """(dataset, record_no, isfake, length); the length of a missing text is null."""
-    tables = Tables(spark, data_dir)
-    articles = labelled_articles(tables.read("articles"), strict=True)
-    claims = labelled_claims(tables.read("claims"), strict=True)
-    return stacked(
-        "dataset",
-        {
-            "articles": articles.selectExpr("row_no AS record_no", "isfake", "length(content) AS length"),
-            "claims": claims.selectExpr("claim_no AS record_no", "isfake", "length(statement) AS length"),
-        },
+    labelled, key, text = DATASETS[dataset]
+    return labelled(Tables(spark, data_dir).read(dataset), strict=True).select(
+        F.lit(dataset).alias("dataset"),
+        F.col(key).alias("record_no"),
+        "isfake",
+        F.length(text).alias("length"),
     )
 
 
-def _lengths_of(dataset: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lengths(spark, data_dir).where((F.col("dataset") == dataset) & F.col("length").isNotNull())
+def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return union_all(_lengths_of(dataset, spark, data_dir) for dataset in DATASETS)
+
+
+def _article_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lengths_of("articles", spark, data_dir).where(F.col("length").isNotNull())

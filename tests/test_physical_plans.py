@@ -8,7 +8,7 @@ from presslens.operators.distribution import spread
 from presslens.operators.neural_outputs import usable_outputs, with_true_labels
 from presslens.plans.catalog import PLANS
 from presslens.sources.tables import Tables
-from tests.support import physical_plan
+from tests.support import physical_plan, write_table
 
 
 @pytest.fixture
@@ -59,6 +59,12 @@ def test_scans_read_only_what_is_needed(plan_of):
     assert re.search(r"PushedFilters: \[.*In\(type", plan_of("label_articles"))
 
 
+@pytest.mark.parametrize("name", ["fake_rate_by_length", "fake_rate_by_rank"])
+def test_article_curves_need_no_other_table(spark, tmp_path, name):
+    write_table(tmp_path / "articles.parquet", "articles", [{"row_no": 0, "type": "fake", "content": "a"}])
+    assert PLANS[name](spark, str(tmp_path)).first().fake_share == 1
+
+
 def test_a_record_with_a_third_of_the_outputs_is_split_across_tasks(spark, settings):
     settings(
         {
