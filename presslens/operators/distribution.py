@@ -1,13 +1,16 @@
 """How data is laid out over the cluster: spreading, checked broadcasts and salting."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, UserDefinedType
+
+from presslens.sources.storage import materialize
 
 # A table counts as small, and may be copied to every executor, within both of these bounds.
 MAX_SMALL_ROWS = 1_000_000
@@ -36,24 +39,68 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def collect_if_small(df: DataFrame) -> pa.Table | None:
-    """All rows of a small table, or None if it is not small."""
-    table = df.limit(MAX_SMALL_ROWS + 1).toArrow()
-    return table if table.num_rows <= MAX_SMALL_ROWS and table.nbytes <= MAX_SMALL_BYTES else None
+def is_small(df: DataFrame) -> bool:
+    """Whether a table is within the bounds. The executors measure it; only two numbers come back."""
+    width = sum(_byte_size(df[field.name], field.dataType) for field in df.schema)
+    rows, size = df.agg(F.count("*"), F.sum(width)).first()
+    return rows <= MAX_SMALL_ROWS and (size or 0) <= MAX_SMALL_BYTES
+
+
+def collect_if_small(df: DataFrame, stored: bool = False) -> pa.Table | None:
+    """All rows of a small table, or None if it is not small.
+
+    The table is measured before any row leaves the cluster. Unless it is ``stored`` already, it is
+    stored first, so that it is computed only once.
+    """
+    df = df if stored else materialize(df)
+    return df.toArrow() if is_small(df) else None
 
 
-def collect_small(df: DataFrame, description: str) -> pa.Table:
+def collect_small(df: DataFrame, description: str, stored: bool = False) -> pa.Table:
     """All rows of a table that is small by design, such as a word list."""
-    table = collect_if_small(df)
+    table = collect_if_small(df, stored)
     if table is None:
         raise ValueError(f"{description} exceeds {MAX_SMALL_ROWS} rows or {MAX_SMALL_BYTES} bytes")
     return table
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it proves small. Otherwise the join shuffles as usual."""
-    table = collect_if_small(df)
-    return df if table is None else F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
+    """Store a join side, and mark it for broadcast if it proves small. Otherwise the join shuffles."""
+    stored = materialize(df)
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join ``table``, which has one row per key, to ``rows``, in which any key may be hot.
+
+    The rows of a key are dealt out by their ``spread_by`` columns, and the table's row is copied to
+    just those places. ``rows`` is read twice.
+    """
+    salted = _salted(rows, spread_by, shuffle_partitions(rows.sparkSession))
+    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Like :func:`salted_lookup`, but a table that proves small is broadcast, and ``rows`` stay in place."""
+    table = materialize(table)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(on), "left")
+    return salted_lookup(rows, table, on, spread_by)
+
+
+def with_group_minimum(rows: DataFrame, group: str, value: str, name: str, salts: int) -> DataFrame:
+    """Add the smallest ``value`` of each row's group, cutting every group into ``salts`` parts.
+
+    One part will do only where all rows would fit into a task. ``group`` must not be null.
+    """
+    whole_group = Window.partitionBy(group)
+    if salts == 1:
+        return rows.withColumn(name, F.min(value).over(whole_group))
+    salted = _salted(rows, [value], salts)
+    minima = salted.groupBy(group, "_salt").agg(F.min(value).alias(name))
+    minima = minima.withColumn(name, F.min(name).over(whole_group))
+    return salted.join(minima, [group, "_salt"]).select(*rows.columns, name)
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, on: str, key: str, flag: str) -> DataFrame:
@@ -62,13 +109,8 @@ def flag_matches(rows: DataFrame, others: DataFrame, on: str, key: str, flag: st
     Any value may be hot on either side. Both sides shrink to distinct values before they meet, and
     the answers return to the rows through a join that is salted by the unique ``key``.
     """
-    salt = F.pmod(F.xxhash64(key), F.lit(shuffle_partitions(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
-    asked = salted.select(on, "_salt").distinct()
-    matched = asked.join(others.select(on).distinct(), on, "left_semi").withColumn(flag, F.lit(True))
-    return salted.join(matched, [on, "_salt"], "left").select(
-        *rows.columns, F.col(flag).isNotNull().alias(flag)
-    )
+    values = others.select(on).distinct().withColumn(flag, F.lit(True))
+    return salted_lookup(rows, values, [on], [key]).select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def concurrently(
@@ -78,3 +120,26 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+
+
+def _byte_size(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in one of Spark's rows: eight, and what they point to."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, F.lit(0).cast("bigint"), lambda n, item: n + _byte_size(item, element))
+        case MapType(keyType=key, valueType=item):
+            keys, items = F.map_keys(value), F.map_values(value)
+            content = _byte_size(keys, ArrayType(key)) + _byte_size(items, ArrayType(item))
+        case StructType():
+            content = sum(_byte_size(value[field.name], field.dataType) for field in kind)
+        case UserDefinedType():
+            content = _byte_size(F.unwrap_udt(value), kind.sqlType())
+        case _:
+            content = F.lit(0)
+    return F.coalesce(content, F.lit(0)).cast("bigint") + 8

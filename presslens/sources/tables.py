@@ -48,12 +48,12 @@ def read_table(spark: SparkSession, name: str, *paths: str) -> DataFrame:
 def read_stop_words(spark: SparkSession, path: str, list_name: str = "text") -> frozenset[str]:
     """One stop list: ``text`` serves preprocessing and ``terms`` feature extraction."""
     listed = read_table(spark, "stop_words", path).where(F.col("list_name") == list_name)
-    return frozenset(collect_small(listed.select("word"), "the stop list")["word"].to_pylist())
+    return frozenset(collect_small(listed.select("word"), "the stop list", stored=True)["word"].to_pylist())
 
 
 def read_word_pieces(spark: SparkSession, path: str) -> dict[str, int]:
     """An encoder's sub-word vocabulary, from piece to id."""
-    table = collect_small(read_table(spark, "word_pieces", path), "the sub-word vocabulary")
+    table = collect_small(read_table(spark, "word_pieces", path), "the sub-word vocabulary", stored=True)
     return dict(zip(table["piece"].to_pylist(), table["piece_id"].to_pylist()))
 
 

@@ -62,6 +62,6 @@ def test_tables_beyond_the_bounds_are_not_collected(spark, monkeypatch):
     monkeypatch.setattr(distribution, "MAX_SMALL_BYTES", 1_000)
     assert distribution.collect_if_small(spark.range(10)).num_rows == 10
     wide = spark.range(1).selectExpr("repeat('x', 2000) AS text")
-    assert distribution.broadcast_if_small(wide) is wide
+    assert not distribution.is_small(wide)
     with pytest.raises(ValueError, match="the list exceeds"):
         distribution.collect_small(wide, "the list")
