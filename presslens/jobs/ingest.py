@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslens.operators.distribution import broadcast_if_small, spread
+from presslens.operators.distribution import lookup, spread
 from presslens.operators.ordering import with_place
 from presslens.sources.article_csv import REJECTED, read_article_records
 from presslens.sources.claim_tsv import read_claim_lines
@@ -18,7 +18,7 @@ def ingest_articles(spark: SparkSession, csv_folder: str, output: str) -> DataFr
     ``output``/article_records gets two partitions: outcome=accepted, and outcome=quarantined for the
     records with too many fields, with their file name and raw text. A rerun replaces the table.
     """
-    return store_article_records(csv_folder, Workspace(spark, output)).drop("read_no")
+    return store_article_records(csv_folder, Workspace(spark, output)).drop("record_no")
 
 
 def ingest_claims(spark: SparkSession, tsv_folder: str, output: str) -> DataFrame:
@@ -31,10 +31,10 @@ def ingest_claims(spark: SparkSession, tsv_folder: str, output: str) -> DataFram
 
 
 def store_article_records(csv_folder: str, work: Workspace) -> DataFrame:
-    """Like :func:`ingest_articles`, with a ``read_no`` that counts up within each file."""
+    """Like :func:`ingest_articles`, with each record's ``record_no`` in its file."""
     records = read_article_records(work.spark, csv_folder)
     flagged = records.withColumn("rejected", F.col("status") == REJECTED).drop("status", "damaged")
-    return _store(flagged.withColumn("read_no", F.monotonically_increasing_id()), work, "article_records")
+    return _store(flagged, work, "article_records")
 
 
 def store_claim_records(tsv_folder: str, work: Workspace) -> DataFrame:
@@ -42,16 +42,14 @@ def store_claim_records(tsv_folder: str, work: Workspace) -> DataFrame:
 
 
 def with_row_numbers(stored_articles: DataFrame) -> DataFrame:
-    """Replace ``read_no`` by a unique ``row_no`` that depends only on the files, not on how they were read.
+    """Replace ``record_no`` by a unique ``row_no`` that depends only on the files, not on how they were read.
 
     It combines the place of the file's name with the record's position in the file. Only the list of files
     is sorted for that.
     """
-    files = stored_articles.groupBy("file_name").agg(F.min("read_no").alias("first_read_no"))
-    places = broadcast_if_small(with_place(files, [F.asc("file_name")]))
-    row_no = F.shiftleft("place", 32) + (F.col("read_no") - F.col("first_read_no"))
-    numbered = spread(stored_articles, "read_no").join(places, "file_name").withColumn("row_no", row_no)
-    return numbered.drop("read_no", "first_read_no", "place")
+    places = with_place(stored_articles.select("file_name").distinct(), [F.asc("file_name")])
+    placed = lookup(spread(stored_articles, "file_name", "record_no"), places, ["file_name"], ["record_no"])
+    return placed.withColumn("row_no", F.shiftleft("place", 32) + F.col("record_no") - 1).drop("record_no", "place")
 
 
 def quarantined(records: DataFrame) -> DataFrame:

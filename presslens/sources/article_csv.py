@@ -2,32 +2,20 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from presslens.sources.csv_records import read_records
 from presslens.sources.deliveries import delivered_name
-from presslens.sources.storage import CSV_DIALECT
 from presslens.sources.tables import ARTICLE_FIELDS
 
 COMPLETE, SHORT, REJECTED = "complete", "short", "rejected"
 REPLACEMENT_CHARACTER = "\ufffd"
 
-_FIELDS = ("index", *ARTICLE_FIELDS)
-_LAST_FIELD = _FIELDS[-1]
+# The first field is an index, which is dropped.
+N_FIELDS = 1 + len(ARTICLE_FIELDS)
 
-# Spark flags records with too few and too many fields alike. An empty field reads as null, so the
-# default "" shows up in the last column only when a record stops short of it.
-CSV_SCHEMA = StructType(
-    [StructField(field, StringType()) for field in _FIELDS[:-1]]
-    + [StructField(_LAST_FIELD, StringType(), metadata={"EXISTS_DEFAULT": "''"})]
-    + [StructField("raw_record", StringType())]
-)
-CSV_OPTIONS = {
-    **CSV_DIALECT,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "raw_record",
-    "columnPruning": False,
-    "maxColumns": 100_000,
-}
+# A comma and the field after it. What follows a closing quote belongs to the value as it stands.
+_QUOTED = r'"((?:[^"]++|"")*+)"?'
+_FIELD = rf",((?:{_QUOTED})?[^,]*+)"
 
 
 def read_article_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,26 +23,29 @@ def read_article_records(spark: SparkSession, folder: str) -> DataFrame:
 
     Next to ``file_name`` and the article fields, each row has
 
-    ``status``      complete, short (filled with nulls) or rejected (too many fields)
+    ``record_no``   its position in the file, where the header has 0
+    ``status``      complete, short (filled with nulls) or rejected (any number of fields too many)
     ``damaged``     whether it holds U+FFFD, which is what invalid bytes become
-    ``raw_record``  its text, unless it is complete
-
-    Quoted line breaks keep Spark from splitting a file, so each file streams through one task.
+    ``raw_record``  its text
     """
-    last = F.col(_LAST_FIELD)
-    status = F.when(F.col("raw_record").isNull(), COMPLETE).otherwise(REJECTED)
-    return spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(folder).select(
-        delivered_name().alias("file_name"),
-        *map(_without_dangling_quote, ARTICLE_FIELDS[:-1]),
-        F.when(last != "", last).alias(_LAST_FIELD),
-        F.when(last == "", SHORT).otherwise(status).alias("status"),
-        F.concat_ws("", *_FIELDS, "raw_record").contains(REPLACEMENT_CHARACTER).alias("damaged"),
+    records = read_records(spark, folder).where(F.col("record_no") > 0)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "raw_record"), F.lit(_FIELD), 1)
+    decoded = records.withColumn("raw_record", F.make_valid_utf8(F.col("text").cast("string")))
+    # Filters are not pushed below a generator, where each would parse the record again.
+    parsed = decoded.withColumn("fields", F.explode(F.array(fields)))
+    n_fields = F.size("fields")
+    return parsed.select(
+        delivered_name("file").alias("file_name"),
+        *(_value(F.get("fields", at)).alias(name) for at, name in enumerate(ARTICLE_FIELDS, start=1)),
+        "record_no",
+        F.when(n_fields < N_FIELDS, SHORT).when(n_fields > N_FIELDS, REJECTED).otherwise(COMPLETE).alias("status"),
+        F.col("raw_record").contains(REPLACEMENT_CHARACTER).alias("damaged"),
         "raw_record",
     )
 
 
 def accepted_articles(records: DataFrame) -> DataFrame:
-    return records.where(F.col("status") != REJECTED).drop("status", "damaged", "raw_record")
+    return records.where(F.col("status") != REJECTED).drop("record_no", "status", "damaged", "raw_record")
 
 
 def audit_files(manifest: DataFrame, records: DataFrame) -> DataFrame:
@@ -67,8 +58,9 @@ def audit_files(manifest: DataFrame, records: DataFrame) -> DataFrame:
     return manifest.join(tallies, "file_name", "left").fillna(0, tallies.columns[1:])
 
 
-def _without_dangling_quote(field: str) -> Column:
-    """Where a file is cut off right after an opening quote, Spark takes that quote for the value."""
-    is_last = F.coalesce(*_FIELDS[_FIELDS.index(field) + 1 :]) == ""
-    dangling = F.col("raw_record").endswith(',"') & (F.col(field) == '"') & is_last
-    return F.when(dangling, None).otherwise(F.col(field)).alias(field)
+def _value(field: Column) -> Column:
+    """A field without its quoting; null if nothing is left."""
+    quoted = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    after_quotes = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+    value = F.when(field.startswith('"'), F.concat(quoted, after_quotes)).otherwise(field)
+    return F.when(~field.isin("", '"', '""'), value)

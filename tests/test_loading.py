@@ -1,11 +1,13 @@
 """Reading delivered files. All file contents here, the broken ones too, are made up for the tests."""
 
+import gzip
 import random
 import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from presslens.functions.labels import ARTICLE_LABELS
 from presslens.jobs.ingest import (
@@ -16,6 +18,8 @@ from presslens.jobs.ingest import (
     with_row_numbers,
 )
 from presslens.plans import loading
+from presslens.sources.article_csv import accepted_articles, read_article_records
+from presslens.sources.claim_tsv import read_claim_lines
 from presslens.sources.storage import Workspace
 from presslens.sources.tables import ARTICLE_FIELDS
 from tests.support import assert_same_rows, rows_of, write_tables
@@ -77,7 +81,10 @@ def hostile_files() -> dict[str, bytes]:
         "header.csv": HEADER.encode(),
         "_odd name:100%+[é].csv.gz": b"only,three,columns\n1,2,3,fake\n",
         "huge.csv": HEADER.encode() + b"1,2,3,4,5," + huge + b"\n" + b"," * 17 + b"\xff," + huge + b"\n",
-        "commas.csv": HEADER.encode() + b"," * 30_000 + b"\n1,2\n",
+        "commas.csv": HEADER.encode() + b"," * 100_000 + b"\n1,2\n" + b'"",' * 300_000 + b"\n3,4\n",
+        "cut_in_last_field.csv": HEADER.encode() + b"x," * 16 + b'"',
+        "cut_after_break.csv": "\ufeff".encode() + HEADER.encode() + b'1,"open\n\n',
+        "after_quote.csv": HEADER.encode() + b'1,"a"b"c,"",\xed\xa0\x80\n',
     }
 
 
@@ -125,12 +132,33 @@ def test_audit_counts_every_file(spark, delivery):
     assert_same_rows(rows_of(loading.csv_load_audit(spark, data_dir)), expected)
 
 
+@pytest.mark.parametrize("bytes_per_task", ["150b", "1k"])
+def test_files_are_read_alike_when_they_are_split_across_tasks(spark, tmp_path, settings, bytes_per_task):
+    settings({"spark.sql.files.maxPartitionBytes": bytes_per_task, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rng, long_text = random.Random(6), b'"' + b'a ""long"", text\n\n' * 100
+    files = {f"{number}.csv": random_file(rng) for number in range(12)}
+    files["long.csv"] = HEADER.encode() + b"1," + long_text + b'",x\n2,' + long_text
+    files["long_line.csv"] = HEADER.encode() + b'1,"a\n' + b"b" * 1_500 + b"\nc"
+    for name, body in files.items():
+        (tmp_path / name).write_bytes(body)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(files["long.csv"]))
+    records = accepted_articles(read_article_records(spark, str(tmp_path)))
+    assert_same_rows(rows_of(records), expected_articles(files | {"packed.csv.gz": files["long.csv"]}))
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "10k"})
+    (tmp_path / "all.csv").write_text(HEADER + '0,"two\nlines"\n' * 7_000)
+    per_task = read_article_records(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in per_task) == 7_000 and max(n for _, n in per_task) < 1_000
+
+
 def test_rejected_records_are_quarantined_and_a_rerun_replaces_the_table(spark, tmp_path):
     folder, output = tmp_path / "in", tmp_path / "out"
     folder.mkdir()
     output.mkdir()
     (output / "notes.txt").write_text("not ours")
-    too_long = '1,"two\nlines"' + "," * 16
+    too_long = '1,"two\nlines"' + "," * 99_999
     (folder / "a.csv").write_text(f"{HEADER}0,first\n{too_long}\n")
     assert [row.id for row in ingest_articles(spark, str(folder), str(output)).collect()] == ["first"]
     stored = spark.read.parquet(str(output / "article_records"))
@@ -154,6 +182,20 @@ def test_row_numbers_follow_the_files_however_they_are_read(spark, tmp_path, set
     assert sorted(numbered.select("file_name", "row_no").collect()) == expected
 
 
+@pytest.mark.parametrize("bytes_per_task", ["5b", "1m"])
+def test_claim_lines_keep_a_byte_order_mark_and_a_last_carriage_return(spark, tmp_path, settings, bytes_per_task):
+    settings({"spark.sql.files.maxPartitionBytes": bytes_per_task})
+    lines_of = {
+        "a\r\na\r": ["a", "a\r"],
+        "\ufeffb\r\nb\r\n": ["\ufeffb", "b"],
+        "\ufeff\n\ufeffc\rc\n\r": ["\ufeff", "\ufeffc\rc", "\r"],
+    }
+    for number, body in enumerate(lines_of):
+        (tmp_path / f"{number}.tsv").write_bytes(body.encode())
+    found = [row.id for row in read_claim_lines(spark, str(tmp_path)).collect()]
+    assert sorted(found) == sorted(line for lines in lines_of.values() for line in lines)
+
+
 def test_rejected_claim_lines_are_quarantined(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
