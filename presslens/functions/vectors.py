@@ -17,6 +17,8 @@ from pyspark.sql.types import DoubleType
 
 SPARSE, DENSE = 0, 1
 COMMON_COLUMN_SHARE = 0.04
+# A block of a sparse product gathers about this many values, so that it stays in the processor's cache.
+BLOCK_VALUES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,18 @@ class DenseRows:
     def times(self, matrix: np.ndarray) -> np.ndarray:
         return self.values @ matrix
 
+    def group_products(self, groups: np.ndarray, slots: np.ndarray, size: int) -> np.ndarray:
+        """For rows in ascending ``groups``, the scalar products within each: [group, slot, other slot]."""
+        stacked = np.zeros((groups[-1] + 1, size, self.width))
+        stacked[groups, slots] = self.values
+        return stacked @ stacked.mT
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return (self.values * weights).sum(axis=1)
 
+    def weighted_sum(self, per_row: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,i->j", self.values, per_row)
+
     def squared_norms(self) -> np.ndarray:
         return (self.values**2).sum(axis=1)
 
@@ -86,11 +97,6 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def __iter__(self):
-        """The indices and values of each row."""
-        for start, stop in zip(self.offsets[:-1].tolist(), self.offsets[1:].tolist()):
-            yield self.indices[start:stop], self.values[start:stop]
-
     def entry_rows(self) -> np.ndarray:
         """The row that each stored entry belongs to."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
@@ -109,12 +115,34 @@ class SparseRows:
         return SparseRows(self.offsets, slots[self.indices], self.values, len(indices) + 1).dense()[:, :-1]
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        matrix = np.ascontiguousarray(matrix)
-        product = np.empty((len(self), matrix.shape[1]))
-        for row, (indices, values) in enumerate(self):
-            product[row] = values @ matrix[indices]
+        """The product with a dense matrix. Rows with equally many entries are multiplied as one block."""
+        matrix, lengths = np.ascontiguousarray(matrix), np.diff(self.offsets)
+        values, product = self.values.astype(matrix.dtype), np.zeros((len(self), matrix.shape[1]), matrix.dtype)
+        order = np.argsort(lengths)
+        work = lengths[order].cumsum() * matrix.shape[1] // BLOCK_VALUES
+        for rows in np.split(order, np.flatnonzero(np.diff(lengths[order]) | np.diff(work)) + 1):
+            entries = self.offsets[rows, None] + np.arange(lengths[rows[0]])
+            product[rows] = (values[entries][:, None] @ matrix[self.indices[entries]])[:, 0]
         return product
 
+    def transposed(self) -> "SparseRows":
+        return SparseRows.from_entries(self.indices, self.entry_rows(), self.values, self.width, len(self))
+
+    def group_products(self, groups: np.ndarray, slots: np.ndarray, size: int) -> np.ndarray:
+        """See :meth:`DenseRows.group_products`. Sorting brings together the entries that share a column."""
+        products = np.zeros((groups[-1] + 1, size, size))
+        keys = groups[self.entry_rows()] * self.width + self.indices
+        order = np.argsort(keys, kind="stable")
+        keys, rows, values = np.append(keys[order], -1), self.entry_rows()[order], self.values[order]
+        own = np.arange(len(order))
+        for step in range(1, size):
+            own = own[keys[own] == keys[own + step]]
+            cells = (groups[rows[own]] * size + slots[rows[own]]) * size + slots[rows[own + step]]
+            np.add.at(products.ravel(), cells, values[own] * values[own + step])
+        products = products + products.mT
+        products[groups, slots, slots] = self.squared_norms()
+        return products
+
     def products(self, others: "SparseRows") -> np.ndarray:
         """The scalar product of each row with each row of ``others``.
 
@@ -136,6 +164,9 @@ class SparseRows:
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return self.row_sums(self.values * weights[self.indices])
 
+    def weighted_sum(self, per_row: np.ndarray) -> np.ndarray:
+        return np.bincount(self.indices, self.values * per_row.repeat(np.diff(self.offsets)), self.width)
+
     def squared_norms(self) -> np.ndarray:
         return self.row_sums(self.values**2)
 
@@ -199,6 +230,29 @@ def pick(vector: Column | str, indices: np.ndarray) -> Column:
     return map_vectors(vector, lambda rows: rows.columns(indices))
 
 
+def indicator(position: Column, width: int) -> Column:
+    """The sparse vector that is 1 at ``position`` and 0 elsewhere."""
+
+    def one_at(positions: pa.Array) -> pa.Array:
+        n = len(positions)
+        return SparseRows(np.arange(n + 1), positions.to_numpy(), np.ones(n), width).to_arrow()
+
+    return F.arrow_udf(one_at, VectorUDT())(position)
+
+
+def without_columns(vector: Column | str, columns: range) -> Column:
+    """A sparse vector with a range of columns cut out."""
+
+    def cut(vectors: pa.Array) -> pa.Array:
+        rows = as_rows(vectors)
+        kept = np.flatnonzero((rows.indices < columns.start) | (rows.indices >= columns.stop))
+        indices = rows.indices[kept] - len(columns) * (rows.indices[kept] >= columns.stop)
+        offsets = np.searchsorted(kept, rows.offsets)
+        return SparseRows(offsets, indices, rows.values[kept], rows.width - len(columns)).to_arrow()
+
+    return F.arrow_udf(cut, VectorUDT())(vector)
+
+
 def interpolate(start: Column | str, end: Column | str, gap: Column | str) -> Column:
     """start + gap * (end - start). Sparse vectors stay sparse."""
     return F.arrow_udf(_interpolate, VectorUDT())(start, end, gap)

@@ -14,7 +14,8 @@ from presslens.operators.embeddings import (
     with_encoder_inputs,
 )
 from presslens.operators.labelling import labelled_articles
-from presslens.operators.neighbours import approximate_neighbours, exact_neighbours
+from presslens.operators.neighbour_descent import approximate_neighbours
+from presslens.operators.neighbours import exact_neighbours
 from presslens.operators.oversampling import Minority, synthetic_minority
 from presslens.sources.storage import Workspace, materialize
 from presslens.sources.tables import Tables
@@ -51,7 +52,7 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minority_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`minority_neighbours`, but searching only so far that nine in ten are the nearest."""
+    """Like :func:`minority_neighbours`, but searching only so far that most are the nearest."""
     minority = Minority.of(_labelled_points(spark, data_dir))
     return approximate_neighbours(minority.points).toDF(*NEIGHBOUR_COLUMNS)
 

@@ -6,16 +6,18 @@ from statistics import fmean
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from presslens.operators import cell_tree
+from presslens.operators import cell_tree, distribution
 from presslens.operators.cell_tree import CellTree
-from presslens.operators.neighbours import approximate_neighbours, exact_neighbours
+from presslens.operators.neighbour_descent import approximate_neighbours, descend
+from presslens.operators.neighbours import exact_neighbours
 from presslens.operators.oversampling import synthetic_minority
 from presslens.plans import embeddings
 from presslens.plans.embeddings_sql import POOL_TOKEN_VECTORS_SQL
 from presslens.plans.splits_sql import LABEL_ARTICLES_SQL
 from presslens.sources.storage import materialize
-from tests.support import assert_same_rows, rows_of, run_sql, runs
+from tests.support import assert_same_rows, rows_of, run_sql, runs, write_tables
 
 Points = dict[int, np.ndarray]
 
@@ -34,7 +36,10 @@ def all_pairs_neighbours(points: Points) -> list[dict]:
 
 
 def share_too_far(points: Points, pairs: list[tuple[int, int]]) -> float:
-    reach = {row["id"]: row["distance"] for row in all_pairs_neighbours(points)}
+    matrix = np.array(list(points.values()))
+    # A point is its own nearest, so its fifth neighbour comes sixth.
+    fifth = np.argpartition((matrix**2).sum(axis=1) - 2 * matrix @ matrix.T, 5, axis=1)[:, 5]
+    reach = dict(zip(points, np.linalg.norm(matrix - matrix[fifth], axis=1)))
     return fmean(np.linalg.norm(points[a] - points[b]) > reach[a] + 1e-7 for a, b in pairs)
 
 
@@ -104,6 +109,46 @@ def test_approximate_search_is_close_and_ignores_the_layout(spark, deep_tree, ki
     assert_same_rows(rows_of(approximate_neighbours(stored.repartition(7))), rows)
 
 
+def structured_cloud(n: int, sparse: bool) -> Points:
+    """Embeddings that vary along eight directions, or unit term vectors of stories that are told ten times."""
+    rng = np.random.default_rng(n)
+    if not sparse:
+        return dict(enumerate(rng.normal(size=(n, 8)) @ rng.normal(size=(8, 32)) + rng.normal(0, 0.3, (n, 32))))
+    stories = (rng.random((n // 10, 200)) < 0.06).repeat(10, axis=0)
+    counts = rng.poisson(2 * stories + 0.02) + np.eye(1, 200)
+    return dict(enumerate(counts / np.linalg.norm(counts, axis=1, keepdims=True)))
+
+
+@pytest.mark.parametrize("sparse", [False, True])
+def test_four_times_the_points_take_under_six_times_the_distances(spark, sparse):
+    n_distances = []
+    for n in (1_000, 4_000):
+        points = structured_cloud(n, sparse)
+        descent = descend(frame(spark, points, sparse))
+        assert_close_neighbours(points, rows_of(descent.lists.where("place <= 5")))
+        n_distances.append(descent.n_distances)
+    assert n_distances[1] < 6 * n_distances[0]
+
+
+def test_a_neighbour_of_all_points_crowds_no_partition(spark, settings, monkeypatch):
+    rng = np.random.default_rng(5)
+    directions = rng.normal(size=(200, 64))
+    points = frame(spark, dict(enumerate([np.zeros(64), *directions / np.linalg.norm(directions, axis=1)[:, None]])))
+    majority = points.selectExpr("explode(sequence(1000 + 30 * id, 1029 + 30 * id)) AS id", "vector", "1 AS isfake")
+    labelled = materialize(points.withColumn("isfake", F.lit(0)).union(majority))
+    monkeypatch.setattr(distribution, "MAX_SMALL_ROWS", 100)
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+        }
+    )
+    rows = synthetic_minority(labelled, k=1).select("neighbour_id", F.spark_partition_id()).collect()
+    assert fmean(neighbour == 0 for neighbour, _ in rows) > 0.95
+    assert max(Counter(partition for _, partition in rows).values()) < 0.3 * len(rows)
+
+
 def test_sparse_synthetic_vectors_lie_between_their_parents(spark):
     points = cloud("sparse")
     labelled = frame(spark, points, sparse=True).selectExpr("*", "int(id < 3) AS isfake")
@@ -148,6 +193,21 @@ def test_oversampling_fills_the_minority_up(spark, medium_data, classes):
         assert np.allclose(row["vector"], real[base] + row["gap"] * (real[neighbour] - real[base]))
 
 
+def test_the_plans_with_thousands_of_minority_articles(spark, tmp_path):
+    tokens = {n: vector[:16].astype(np.float32) for n, vector in structured_cloud(8_000, sparse=False).items()}
+    data_dir = write_tables(
+        tmp_path,
+        articles=[{"row_no": n, "type": "reliable" if n < 3_000 else "fake"} for n in tokens],
+        encoder_outputs=[{"row_no": n, "attention_mask": [1], "token_vectors": [v]} for n, v in tokens.items()],
+    )
+    real = {n: np.tile(tokens[n], 2).astype(float) for n in range(3_000)}
+    columns = ("id", "place", "neighbour_id", "distance")
+    assert_close_neighbours(real, rows_of(embeddings.minority_neighbours_approx(spark, data_dir).toDF(*columns)))
+    assert_same_rows(rows_of(embeddings.minority_neighbours(spark, data_dir).toDF(*columns)), all_pairs_neighbours(real))
+    pairs = embeddings.smote_oversample(spark, data_dir).select("base_row_no", "neighbour_row_no").collect()
+    assert len(pairs) == 2_000 and share_too_far(real, pairs) <= 0.2
+
+
 @runs(
     [embeddings.minority_neighbours, embeddings.minority_neighbours_approx, embeddings.smote_oversample],
     "awkward_data",
