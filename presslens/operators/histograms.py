@@ -14,7 +14,7 @@ def histograms(df: DataFrame, series: str, value: str, bins: Mapping[str, int])
     The bins span the series' non-null values, widened by a half each way if all are equal. A bin
     includes its lower edge, and the last one its upper edge too. Empty bins are listed.
     """
-    counts = value_counts(df, series, value).dropna()
+    counts = value_counts(df, series, value).dropna().where(F.col(series).isin(*bins))
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
     bins_by_series = F.create_map(*(F.lit(part) for entry in bins.items() for part in entry))
     ranges = counts.groupBy(series).agg(
@@ -29,7 +29,8 @@ def histograms(df: DataFrame, series: str, value: str, bins: Mapping[str, int])
 
     # Multiplying before dividing keeps the bin exact for integers that lie on an edge.
     own_bin = F.least(F.floor((F.col(value) - low) * n_bins / span), n_bins - 1).cast("int")
-    filled = counts.join(ranges, series).select(*ranges.columns, own_bin.alias("bin"), "count")
+    # There is one range for each series in ``bins``.
+    filled = counts.join(F.broadcast(ranges), series).select(*ranges.columns, own_bin.alias("bin"), "count")
     empty = ranges.select("*", F.explode(F.sequence(F.lit(0), n_bins - 1)).alias("bin"))
     return (
         filled.unionByName(empty.withColumn("count", F.lit(0)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.numeric import ratio
 from presslens.operators.ordering import integer_blocks, running_totals, with_place
+from presslens.sources.storage import materialize
 
 
 def rate_by_length(texts: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def _counts() -> list[Column]:
 
 def _accumulated(steps: DataFrame, order: str) -> DataFrame:
     sums = {name: F.col(name) for name in ("n_articles", "n_fake")}
-    return _with_share(running_totals(steps, [], integer_blocks(order, 32), order, sums))
+    return _with_share(running_totals(materialize(steps), [], integer_blocks(order, 32), order, sums))
 
 
 def _with_share(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions.numeric import ratio, softplus
+from presslens.operators.distribution import broadcast_if_small
 from presslens.operators.ordering import integer_blocks, running_totals
 from presslens.operators.reshaping import grid_of
 from presslens.sources.storage import materialize
@@ -17,21 +18,23 @@ from presslens.sources.storage import materialize
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 
-def count_outcomes(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
-    """n, tp, fp, fn and tn per group of rows with ``isfake`` and ``prediction``."""
-    return predictions.groupBy(*group).agg(*_outcome_counts())
+def count_outcomes(predictions: DataFrame, group: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """n, tp, fp, fn and tn per group of rows with ``isfake`` and ``prediction``, and any further ``sums``."""
+    return predictions.groupBy(*group).agg(*_outcome_counts(), *(F.sum(name).alias(name) for name in sums))
 
 
-def add_up_outcomes(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
+def add_up_outcomes(outcomes: DataFrame, group: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """Merge the outcome counts of equal groups."""
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n", *OUTCOMES))
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n", *OUTCOMES, *sums))
     return outcomes.groupBy(*group).agg(*totals)
 
 
-def count_outcomes_on_grid(predictions: DataFrame, grid: Mapping[str, Sequence]) -> DataFrame:
+def count_outcomes_on_grid(
+    predictions: DataFrame, grid: Mapping[str, Sequence], sums: Sequence[str] = ()
+) -> DataFrame:
     """:func:`count_outcomes` with a row for every combination in ``grid``, even an empty one."""
-    counted, cells = count_outcomes(predictions, list(grid)), grid_of(predictions.sparkSession, grid)
-    return add_up_outcomes(counted.unionByName(cells, allowMissingColumns=True), list(grid))
+    counted, cells = count_outcomes(predictions, list(grid), sums), grid_of(predictions.sparkSession, grid)
+    return add_up_outcomes(counted.unionByName(cells, allowMissingColumns=True), list(grid), sums)
 
 
 def with_rates(outcomes: DataFrame, rates: Sequence[str] = ("accuracy", "f1")) -> DataFrame:
@@ -66,6 +69,23 @@ def confusion_table(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
     return outcomes.select(*group, rows.alias("actual", "predicted_real", "predicted_fake"))
 
 
+def confusion_report(outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """:func:`confusion_table` with each class's support and rates, and the accuracy of its group."""
+
+    def row(actual: str, as_real: str, as_fake: str, rates: Mapping[str, Column]) -> Column:
+        return F.struct(
+            F.lit(actual).alias("actual"),
+            (F.col(as_real) + F.col(as_fake)).alias("support"),
+            F.col(as_real).alias("predicted_real"),
+            F.col(as_fake).alias("predicted_fake"),
+            *(rate.alias(name) for name, rate in rates.items()),
+        )
+
+    real, fake = _class_rates("tn", "fn", "fp"), _class_rates("tp", "fp", "fn")
+    rows = F.array(row("Real", "tn", "fp", real), row("Fake", "fn", "tp", fake))
+    return outcomes.select(*group, F.inline(rows), _accuracy().alias("accuracy"))
+
+
 def per_slice_means(predictions: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``: how often, and how firmly, a model says fake, to three decimals."""
     return predictions.groupBy(by).agg(
@@ -75,6 +95,11 @@ def per_slice_means(predictions: DataFrame, by: str) -> DataFrame:
     )
 
 
+def log_loss() -> Column:
+    """The logistic loss of a row's ``score`` given its ``isfake``; finite for any finite score."""
+    return softplus(F.when(F.col("isfake") == 1, -F.col("score")).otherwise(F.col("score")))
+
+
 def per_batch_metrics(
     predictions: DataFrame, group: Sequence[str], order: str, batch_size: int
 ) -> DataFrame:
@@ -82,13 +107,12 @@ def per_batch_metrics(
     ranked = running_totals(
         materialize(predictions), group, integer_blocks(order, 64), order, {"place": F.lit(1)}
     )
-    loss = softplus(F.when(F.col("isfake") == 1, -F.col("score")).otherwise(F.col("score")))
     counted = ranked.groupBy(*group, F.expr(f"(place - 1) div {batch_size}").alias("batch_no")).agg(
-        *_outcome_counts(), F.avg(loss).alias("loss")
+        *_outcome_counts(), F.avg(log_loss()).alias("loss")
     )
     batches = materialize(with_rates(counted).drop(*OUTCOMES))
     means = (F.avg(name).alias(f"mean_{name}") for name in ("loss", "accuracy", "f1"))
-    return batches.join(batches.groupBy(*group).agg(*means), list(group))
+    return batches.join(broadcast_if_small(batches.groupBy(*group).agg(*means)), list(group))
 
 
 def _outcome_counts() -> list[Column]:

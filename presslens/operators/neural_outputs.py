@@ -8,6 +8,7 @@ from presslens.functions.numeric import finite
 from presslens.operators.labelling import labelled_articles, labelled_claims
 from presslens.operators.ordering import integer_blocks, running_totals
 from presslens.operators.reshaping import stacked
+from presslens.sources.storage import materialize
 
 RECORD = ["dataset", "record_no"]
 MODEL_AND_DATASET = ["model_name", "dataset"]
@@ -35,19 +36,23 @@ def usable_outputs(outputs: DataFrame) -> DataFrame:
     )
 
 
-def with_true_labels(outputs: DataFrame, articles: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add ``isfake`` to the outputs for labelled records, and drop the others.
-
-    Both sides enter the join through a plain shuffle, so adaptive execution can split a hot record.
-    """
-    labels = stacked(
+def true_labels(articles: DataFrame, claims: DataFrame) -> DataFrame:
+    """(dataset, record_no, isfake) of all labelled records."""
+    return stacked(
         "dataset",
         {
             "articles": labelled_articles(articles).selectExpr("row_no AS record_no", "isfake"),
             "claims": labelled_claims(claims).selectExpr("claim_no AS record_no", "isfake"),
         },
     )
-    return outputs.join(labels, RECORD)
+
+
+def with_true_labels(outputs: DataFrame, articles: DataFrame, claims: DataFrame) -> DataFrame:
+    """Add ``isfake`` to the outputs for labelled records, and drop the others.
+
+    Both sides enter the join through a plain shuffle, so adaptive execution can split a hot record.
+    """
+    return outputs.join(true_labels(articles, claims), RECORD)
 
 
 def loss_curves(training_log: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def loss_curves(training_log: DataFrame) -> DataFrame:
         "run_id", "step", finite(F.col("loss")).alias("loss"), finite(F.col("val_f1")).alias("val_f1")
     ).distinct()
     curves = running_totals(
-        steps,
+        materialize(steps),
         ["run_id"],
         integer_blocks("step", 32),
         "step",

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens.operators.distribution import shuffle_partitions
+from presslens.operators.distribution import broadcast_if_small, shuffle_partitions
 from presslens.sources.storage import materialize
 
 # The most candidates that one task merges for a top list.
@@ -85,7 +85,8 @@ def running_totals(
     window reaches beyond one block. What came before a block is worked out from per-block totals,
     level by level, and joined back, so a group of any size is spread over the cluster.
 
-    Nulls are skipped. A sum of nothing is 0 and a maximum of nothing is null.
+    ``df`` is read once per level, so it should be stored. Nulls are skipped.
+    A sum of nothing is 0 and a maximum of nothing is null.
     """
     maxima = maxima or {}
     measures = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
@@ -106,6 +107,8 @@ def running_totals(
             *(F.col(key).alias(f"_of_{key}") for key in keys),
             *(f(name).over(earlier).alias(f"_earlier_{name}") for name, f in measures.items()),
         )
+        # An innermost block is small, but an outer one may hold all rows, so it must not be a shuffle key.
+        carried = carried if depth == len(levels) - 1 else broadcast_if_small(carried)
         same_block = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys))
         result = (
             result.join(carried, same_block)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presslens.operators.distribution import broadcast_if_small
 from presslens.operators.ordering import integer_blocks, running_totals
 from presslens.sources.storage import materialize
 
@@ -29,7 +30,7 @@ def quantiles(
     nearer value is taken, the upper one at a half, unless they are to be interpolated.
     """
     distinct = counts.dropna(subset=value).groupBy(*group, value).agg(F.sum("count").alias("count"))
-    sizes = distinct.groupBy(*group).agg(F.sum("count").alias("n"))
+    sizes = broadcast_if_small(distinct.groupBy(*group).agg(F.sum("count").alias("n")))
     cumulative = running_totals(
         distinct, group, integer_blocks(value, 32), value, {"n_up_to": F.col("count")}
     )

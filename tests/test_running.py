@@ -62,6 +62,11 @@ def test_tables_beyond_the_bounds_are_not_collected(spark, monkeypatch):
     monkeypatch.setattr(distribution, "MAX_SMALL_BYTES", 1_000)
     assert distribution.collect_if_small(spark.range(10)).num_rows == 10
     wide = spark.range(1).selectExpr("repeat('x', 2000) AS text")
-    assert not distribution.is_small(wide)
+    monkeypatch.setattr(type(wide), "toArrow", None)
+    assert distribution.collect_if_small(wide) is None
+    assert not distribution.is_small(wide.selectExpr("array(named_struct('nested', map(1, text))) AS deep"))
+    for table, is_hinted in ((spark.range(10), True), (wide, False)):
+        plan = distribution.broadcast_if_small(table)._jdf.queryExecution().analyzed().toString()
+        assert ("broadcast" in plan) == is_hinted
     with pytest.raises(ValueError, match="the list exceeds"):
         distribution.collect_small(wide, "the list")
