@@ -4,8 +4,10 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,13 +107,41 @@ class Workspace:
             log.info("%s\n%s", name, stored.toPandas().to_string(index=False))
         return stored
 
-    def finished_tables(self) -> list[str]:
-        """The sorted names of the tables that were written to the end."""
+    @contextmanager
+    def bucketed(self, name: str, df: DataFrame, keys: Sequence[str], n_buckets: int) -> Iterator[str]:
+        """Store a table once, so laid out that a join on ``keys`` need not shuffle it; yields its catalog name.
+
+        A finished table with as many buckets is kept. Only the catalog entry goes at the end.
+        """
+        name, table = f"{name}-{n_buckets}", f"presslens_{uuid.uuid4().hex}"
+        location, columns = qualified_uri(self.spark, self._claim(name)), ", ".join(keys)
+        try:
+            if self.is_finished(name):
+                self.spark.sql(
+                    f"CREATE TABLE {table} ({df.schema.toDDL()}) USING parquet CLUSTERED BY ({columns}) "
+                    f"SORTED BY ({columns}) INTO {n_buckets} BUCKETS LOCATION {{location}}",
+                    location=unquote(location),
+                )
+            else:
+                writer = df.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+                writer.saveAsTable(table, format="parquet", mode="overwrite", path=unquote(location))
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+    def names(self) -> list[str]:
+        """The sorted names of everything in the folder, finished or not."""
         file_system, root = _locate(self.spark, self.root)
-        if not file_system.exists(root):
-            return []
-        folders = (status.getPath() for status in file_system.listStatus(root))
-        return sorted(f.getName() for f in folders if file_system.exists(f.suffix("/_SUCCESS")))
+        listed = file_system.listStatus(root) if file_system.exists(root) else []
+        return sorted(status.getPath().getName() for status in listed)
+
+    def is_finished(self, name: str) -> bool:
+        """Whether a table was written to the end."""
+        file_system, mark = _locate(self.spark, f"{self.path(name)}/_SUCCESS")
+        return file_system.exists(mark)
+
+    def finished_tables(self) -> list[str]:
+        return list(filter(self.is_finished, self.names()))
 
     def _claim(self, name: str) -> str:
         """The path of a table that may be written. A hidden file beside it records that it is ours."""
@@ -124,7 +154,7 @@ class Workspace:
         return self.path(name)
 
     def _keeps(self, name: str) -> bool:
-        return self.resuming and name in self.finished_tables()
+        return self.resuming and self.is_finished(name)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -14,7 +14,7 @@ from presslens.operators.frequencies import count_tokens
 from presslens.operators.preprocessing import TEXT_FIELDS, processed_articles
 from presslens.sources.storage import Workspace
 from presslens.sources.tables import read_stop_words
-from presslens.streaming.feeds import FILES_PER_BATCH, BatchTable, catch_up, read_feed
+from presslens.streaming.feeds import FILES_PER_BATCH, BatchTable, MergedTable, catch_up, read_feed
 
 VERDICT_SCHEMA = "row_no bigint, domain string, score double, verdict string"
 
@@ -61,7 +61,7 @@ def count_feed_tokens(
     """Keep running counts of the raw tokens of arriving articles.
 
     The totals live in Spark's state store. A batch writes to ``output``/totals only those that it
-    changed, so its cost does not grow with the vocabulary.
+    changed, and every few batches all of them go to ``output``/totals_snapshots.
     """
     work = Workspace(spark, output)
     counts = count_tokens(read_feed(spark, "articles", feed, files_per_batch), TEXT_FIELDS)
@@ -71,10 +71,10 @@ def count_feed_tokens(
 
 def feed_token_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts of :func:`count_feed_tokens` as of its last finished batch."""
-    # Counts only grow, so the latest total of a token is its largest.
-    latest = F.max("n_occurrences").alias("n_occurrences")
-    return _totals(Workspace(spark, output)).read().groupBy("token").agg(latest)
+    return _totals(Workspace(spark, output)).read()
 
 
-def _totals(work: Workspace) -> BatchTable:
-    return BatchTable(work.child("totals"), COUNTS_SCHEMA)
+def _totals(work: Workspace) -> MergedTable:
+    # Counts only grow, so the latest total of a token is its largest.
+    latest = F.max("n_occurrences").alias("n_occurrences")
+    return MergedTable(work.child("totals"), COUNTS_SCHEMA, lambda parts: parts.groupBy("token").agg(latest))

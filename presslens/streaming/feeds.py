@@ -1,6 +1,9 @@
 """Feeds: folders into which Parquet files of one table keep arriving."""
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +13,7 @@ from presslens.sources.tables import SCHEMAS, Tables
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
+BATCHES_PER_SNAPSHOT = 8
 
 
 @dataclass(frozen=True)
@@ -67,3 +71,31 @@ class BatchTable:
     def read(self) -> DataFrame:
         paths = map(self.parts.path, self.parts.finished_tables())
         return self.parts.spark.read.schema(self.schema).parquet(*paths)
+
+
+@dataclass(frozen=True)
+class MergedTable(BatchTable):
+    """A :class:`BatchTable` that is read through ``merge``, an aggregation that can take its own result.
+
+    Every few batches the result so far is stored as a snapshot. A read takes the latest snapshot and the
+    parts after it, so its cost does not grow with the age of the stream. Older ones may be cleared away.
+    """
+
+    merge: Callable[[DataFrame], DataFrame]
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        super().write(rows, batch_id)
+        snapshot = f"before={batch_id + 1:012}"
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0 and not self._snapshots.is_finished(snapshot):
+            self._snapshots.write(snapshot, self.read())
+
+    def read(self) -> DataFrame:
+        listed = (name for name in reversed(self._snapshots.names()) if re.fullmatch(r"before=\d+", name))
+        latest = next(filter(self._snapshots.is_finished, listed), None)
+        paths, first = ([self._snapshots.path(latest)], int(latest.split("=")[1])) if latest else ([], 0)
+        paths += map(self.parts.path, takewhile(self.parts.is_finished, (f"batch={n}" for n in count(first))))
+        return self.merge(self.parts.spark.read.schema(self.schema).parquet(*paths))
+
+    @property
+    def _snapshots(self) -> Workspace:
+        return Workspace(self.parts.spark, f"{self.parts.root}_snapshots")

@@ -1,12 +1,14 @@
 """Running quality measures of neural classifiers whose outputs keep arriving."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from presslens.operators.metrics import add_up_outcomes, count_outcomes, with_rates
-from presslens.operators.neural_outputs import MODEL_AND_DATASET, usable_outputs, with_true_labels
+from presslens.operators.distribution import shuffle_partitions
+from presslens.operators.metrics import OUTCOMES, add_up_outcomes, with_rates
+from presslens.operators.neural_outputs import MODEL_AND_DATASET, RECORD, true_labels, usable_outputs
 from presslens.sources.storage import Workspace
 from presslens.sources.tables import read_table
-from presslens.streaming.feeds import FILES_PER_BATCH, BatchTable, catch_up, read_feed
+from presslens.streaming.feeds import FILES_PER_BATCH, MergedTable, catch_up, read_feed
 
 OUTCOME_SCHEMA = (
     "model_name string, dataset string, n bigint, tp bigint, fp bigint, fn bigint, tn bigint"
@@ -23,28 +25,36 @@ def monitor_outputs(
 ) -> DataFrame:
     """Keep accuracy and F1 per model and dataset up to date with a feed of classifier outputs.
 
-    Spark's state store drops repeated outputs. Each batch is then matched with the true labels as an
-    ordinary job, where adaptive execution can split hot records, and adds its counts to
-    ``output``/outcomes. Returns the measures so far.
+    The true labels are taken to be fixed. The first run stores them in ``output``, bucketed by record, so
+    that no batch has to derive or shuffle them. Spark's state store drops repeated outputs, and each batch
+    adds its counts to ``output``/outcomes. Returns the measures so far.
     """
     work = Workspace(spark, output)
+    labels = true_labels(read_table(spark, "articles", articles), read_table(spark, "claims", claims))
+    outputs = usable_outputs(read_feed(spark, "classifier_outputs", feed, files_per_batch))
+    with work.bucketed("labels", labels, RECORD, shuffle_partitions(spark)) as table:
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        labelled = with_true_labels(
-            batch, read_table(session, "articles", articles), read_table(session, "claims", claims)
-        )
-        _outcomes(work).write(count_outcomes(labelled, MODEL_AND_DATASET), batch_id)
+        def append(batch: DataFrame, batch_id: int) -> None:
+            _outcomes(work).write(batch_outcomes(batch, batch.sparkSession.table(table)), batch_id)
 
-    outputs = usable_outputs(read_feed(spark, "classifier_outputs", feed, files_per_batch))
-    catch_up(outputs.writeStream.foreachBatch(append), work)
+        catch_up(outputs.writeStream.foreachBatch(append), work)
     return monitored_metrics(spark, output)
 
 
+def batch_outcomes(outputs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Outcome counts per model and dataset. Outputs are counted before the join, so no record is hot."""
+    labelled = outputs.groupBy("model_name", *RECORD, "prediction").agg(F.count("*").alias("n")).join(labels, RECORD)
+    counts = {
+        name: F.when((F.col("isfake") == actual) & (F.col("prediction") == predicted), F.col("n"))
+        for name, (actual, predicted) in OUTCOMES.items()
+    }
+    return add_up_outcomes(labelled.withColumns(counts), MODEL_AND_DATASET)
+
+
 def monitored_metrics(spark: SparkSession, output: str) -> DataFrame:
     """The measures of :func:`monitor_outputs` as of its last finished batch."""
-    return with_rates(add_up_outcomes(_outcomes(Workspace(spark, output)).read(), MODEL_AND_DATASET))
+    return with_rates(_outcomes(Workspace(spark, output)).read())
 
 
-def _outcomes(work: Workspace) -> BatchTable:
-    return BatchTable(work.child("outcomes"), OUTCOME_SCHEMA)
+def _outcomes(work: Workspace) -> MergedTable:
+    return MergedTable(work.child("outcomes"), OUTCOME_SCHEMA, lambda parts: add_up_outcomes(parts, MODEL_AND_DATASET))

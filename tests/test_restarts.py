@@ -9,14 +9,16 @@ from pyspark.errors import StreamingQueryException
 from presslens.jobs import evaluation
 from presslens.jobs.corpus import build_corpus
 from presslens.jobs.token_table import merge_load
+from presslens.operators.neural_outputs import RECORD, true_labels, usable_outputs
 from presslens.plans import comparisons, incremental_sql
 from presslens.sources.storage import Workspace
 from presslens.sources.tables import Tables
+from presslens.streaming import feeds
 from presslens.streaming.articles import count_feed_tokens, feed_token_counts, preprocess_feed, score_feed
 from presslens.streaming.feeds import BatchTable, Replay
-from presslens.streaming.metrics import monitor_outputs
+from presslens.streaming.metrics import batch_outcomes, monitor_outputs
 from tests.awkward_rows import ARTICLES, TABLES
-from tests.support import assert_same_rows, mean_recall, rows_of, run_sql, write_table, write_tables
+from tests.support import assert_same_rows, mean_recall, physical_plan, rows_of, run_sql, write_table, write_tables
 
 STREAMS = {
     preprocess_feed: ("articles", ["stop_words"], incremental_sql.STREAM_PREPROCESS_ARTICLES_SQL),
@@ -70,6 +72,40 @@ def test_running_counts_are_readable_between_batches(spark, tmp_path):
         assert dict(feed_token_counts(spark, output).collect()) == expected
 
 
+def test_after_twenty_batches_a_read_takes_one_snapshot_and_the_later_parts(spark, tmp_path, monkeypatch):
+    feed, output = tmp_path / "feed", str(tmp_path / "out")
+    for number in range(20):
+        write_table(feed / f"{number}.parquet", "articles", [{"row_no": number, "title": f"all w{number % 2}"}])
+    write = feeds.MergedTable.write
+
+    def stop_after_first_snapshot(table, rows, batch_id):
+        write(table, rows, batch_id)
+        if batch_id == feeds.BATCHES_PER_SNAPSHOT - 1:
+            stop()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr(feeds.MergedTable, "write", stop_after_first_snapshot)
+        count_feed_tokens(spark, str(feed), output, files_per_batch=1)
+    counts = count_feed_tokens(spark, str(feed), output, files_per_batch=1)
+    assert dict(counts.collect()) == {"all": 20, "w0": 10, "w1": 10}
+    folders = {Path(file).parent.name for file in counts.inputFiles()}
+    assert folders == {"before=000000000016", "batch=16", "batch=17", "batch=18", "batch=19"}
+
+
+def test_labels_are_stored_once_and_never_shuffled(spark, small_data, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables, work = Tables(spark, small_data), Workspace(spark, str(tmp_path / "odd 'name'"))
+    labels = true_labels(tables.read("articles"), tables.read("claims"))
+    with work.bucketed("labels", labels, RECORD, 3):
+        files = set(tmp_path.rglob("*.parquet"))
+    with work.bucketed("labels", labels.limit(0), RECORD, 3) as table:
+        assert spark.table(table).count() == labels.count()
+        plan = physical_plan(batch_outcomes(usable_outputs(tables.read("classifier_outputs")), spark.table(table)))
+    labels_side = [line for line in plan.partition("SortMergeJoin")[2].splitlines() if line.lstrip().startswith("+-")]
+    assert "Bucketed: true" in labels_side[-1] and not any("Exchange" in line for line in labels_side)
+    assert set(tmp_path.rglob("*.parquet")) == files and not spark.catalog.tableExists(table)
+
+
 def test_each_load_is_merged_exactly_once(spark, awkward_data, tmp_path):
     stop_words = f"{awkward_data}/stop_words.parquet"
 
