@@ -26,13 +26,19 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     ingest.ingest_articles,
     ingest.ingest_claims,
     corpus.build_corpus,
+    corpus.build_split,
     corpus.export_features,
+    corpus.export_corpus_features,
     corpus.export_encoder_sets,
     training.train_text_model,
+    training.train_from_corpus,
+    training.train_from_features,
+    training.train_linear_models,
     training.store_embeddings,
     training.train_embedding_model,
     scoring.score_table,
     scoring.score_bundles,
+    evaluation.evaluate_saved_models,
     evaluation.evaluate_models,
     evaluation.measure_leakage,
     evaluation.compare_families,

@@ -1,17 +1,19 @@
 """The processed corpus, and the sets that are cut from it for training and testing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslens.functions.text import without_breaks
-from presslens.operators.distribution import spread
+from presslens.operators.distribution import broadcast_if_small, spread
 from presslens.operators.labelling import labelled_articles
-from presslens.operators.preprocessing import processed_articles, split_corpus
+from presslens.operators.preprocessing import processed_articles, split_corpus, with_metadata_text
 from presslens.operators.sampling import TRAIN, balanced_sample, in_split, with_split
 from presslens.operators.vectorizer import Vectorizer
 from presslens.operators.vocabulary import BAG_OF_WORDS, TermSpec, fit_vocabulary
-from presslens.sources.storage import Workspace, materialize
-from presslens.sources.tables import read_stop_words, read_table
+from presslens.sources.storage import Workspace
+from presslens.sources.tables import read_stage, read_stop_words, read_table
 
 
 def build_corpus(
@@ -29,10 +31,31 @@ def build_corpus(
     return write("corpus", processed_articles(raw, read_stop_words(spark, stop_words)))
 
 
-def stored_split_corpus(spark: SparkSession, articles: str, stop_words: str) -> DataFrame:
-    """(row_no, split, isfake, content) of the labelled articles, processed once for repeated use."""
-    corpus = split_corpus(read_table(spark, "articles", articles), read_stop_words(spark, stop_words))
-    return materialize(corpus.select("row_no", "split", "isfake", "content"))
+def build_split(spark: SparkSession, articles: str, output: str) -> DataFrame:
+    """Divide the labelled articles of a raw or processed table 80/10/10, with the same class ratio in each.
+
+    Writes (row_no, split, isfake) to ``output``/split, and returns the stored rows.
+    """
+    assigned = with_split(labelled_articles(read_table(spark, "articles", articles)))
+    return Workspace(spark, output).write("split", assigned.select("row_no", "split", "isfake"))
+
+
+def texts_from_articles(
+    articles: str, stop_words: str, work: Workspace, fields: Sequence[str] = ("content",)
+) -> DataFrame:
+    """Process and split raw articles once, into the table ``texts``: (row_no, split, isfake, ``fields``).
+
+    It is partitioned by split, so a later step reads only the rows and columns that it needs.
+    """
+    raw = read_table(work.spark, "articles", articles)
+    return _store_texts(split_corpus(raw, read_stop_words(work.spark, stop_words)), work, fields)
+
+
+def texts_from_stages(corpus: str, split: str, work: Workspace, fields: Sequence[str] = ("content",)) -> DataFrame:
+    """Like :func:`texts_from_articles`, from a stored corpus and split, without cleaning or splitting."""
+    assigned = broadcast_if_small(read_stage(work.spark, "split", split))
+    processed = spread(read_table(work.spark, "articles", corpus), "row_no")
+    return _store_texts(processed.join(assigned, "row_no"), work, fields)
 
 
 def save_vocabulary(texts: DataFrame, spec: TermSpec, work: Workspace) -> DataFrame:
@@ -47,10 +70,13 @@ def export_features(spark: SparkSession, articles: str, stop_words: str, output:
     returned as stored.
     """
     work = Workspace(spark, output)
-    corpus = stored_split_corpus(spark, articles, stop_words)
-    vocabulary = save_vocabulary(corpus.where(in_split(TRAIN)), BAG_OF_WORDS, work)
-    vectors = corpus.withColumn("vector", Vectorizer.of(BAG_OF_WORDS, vocabulary).vector())
-    return work.write("features", vectors, partition_by=["split"])
+    return _store_features(texts_from_articles(articles, stop_words, work), work)
+
+
+def export_corpus_features(spark: SparkSession, corpus: str, split: str, output: str) -> DataFrame:
+    """Like export-features, but from a stored corpus and split."""
+    work = Workspace(spark, output)
+    return _store_features(texts_from_stages(corpus, split, work), work)
 
 
 def encoder_sets(articles: DataFrame) -> DataFrame:
@@ -82,3 +108,13 @@ def export_test_set(test: DataFrame, kept: DataFrame, work: Workspace) -> DataFr
     sizes = stored.select(F.count("*").alias("n_kept")).withColumn("n_test", n_test)
     work.report("test_set_share", sizes.withColumn("share_kept", F.try_divide("n_kept", "n_test")))
     return stored
+
+
+def _store_texts(corpus: DataFrame, work: Workspace, fields: Sequence[str]) -> DataFrame:
+    return work.write("texts", with_metadata_text(corpus).select("row_no", "split", "isfake", *fields), ["split"])
+
+
+def _store_features(texts: DataFrame, work: Workspace) -> DataFrame:
+    vocabulary = save_vocabulary(texts.where(in_split(TRAIN)), BAG_OF_WORDS, work)
+    vectors = texts.withColumn("vector", Vectorizer.of(BAG_OF_WORDS, vocabulary).vector())
+    return work.write("features", vectors, partition_by=["split"])

@@ -56,6 +56,8 @@ def score_bundles(
     Writes ``output``/verdicts, with an excerpt of each article before and after preprocessing, and
     returns the stored rows.
     """
+    if recipe_named(model).fields != ["content"]:
+        raise ValueError(f"pasted articles have no metadata, which {model} needs; choose another model")
     key = ["file_name", "article_no"]
     # One file may hold most of the articles, so they are dealt out before the costly steps.
     articles = read_bundles(spark, text_folder).repartition(*key)

@@ -1,20 +1,33 @@
-"""From raw articles to a saved model."""
+"""From raw articles, or from any stored stage after them, to a saved model."""
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from presslens.functions.vectors import side_by_side
-from presslens.models.text_models import SavedModel, fit_vectorizers, fit_weights, recipe_named
+from presslens.jobs.corpus import texts_from_articles, texts_from_stages
+from presslens.models.text_models import (
+    BOW_LOGISTIC,
+    METADATA_LOGISTIC,
+    RECIPES,
+    Recipe,
+    SavedModel,
+    fit_vectorizers,
+    fit_weights,
+    fit_weights_to_vectors,
+    recipe_named,
+)
 from presslens.models.training_set import TrainingSet
 from presslens.models.trees import fit_boosted_trees
-from presslens.operators.distribution import spread
+from presslens.operators.distribution import concurrently, spread
 from presslens.operators.embeddings import pooled_embeddings
 from presslens.operators.labelling import labelled_articles, with_prediction
 from presslens.operators.metrics import count_outcomes, per_class_report
-from presslens.operators.preprocessing import split_corpus, with_metadata_text
+from presslens.operators.reshaping import union_all
 from presslens.operators.sampling import TEST, TRAIN, VAL, in_split, rough_sample, with_split
-from presslens.sources.storage import Workspace, materialize
-from presslens.sources.tables import read_stop_words, read_table
+from presslens.operators.vectorizer import Vectorizer
+from presslens.operators.vocabulary import BAG_OF_WORDS
+from presslens.sources.storage import Workspace
+from presslens.sources.tables import read_stage, read_table
 
 
 def train_text_model(
@@ -28,21 +41,47 @@ def train_text_model(
     """Train bow_logistic, metadata_logistic or tfidf_svm on the train split of a table of articles.
 
     With a ``vocabulary_share`` below 1 the terms are chosen from a sample of the train rows, to save time.
-    Writes to ``output``: ``weights`` (vocabulary, idf and model in one table), ``test_vectors``,
-    ``predictions`` of the reloaded model for all splits, which are returned, and their ``report``.
+    Writes to ``output``: processed ``texts`` by split, ``weights`` (vocabulary, idf and model in one table),
+    ``test_vectors``, ``predictions`` of the reloaded model, which are returned, and their ``report``.
     """
     recipe, work = recipe_named(model), Workspace(spark, output)
-    corpus = split_corpus(read_table(spark, "articles", articles), read_stop_words(spark, stop_words))
-    fields = [spec.field for spec in recipe.specs]
-    corpus = materialize(with_metadata_text(corpus).select("row_no", "split", "isfake", *fields))
+    return _train(recipe, texts_from_articles(articles, stop_words, work, recipe.fields), work, vocabulary_share)
 
-    train = corpus.where(in_split(TRAIN))
-    vectorizers = fit_vectorizers(recipe, rough_sample(train, vocabulary_share))
-    weights = work.write("weights", fit_weights(recipe, vectorizers, train).coalesce(1))
 
-    vector = side_by_side(*(vectorizer.vector() for vectorizer in vectorizers)).alias("vector")
-    work.write("test_vectors", corpus.where(in_split(TEST)).select("row_no", "isfake", vector))
-    return _store_predictions(SavedModel.load(recipe, weights).scored(corpus), work)
+def train_from_corpus(
+    spark: SparkSession,
+    corpus: str,
+    split: str,
+    output: str,
+    model: str = "tfidf_svm",
+    vocabulary_share: float = 1.0,
+) -> DataFrame:
+    """Like train-text-model, but from a stored corpus and split: nothing is cleaned or split again."""
+    recipe, work = recipe_named(model), Workspace(spark, output)
+    return _train(recipe, texts_from_stages(corpus, split, work, recipe.fields), work, vocabulary_share)
+
+
+def train_from_features(spark: SparkSession, features: str, vocabulary: str, output: str) -> DataFrame:
+    """Train bow_logistic from the vectors and labels that export-features stored, without reading text.
+
+    Writes to ``output``: ``weights``, ``predictions`` of the reloaded model, which are returned, and
+    their ``report``.
+    """
+    work, vectors = Workspace(spark, output), read_stage(spark, "features", features)
+    vectorizers = [Vectorizer.of(BAG_OF_WORDS, read_stage(spark, "vocabulary", vocabulary))]
+    weights = work.write("weights", fit_weights_to_vectors(BOW_LOGISTIC, vectorizers, vectors.where(in_split(TRAIN))))
+    return _store_predictions(SavedModel.load(BOW_LOGISTIC, weights).scorer(vectorizers).scored(vectors), work)
+
+
+def train_linear_models(spark: SparkSession, articles: str, stop_words: str, output: str) -> DataFrame:
+    """Train all three linear models on one split, side by side, for evaluate-saved-models to judge.
+
+    Writes to ``output``: processed ``texts`` by split, and one table of ``weights``, which is returned.
+    """
+    work = Workspace(spark, output)
+    train = texts_from_articles(articles, stop_words, work, METADATA_LOGISTIC.fields).where(in_split(TRAIN))
+    weights = concurrently(spark, lambda recipe: fit_weights(recipe, fit_vectorizers(recipe, train), train), RECIPES.values())
+    return work.write("weights", union_all(weights))
 
 
 def store_embeddings(spark: SparkSession, encoder_outputs: str, output: str) -> DataFrame:
@@ -68,6 +107,16 @@ def train_embedding_model(
     return _store_predictions(trees.scored(vectors), Workspace(spark, output))
 
 
+def _train(recipe: Recipe, texts: DataFrame, work: Workspace, vocabulary_share: float) -> DataFrame:
+    train = texts.where(in_split(TRAIN))
+    vectorizers = fit_vectorizers(recipe, rough_sample(train, vocabulary_share))
+    weights = work.write("weights", fit_weights(recipe, vectorizers, train))
+
+    vector = side_by_side(*(vectorizer.vector() for vectorizer in vectorizers)).alias("vector")
+    work.write("test_vectors", texts.where(in_split(TEST)).select("row_no", "isfake", vector))
+    return _store_predictions(SavedModel.load(recipe, weights).scored(texts), work)
+
+
 def _store_predictions(scored: DataFrame, work: Workspace) -> DataFrame:
     rows = with_prediction(scored.select("row_no", "split", "isfake", "score"))
     predictions = work.write("predictions", rows)

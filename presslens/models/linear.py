@@ -5,23 +5,23 @@ squared weights. MLlib averages the loss instead, so it is given a penalty of 1
 A fit ends when twenty passes improve the objective by less than ``tolerance`` of its starting value.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens.functions.vectors import dot
+from presslens.functions.vectors import dot, project
 from presslens.models.training_set import TrainingSet
 
 MAX_ITERATIONS = 1_000
 SMOOTHING = 1.0
 
-# The variance floors, as multiples of the penalty, with which the fits needed the fewest passes.
-LOGISTIC_FLOOR = 10_000
-SVM_FLOOR = 10
+# The variance floor, as a multiple of the penalty, with which the fits needed the fewest passes.
+VARIANCE_FLOOR = 10_000
 
 _COLUMNS = {"featuresCol": "vector", "labelCol": "isfake"}
 
@@ -43,18 +43,26 @@ class LinearScorer:
         return df.withColumn("score", self.score("vector"))
 
 
+def scores_of_all(rows: DataFrame, models: Sequence[LinearScorer], number: str) -> DataFrame:
+    """(isfake, ``number`` of the model, score) for every ``vector`` and model, from one pass."""
+    sums = vector_to_array(project("vector", np.column_stack([model.weights for model in models])))
+    intercept = F.lit([float(model.intercept) for model in models])[F.col(number)]
+    by_model = rows.select("isfake", F.posexplode(sums).alias(number, "sum"))
+    return by_model.select("isfake", number, (F.col("sum") + intercept).alias("score"))
+
+
 def fit_logistic(
     train: TrainingSet, c: float = 1.0, balanced: bool = False, tolerance: float = 1e-4
 ) -> LinearScorer:
     """Logistic regression. Scores are log-odds."""
-    return _fit(LogisticRegression(tol=tolerance), train, c, balanced, LOGISTIC_FLOOR)
-
-
-def fit_svm(
-    train: TrainingSet, c: float = 1.0, balanced: bool = False, tolerance: float = 3e-3
-) -> LinearScorer:
-    """A support-vector classifier with hinge loss. Scores are decision values."""
-    return _fit(LinearSVC(tol=tolerance), train, c, balanced, SVM_FLOOR)
+    if not train.is_learnable:
+        return LinearScorer.for_larger_class(train)
+    penalty = 1 / (c * train.size)
+    estimator = LogisticRegression(
+        regParam=penalty, tol=tolerance, maxIter=MAX_ITERATIONS, standardization=False, weightCol="weight", **_COLUMNS
+    )
+    model = estimator.fit(_with_variance_floor(train, balanced, VARIANCE_FLOOR * penalty))
+    return LinearScorer(model.coefficients.toArray(), model.intercept)
 
 
 def fit_naive_bayes(train: TrainingSet) -> LinearScorer:
@@ -87,23 +95,6 @@ def naive_bayes_table(classes: DataFrame, entries: DataFrame, vocabulary: DataFr
     return counts.withColumn("log_likelihood", F.ln(likelihood)).join(priors, "isfake")
 
 
-def _fit(
-    estimator: LogisticRegression | LinearSVC,
-    train: TrainingSet,
-    c: float,
-    balanced: bool,
-    floor: float,
-) -> LinearScorer:
-    if not train.is_learnable:
-        return LinearScorer.for_larger_class(train)
-    penalty = 1 / (c * train.size)
-    estimator.setParams(
-        regParam=penalty, maxIter=MAX_ITERATIONS, standardization=False, weightCol="weight", **_COLUMNS
-    )
-    model = estimator.fit(_with_variance_floor(train, balanced, floor * penalty))
-    return LinearScorer(model.coefficients.toArray(), model.intercept)
-
-
 def _with_variance_floor(train: TrainingSet, balanced: bool, floor: float) -> DataFrame:
     """The weighted rows, and one more that adds ``floor`` to the variance of every feature.
 

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions.vectors import dot, side_by_side
-from presslens.models.linear import LinearScorer, fit_logistic, fit_svm
+from presslens.models.linear import LinearScorer, fit_logistic
+from presslens.models.svm import fit_svm
 from presslens.models.training_set import TrainingSet
 from presslens.operators.distribution import collect_if_small, concurrently
 from presslens.operators.labelling import with_prediction
@@ -35,7 +36,7 @@ from presslens.sources.storage import materialize
 
 INTERCEPT = "<intercept>"
 
-# The value of C that won the sweep on the production corpus.
+# The default C of the main model: the sixth of the eight values that the sweep tries.
 TUNED_C = 0.3727593720314942
 
 WEIGHTS_SCHEMA = pa.schema(
@@ -59,11 +60,17 @@ class Recipe:
     specs: tuple[TermSpec, ...]
     fit: Callable[[TrainingSet], LinearScorer]
 
+    @property
+    def fields(self) -> list[str]:
+        return [spec.field for spec in self.specs]
+
 
 BOW_LOGISTIC = Recipe("bow_logistic", (BAG_OF_WORDS,), partial(fit_logistic, balanced=True))
 METADATA_LOGISTIC = Recipe("metadata_logistic", (BAG_OF_WORDS, METADATA_WORDS), BOW_LOGISTIC.fit)
 TFIDF_SVM = Recipe("tfidf_svm", (TFIDF,), partial(fit_svm, c=TUNED_C, balanced=True))
 RECIPES = {recipe.name: recipe for recipe in (BOW_LOGISTIC, METADATA_LOGISTIC, TFIDF_SVM)}
+# The names under which reports list the models.
+REPORTED_MODELS = {"logistic": BOW_LOGISTIC, "metadata_logistic": METADATA_LOGISTIC, "svm": TFIDF_SVM}
 
 
 def recipe_named(name: str) -> Recipe:
@@ -80,6 +87,11 @@ def fit_vectorizers(recipe: Recipe, texts: DataFrame) -> list[Vectorizer]:
 def fit_weights(recipe: Recipe, vectorizers: list[Vectorizer], train: DataFrame) -> DataFrame:
     """Fit the recipe's model to processed texts with ``isfake``, and return its weights table."""
     vectors = train.withColumn("vector", side_by_side(*(v.vector() for v in vectorizers)))
+    return fit_weights_to_vectors(recipe, vectorizers, vectors)
+
+
+def fit_weights_to_vectors(recipe: Recipe, vectorizers: list[Vectorizer], vectors: DataFrame) -> DataFrame:
+    """Like :func:`fit_weights`, for rows that already have the ``vector`` that the vectorizers make."""
     widths = [vectorizer.width for vectorizer in vectorizers]
     scorer = recipe.fit(TrainingSet.of(vectors, sum(widths)))
 
@@ -91,7 +103,7 @@ def fit_weights(recipe: Recipe, vectorizers: list[Vectorizer], train: DataFrame)
     blocks = zip(vectorizers, np.split(scorer.weights, np.cumsum(widths)[:-1]))
     parts = [rows(v.spec.field, v.terms, v.idf, weights) for v, weights in blocks]
     intercept = rows(None, [INTERCEPT], None, [scorer.intercept])
-    return train.sparkSession.createDataFrame(pa.concat_tables([*parts, intercept]).combine_chunks())
+    return vectors.sparkSession.createDataFrame(pa.concat_tables([*parts, intercept]).combine_chunks()).coalesce(1)
 
 
 @dataclass(frozen=True)
@@ -108,7 +120,7 @@ class SavedModel:
         weights = weights_table.where(F.col("model_name") == recipe.name).select(
             F.coalesce(field, F.lit("content")).alias("field"), "term", "idf", "weight"
         )
-        local_weights = collect_if_small(weights)
+        local_weights = collect_if_small(weights, stored=True)
         if local_weights is not None and local_weights.num_rows == 0:
             log.warning("the weights table has no model %r, so every text will score 0", recipe.name)
         return cls(recipe, weights, local_weights)
@@ -121,13 +133,28 @@ class SavedModel:
         """
         if self.local_weights is None:
             return self._scored_by_join(texts, name)
-        is_intercept = pc.field("term") == INTERCEPT
-        score = F.lit(float(sum(self.local_weights.filter(is_intercept)["weight"].to_pylist())))
+        score = F.lit(self._intercept)
         for spec in self.recipe.specs:
-            block = self.local_weights.filter(~is_intercept & (pc.field("field") == spec.field))
+            block = self._block(spec)
             score += dot(Vectorizer.of_table(spec, block).vector(), block["weight"].to_numpy())
         return texts.withColumn(name, score)
 
+    def scorer(self, vectorizers: Sequence[Vectorizer]) -> LinearScorer:
+        """The model for vectors that these vectorizers have made. Terms that it does not know weigh 0."""
+
+        def weights(vectorizer: Vectorizer) -> np.ndarray:
+            block = self._block(vectorizer.spec)
+            return block["weight"].take(pc.index_in(vectorizer.terms, block["term"])).fill_null(0.0).to_numpy()
+
+        return LinearScorer(np.concatenate(list(map(weights, vectorizers))), self._intercept)
+
+    @property
+    def _intercept(self) -> float:
+        return float(sum(self.local_weights.filter(pc.field("term") == INTERCEPT)["weight"].to_pylist()))
+
+    def _block(self, spec: TermSpec) -> pa.Table:
+        return self.local_weights.filter((pc.field("term") != INTERCEPT) & (pc.field("field") == spec.field))
+
     def _scored_by_join(self, texts: DataFrame, name: str) -> DataFrame:
         keyed = materialize(texts.withColumn("_text", F.monotonically_increasing_id()))
 

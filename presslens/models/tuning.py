@@ -2,16 +2,13 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens.functions.labels import prediction
-from presslens.functions.vectors import project
-from presslens.models.linear import fit_svm
+from presslens.models.linear import scores_of_all
+from presslens.models.svm import fit_svms
 from presslens.models.training_set import TrainingSet
-from presslens.operators.distribution import concurrently
+from presslens.operators.labelling import with_prediction
 from presslens.operators.metrics import OUTCOMES, count_outcomes_on_grid, with_rates
 from presslens.operators.vectorizer import Vectorizer
 from presslens.operators.vocabulary import TFIDF
@@ -28,12 +25,9 @@ def sweep_svm_c(train: DataFrame, val: DataFrame, c_values: Sequence[float] = C_
     """
     vectorizer = Vectorizer.fit(TFIDF, train)
     vectors = TrainingSet.of(train.withColumn("vector", vectorizer.vector()), vectorizer.width)
-    models = concurrently(train.sparkSession, lambda c: fit_svm(vectors, c), c_values)
+    models = fit_svms(vectors, c_values)
 
-    weights = np.column_stack([model.weights for model in models])
-    intercept = F.lit([model.intercept for model in models])[F.col("trial")]
-    sums = F.posexplode(vector_to_array(project(vectorizer.vector(), weights))).alias("trial", "sum")
-    predictions = val.select("isfake", sums).withColumn("prediction", prediction(F.col("sum") + intercept))
+    predictions = with_prediction(scores_of_all(val.withColumn("vector", vectorizer.vector()), models, "trial"))
     trials = with_rates(count_outcomes_on_grid(predictions, {"trial": range(len(c_values))}))
     return trials.select(
         "trial",

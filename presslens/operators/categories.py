@@ -5,13 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens.operators.distribution import broadcast_if_small
+from presslens.operators.distribution import broadcast_if_small, collect_small
 from presslens.operators.ordering import top_rows
 from presslens.sources.storage import materialize
 
 OTHER = "<OTHER>"
 
 
+def commonest_values(df: DataFrame, field: str, k: int) -> list[str]:
+    """The ``k`` values of a field with the most rows, ties going by code point order; sorted by value."""
+    leaders = top_rows(df.groupBy(field).count().dropna(), [F.desc("count"), F.asc(field)], k)
+    return sorted(collect_small(leaders, f"the commonest values of {field}")[field].to_pylist())
+
+
 def pool_rare(totals: DataFrame, value: str, size: str, k: int) -> DataFrame:
     """In a table with one row per ``value``, rename null and all but the ``k`` largest to OTHER."""
     largest = top_rows(totals.dropna(subset=value), [F.desc(size), F.asc(value)], k)

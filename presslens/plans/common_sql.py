@@ -1,7 +1,7 @@
 """Common table expressions that the DuckDB statements of the plans are built from.
 
-They state each result in the most direct way, with no regard for scale, and share no logic with the
-Spark code, not even the stemmer. Agreement between the two is therefore a real test.
+They state each result in the most direct way, with no regard for scale, and with a stemmer of their own.
+The cleaning patterns and the label lists are the library's, so those need tests with literal expectations.
 """
 
 from presslens.functions.cleaning import CLEANING_RULES, COLLAPSE_BLANKS

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.labels import ARTICLE_LABELS, class_name
 from presslens.functions.text import opening
-from presslens.jobs.corpus import export_encoder_sets, export_test_set, stored_split_corpus
+from presslens.jobs.corpus import export_encoder_sets, export_test_set, texts_from_articles
 from presslens.operators.duplicates import overlap_rates, with_seen
 from presslens.operators.labelling import labelled_articles
 from presslens.operators.ordering import first_by_key
@@ -96,10 +96,10 @@ def encoder_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_free_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled article with its opening; ``kept`` marks test articles that open like no train one."""
-    tables = Tables(spark, data_dir)
-    corpus = stored_split_corpus(spark, tables.path("articles"), tables.path("stop_words"))
+    tables, work = Tables(spark, data_dir), Workspace.fresh(spark, "export_test_set")
+    corpus = texts_from_articles(tables.path("articles"), tables.path("stop_words"), work)
     test = materialize(with_seen(corpus).withColumn("kept", ~F.col("seen")).drop("seen"))
-    export_test_set(test, test.where("kept"), Workspace.fresh(spark, "export_test_set"))
+    export_test_set(test, test.where("kept"), work)
     flagged = corpus.where(~in_split(TEST)).withColumn("kept", F.lit(False)).unionByName(test)
     return flagged.select("row_no", "split", "isfake", opening("content").alias("opening"), "kept")
 

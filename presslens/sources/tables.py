@@ -2,8 +2,10 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from presslens.operators.distribution import collect_small, spread
 from presslens.sources.deliveries import unpack_archive
@@ -39,6 +41,22 @@ SCHEMAS = {
     "saved_weights": "model_name string, field string, term string, idf double, weight double",
 }
 
+# What later jobs read of the tables that earlier ones store.
+STAGE_SCHEMAS = {
+    "split": "row_no bigint, split string, isfake int",
+    "texts": "row_no bigint, split string, isfake int, content string, meta_text string",
+    "vocabulary": "term string, term_index int",
+    "features": StructType()
+    .add("row_no", "long")
+    .add("split", "string")
+    .add("isfake", "integer")
+    .add("vector", VectorUDT()),
+}
+
+
+def read_stage(spark: SparkSession, name: str, path: str) -> DataFrame:
+    return spark.read.schema(STAGE_SCHEMAS[name]).parquet(path)
+
 
 def read_table(spark: SparkSession, name: str, *paths: str) -> DataFrame:
     """Read the Parquet data at ``paths`` with the schema of table ``name``."""

@@ -8,20 +8,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from presslens.jobs.scoring import score_table
+from presslens.functions.vectors import as_rows
+from presslens.jobs.corpus import texts_from_articles
+from presslens.jobs.scoring import score_bundles, score_table
 from presslens.jobs.training import train_text_model
+from presslens.models import linear
 from presslens.models.kernel_svm import fit_kernel_svm
-from presslens.models.linear import fit_logistic, fit_naive_bayes, fit_svm
+from presslens.models.linear import fit_logistic, fit_naive_bayes
+from presslens.models.svm import fit_svm, fit_svms
 from presslens.models.training_set import TrainingSet
-from presslens.models.trees import fit_boosted_trees
+from presslens.models.trees import fit_boosted_trees, fit_trees_on_terms, most_telling_terms
+from presslens.models.tuning import C_VALUES
 from presslens.operators import distribution
 from presslens.operators.labelling import with_prediction
+from presslens.operators.vectorizer import Vectorizer
+from presslens.operators.vocabulary import TFIDF
 from presslens.plans import comparisons, scoring, splits, training
 from presslens.plans.features_sql import BOW_FEATURES_SQL
 from presslens.plans.preparation_sql import PREPARE_CLAIMS_SQL
 from presslens.plans.scoring_sql import SCORE_ARTICLES_SQL
 from presslens.plans.splits_sql import LABEL_ARTICLES_SQL
-from presslens.sources.storage import materialize
+from presslens.sources.storage import Workspace, materialize
 from tests.support import (
     assert_same_rows,
     balanced_accuracy,
@@ -67,6 +74,12 @@ def test_model_predicts_held_out_articles(plan, result, assigned):
             assert all(row["score"] == score_of_text[content[row["row_no"]]] for row in rows)
 
 
+@runs([training.train_bow_logistic, training.train_metadata_logistic, training.train_tfidf_svm], "large_data")
+def test_linear_models_reach_their_floor_on_ten_thousand_articles(result):
+    assert len(result.rows) >= 10_000
+    assert balanced_accuracy([row for row in result.rows if row["split"] != "train"]) >= 0.82
+
+
 @runs(training.logistic_term_weights, "small_data", "medium_data", "awkward_data")
 def test_logistic_weights_are_within_one_percent_of_the_optimum(result):
     data_dir, weights = result.data_dir, {row["term"]: row["weight"] for row in result.rows}
@@ -97,6 +110,71 @@ def test_logistic_weights_are_within_one_percent_of_the_optimum(result):
     assert objective(np.array(list(weights.values())), intercept) <= 1.01 * objective(counts.T @ mix, bias)
 
 
+def hinge_objective(weights: np.ndarray, intercept: float, vectors: np.ndarray, signs: np.ndarray, c: float) -> float:
+    return c * (np.maximum(1 - signs * (vectors @ weights + intercept), 0) ** 2).sum() + weights @ weights / 2
+
+
+def least_hinge_objective(vectors: np.ndarray, gram: np.ndarray, signs: np.ndarray, c: float) -> float:
+    """The exact optimum: ridge regression on the rows inside the margin, until those stay the same."""
+    rows = np.arange(len(signs))
+    for _ in range(100):
+        system = np.pad(gram[np.ix_(rows, rows)] + np.eye(len(rows)) / (2 * c), (0, 1), constant_values=1)
+        system[-1, -1] = 0
+        *mix, intercept = np.linalg.solve(system, np.append(signs[rows], 0))
+        inside = np.flatnonzero(signs * (gram[:, rows] @ mix + intercept) < 1)
+        if np.array_equal(inside, rows):
+            return hinge_objective(mix @ vectors[rows], intercept, vectors, signs, c)
+        rows = inside
+    raise AssertionError("the exact solver did not settle")
+
+
+def test_all_fits_of_the_sweep_reach_the_optimum(spark, medium_data, tmp_path):
+    inputs = (f"{medium_data}/{name}.parquet" for name in ("articles", "stop_words"))
+    texts = texts_from_articles(*inputs, Workspace(spark, str(tmp_path))).where("split = 'train'")
+    vectorizer = Vectorizer.fit(TFIDF, texts)
+    train = TrainingSet.of(texts.withColumn("vector", vectorizer.vector()), vectorizer.width)
+    rows = train.rows.toArrow()
+    vectors, signs = as_rows(rows["vector"]).dense(), 2 * rows["isfake"].to_numpy() - 1
+    gram = vectors @ vectors.T
+    for c, scorer in zip(C_VALUES, fit_svms(train, C_VALUES)):
+        reached = hinge_objective(scorer.weights, scorer.intercept, vectors, signs, c)
+        assert reached == pytest.approx(least_hinge_objective(vectors, gram, signs, c), rel=0.002)
+
+
+def test_the_variance_floor_leaves_the_solution_alone(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(300, 4)) * [1, 1, 0.1, 3]
+    rows = [(int(v[0] + v[1] + rng.normal() > 0.5), Vectors.dense(v)) for v in vectors]
+    train = TrainingSet.of(spark.createDataFrame(rows, ["isfake", "vector"]), 4)
+    with_floor = fit_logistic(train, 0.1)
+    monkeypatch.setattr(linear, "_with_variance_floor", lambda train, balanced, _: train.weighted(balanced))
+    plain = fit_logistic(train, 0.1)
+    assert [*with_floor.weights, with_floor.intercept] == pytest.approx([*plain.weights, plain.intercept], abs=0.01)
+
+
+def test_late_trees_still_split_and_wide_vectors_arrive_whole(spark):
+    vectors = np.random.default_rng(2).normal(size=(120, 300))
+    rows = [(int(v[299] + v[0] > 0), Vectors.dense(v)) for v in vectors]
+    model = fit_boosted_trees(TrainingSet.of(spark.createDataFrame(rows, ["isfake", "vector"]), 300), trees=30).model
+    assert model.numFeatures == 300 and model.featureImportances[299] > 0
+    assert len(model.trees) == 30 and all(tree.depth > 0 for tree in model.trees)
+
+
+def test_trees_on_terms_consider_as_many_terms_as_asked(spark):
+    rows = [(n % 2, Vectors.sparse(250, {n % 3: 1.0, 240 + n % 2: 1.0 + n % 2})) for n in range(60)]
+    train = TrainingSet.of(spark.createDataFrame(rows, ["isfake", "vector"]), 250)
+    assert sorted(most_telling_terms(train, 2)) == [240, 241]
+    for n_terms, width in ((2, 2), (10_000, 250)):
+        scorer = fit_trees_on_terms(train, n_terms, trees=1)
+        assert scorer.model.numFeatures == width
+        assert balanced_accuracy(rows_of(with_prediction(scorer.scored(train.rows)).drop("vector"))) == 1
+
+
+def test_pasted_articles_cannot_be_scored_by_the_metadata_model(spark, tmp_path):
+    with pytest.raises(ValueError, match="no metadata"):
+        score_bundles(spark, *[str(tmp_path)] * 4, model="metadata_logistic")
+
+
 def test_held_out_rows_do_not_shape_a_model_and_its_saved_form_scores_alike(spark, small_data, tmp_path):
     articles, stop_words = f"{small_data}/articles.parquet", f"{small_data}/stop_words.parquet"
     predictions = rows_of(train_text_model(spark, articles, stop_words, str(tmp_path / "first")))
@@ -160,6 +238,30 @@ def test_sweep_ranks_eight_trials_and_beats_calling_everything_fake(result, assi
     assert ranked[0]["val_f1"] > 2 * sum(val) / (sum(val) + len(val))
 
 
+@runs(training.metadata_ablation, "medium_data", "large_data")
+def test_each_block_is_left_out_once(result, data):
+    rows = {row["left_out"]: row for row in result.rows}
+    assert list(rows) == ["none", "content", "metadata", "domain", "authors", "source"]
+    assert len({(row["n_val"], row["tp"] + row["fn"]) for row in rows.values()}) == 1
+    for row in rows.values():
+        assert mean_recall(row) >= 0.7
+        assert row["loss_change"] == pytest.approx(row["val_loss"] - rows["none"]["val_loss"])
+    if data == "large_data":
+        assert mean_recall(rows["none"]) >= 0.9 and rows["domain"]["loss_change"] > 0
+
+
+@pytest.fixture(scope="module")
+def told_by_their_feed(spark, tmp_path_factory) -> str:
+    articles = [{"row_no": n, "type": ["reliable", "fake"][n % 2], "source": f"feed{n % 2}"} for n in range(200)]
+    return write_tables(tmp_path_factory.mktemp("feeds"), articles=articles)
+
+
+@runs(training.metadata_ablation, "told_by_their_feed")
+def test_only_the_telling_block_is_missed(result):
+    losses = {row["left_out"]: row["val_loss"] for row in result.rows}
+    assert losses.pop("source") == pytest.approx(np.log(2), abs=1e-3) and max(losses.values()) < 0.1
+
+
 @runs(comparisons.compare_model_families, "medium_data")
 def test_all_families_are_compared_on_the_same_rows(result, medium_data, assigned):
     rows = result.rows
@@ -218,6 +320,9 @@ def twelve_termless_articles(spark, tmp_path_factory) -> str:
 ROWS_FOR_ARTICLES = {
     training.train_metadata_logistic: lambda n: n,
     training.svm_c_sweep: lambda n: 8,
+    training.train_from_stored_stages: lambda n: 3 * n,
+    training.metadata_ablation: lambda n: 6,
+    comparisons.evaluate_saved_models: lambda n: 6,
     training.boosted_trees_on_embeddings: lambda n: 0,
     training.logistic_term_weights: lambda n: int(n > 1),
     comparisons.compare_model_families: lambda n: 24,
