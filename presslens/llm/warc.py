@@ -110,7 +110,7 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
 
     # Spark only lists the files here, and shares them out by size.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return files.select("path").mapInArrow(read, CHUNK_SCHEMA)
+    return files.select(F.col("_metadata.file_path").alias("path")).mapInArrow(read, CHUNK_SCHEMA)
 
 
 def record_index(chunks: DataFrame) -> DataFrame:
