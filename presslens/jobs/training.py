@@ -80,8 +80,11 @@ def train_linear_models(spark: SparkSession, articles: str, stop_words: str, out
     """
     work = Workspace(spark, output)
     train = texts_from_articles(articles, stop_words, work, METADATA_LOGISTIC.fields).where(in_split(TRAIN))
-    weights = concurrently(spark, lambda recipe: fit_weights(recipe, fit_vectorizers(recipe, train), train), RECIPES.values())
-    return work.write("weights", union_all(weights))
+
+    def fit(recipe: Recipe) -> DataFrame:
+        return fit_weights(recipe, fit_vectorizers(recipe, train), train)
+
+    return work.write("weights", union_all(concurrently(spark, fit, RECIPES.values())))
 
 
 def store_embeddings(spark: SparkSession, encoder_outputs: str, output: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Linear support-vector classifiers with squared hinge loss.
 
 MLlib offers only the plain hinge, on whose kink its optimiser stalls when many rows are copies: at C = 10
-it ends a tenth above the optimum at any tolerance. The squared hinge is smooth, and its gradient also
+it ends a tenth above the optimum even at a tolerance of 1e-5. The squared hinge is smooth, and its gradient also
 proves how close a fit is. Every pass sums loss and gradient over cached blocks of rows in a tree.
 """
 
@@ -24,6 +24,7 @@ TOLERANCE = 1e-3
 REMEMBERED_STEPS = 30
 
 Block = tuple[pa.Array, np.ndarray, np.ndarray]
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +83,7 @@ def _loss_and_gradient(block: Block, model: np.ndarray) -> np.ndarray:
     return np.concatenate([[_dot(importance, shortfall**2)], rows.weighted_sum(slopes), [slopes.sum()]])
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray, tolerance: float) -> np.ndarray:
+def _minimise(objective: Objective, at: np.ndarray, tolerance: float) -> np.ndarray:
     """L-BFGS. Thanks to the penalty, half the squared gradient bounds what is left to gain."""
     (value, gradient), steps, n_passes = objective(at), deque(maxlen=REMEMBERED_STEPS), 1
     while _dot(gradient, gradient) / 2 > tolerance * value:

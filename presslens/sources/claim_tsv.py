@@ -26,8 +26,8 @@ def read_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
     The files are read as text, because Spark's CSV reader drops lines that hold only tabs or
     blanks. Large files are split across tasks.
     """
-    lines = _exact_lines(spark, folder).where(F.col("raw_record") != "").withColumn("fields", F.split("raw_record", "\t"))
-    return lines.select(
+    lines = _exact_lines(spark, folder).where(F.col("raw_record") != "")
+    return lines.withColumn("fields", F.split("raw_record", "\t")).select(
         "file_name",
         F.nullif(F.regexp_extract("file_name", ORIGIN, 1), F.lit("")).alias("origin"),
         *(_typed(name, F.get("fields", at)).alias(name) for at, name in enumerate(CLAIM_FIELDS)),
@@ -38,7 +38,8 @@ def read_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _exact_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines as written: a byte-order mark stays, and a carriage return goes only before a line feed."""
-    lines = materialize(read_lines(spark, folder).withColumn("place", F.struct("split", F.monotonically_increasing_id())))
+    place = F.struct("split", F.monotonically_increasing_id())
+    lines = materialize(read_lines(spark, folder).withColumn("place", place))
     files = lines.groupBy("file").agg(
         F.min("place").alias("first"),
         F.max("place").alias("last"),

@@ -203,7 +203,8 @@ def test_the_plans_with_thousands_of_minority_articles(spark, tmp_path):
     real = {n: np.tile(tokens[n], 2).astype(float) for n in range(3_000)}
     columns = ("id", "place", "neighbour_id", "distance")
     assert_close_neighbours(real, rows_of(embeddings.minority_neighbours_approx(spark, data_dir).toDF(*columns)))
-    assert_same_rows(rows_of(embeddings.minority_neighbours(spark, data_dir).toDF(*columns)), all_pairs_neighbours(real))
+    exact = embeddings.minority_neighbours(spark, data_dir).toDF(*columns)
+    assert_same_rows(rows_of(exact), all_pairs_neighbours(real))
     pairs = embeddings.smote_oversample(spark, data_dir).select("base_row_no", "neighbour_row_no").collect()
     assert len(pairs) == 2_000 and share_too_far(real, pairs) <= 0.2
 

@@ -29,7 +29,9 @@ WEIGHTS = [
 ]
 # Sixty hits, ten false alarms and thirty correct rejections fill the first batch; two misses follow.
 SCORED = [(2, [1.0])] * 60 + [(1, [0.0, 1.0])] * 10 + [(4, [-1.0])] * 30 + [(3, [0.0]), (3, [5.0, 5.0]), (5, [1.0])]
-OUTPUTS = [{"output_id": n, "model_name": "m", "row_no": row, "logits": logits} for n, (row, logits) in enumerate(SCORED)]
+OUTPUTS = [
+    {"output_id": n, "model_name": "m", "row_no": row, "logits": logits} for n, (row, logits) in enumerate(SCORED)
+]
 STEPS = [(1, None, None), (2, 4.0, 0.5), (5, float("inf"), 0.25), (9_000, 1.0, 0.75), (9_000, 1.0, 0.75)]
 
 RIGHT, WRONG = log(1 + 1 / 2.718281828459045), log(1 + 2.718281828459045)
