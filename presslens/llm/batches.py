@@ -62,6 +62,10 @@ def join_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return cut_lists(lists.flatten(), offsets(lists)[bounds])
 
 
+def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of rows with the given lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

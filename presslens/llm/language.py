@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.llm.batches import blocks, blockwise, bounds_of, cut_lists, row_numbers, run_starts
+from presslens.llm.batches import blocks, blockwise, bounds_of, cut_lists, row_numbers, run_starts, structs
 from presslens.llm.key_index import GOLDEN
 from presslens.llm.scripts import N_SCRIPTS, WordCutter, Words
 from presslens.llm.words import text_or_empty
@@ -48,7 +48,10 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> "LanguageModel":
-        """Count over every whole ``text`` that has a ``lang``. The model takes 0.5 MB per language."""
+        """Count over every whole ``text`` that has a ``lang``. The model takes 0.5 MB per language.
+
+        Repeated rows all count, and null texts add nothing. An empty table gives a model without languages.
+        """
         labelled = docs.where(F.col("lang").isNotNull()).select("lang", text_or_empty("text").alias("text"))
         languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
         if len(languages) > MAX_LANGUAGES:
@@ -64,44 +67,44 @@ class LanguageModel:
                         counts[languages.index(language)] += _count(cut_words(texts[rows]))
             return counts
 
-        sequences, letters = np.hsplit(sum_over_tasks(labelled, count).reshape(-1, _N_FEATURES + N_SCRIPTS), [_N_FEATURES])
+        counts = sum_over_tasks(labelled, count).reshape(-1, _N_FEATURES + N_SCRIPTS)
+        sequences, letters = np.hsplit(counts, [_N_FEATURES])
         rates = sequences / np.maximum(sequences.sum(axis=1, keepdims=True), 1)
         weights = np.log((1 - _UNSEEN_SHARE) * rates + _UNSEEN_SHARE / _N_FEATURES).astype(np.float32)
-        return cls(tuple(languages), weights, letters > MIN_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True), cut_words)
+        uses_script = letters > MIN_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
+        return cls(tuple(languages), weights, uses_script, cut_words)
 
     def identify(self, text: Column | str, switch_penalty: float = 12.0) -> Column:
-        """``lang``, ``score`` and ``spans`` of a whole text, from that text alone and without a shuffle.
+        """``lang``, ``score`` and ``spans`` of a whole text of any length, from that text alone and without a shuffle.
 
         Spans count code points from 0 and exclude their end. ``lang`` is the language whose spans have the
         most letters, the first by name in a tie, and ``score`` is their share of all letters. Letters of a
         script that no language uses count for none. A null text, one without letters, and any text if no
         language was learned, is ``und`` with score 0 and no spans.
         """
-        block_bytes = min(_BLOCK_BYTES, 8 * _BLOCK_BYTES // max(len(self.languages), 1))
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{RESULT}>")
-        return blockwise(lambda: partial(self._identify, penalty=switch_penalty), text_or_empty(text), RESULT, block_bytes)
+        # A block holds a score for every word and language.
+        block_bytes = min(_BLOCK_BYTES, 8 * _BLOCK_BYTES // len(self.languages))
+        identify = partial(self._identify, penalty=switch_penalty)
+        return blockwise(lambda: identify, text_or_empty(text), RESULT, block_bytes)
 
     def _identify(self, texts: pa.Array, penalty: float) -> pa.StructArray:
-        words, names = self.cut_words(texts), pa.array([*self.languages, UNDETERMINED])
+        words, n_languages = self.cut_words(texts), len(self.languages)
         path = best_paths(self._spelling_scores(words)[:, words.spellings], words.text_bounds, penalty)
         rows, lengths = row_numbers(words.text_bounds), words.spelling_lengths[words.spellings]
 
         is_known = self.uses_script.any(axis=0)[words.spelling_scripts][words.spellings]
-        n_languages = len(self.languages)
-        letters = np.bincount(rows * n_languages + path, lengths * is_known, len(texts) * n_languages).reshape(-1, n_languages)
-        totals = np.bincount(rows, lengths, len(texts))
+        letters = np.bincount(rows * n_languages + path, lengths * is_known, len(texts) * n_languages)
+        letters, totals = letters.reshape(-1, n_languages), np.bincount(rows, lengths, len(texts))
         best = np.where(totals > 0, letters.argmax(axis=1), n_languages)
+        share = letters.max(axis=1) / np.maximum(totals, 1)
 
-        firsts = np.flatnonzero(run_starts(rows, path))
-        lasts = np.append(firsts, len(path))[1:] - 1
-        spans = pa.StructArray.from_arrays(
-            [words.starts[firsts], words.starts[lasts] + lengths[lasts], names.take(path[firsts])], ["start", "end", "lang"]
-        )
-        return pa.StructArray.from_arrays(
-            [names.take(best), letters.max(axis=1) / np.maximum(totals, 1), cut_lists(spans, np.searchsorted(firsts, words.text_bounds))],
-            ["lang", "score", "spans"],
-        )
+        names, firsts = pa.array([*self.languages, UNDETERMINED]), np.flatnonzero(run_starts(rows, path))
+        ends = (words.starts + lengths)[np.append(firsts, len(path))[1:] - 1]
+        spans = structs(start=words.starts[firsts], end=ends, lang=names.take(path[firsts]))
+        per_text = cut_lists(spans, np.searchsorted(firsts, words.text_bounds))
+        return structs(lang=names.take(best), score=share, spans=per_text)
 
     def _spelling_scores(self, words: Words) -> np.ndarray:
         """Per language and spelling, the log-likelihood less that of the best candidate."""

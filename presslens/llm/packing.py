@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from presslens.llm.batches import BlockFunction, blocks, offsets
 from presslens.llm.tokenizing import BLOCK_BYTES
@@ -100,6 +102,7 @@ def pack_documents(
     other, pieces of equal length keep their order, and an empty table has no pieces. A retried task that
     reads the same files makes the same sequences, so ``docs`` should be a stored table.
     """
+    schema = to_arrow_schema(StructType.fromDDL(PIECE_SCHEMA))
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encode = encoder()
@@ -117,10 +120,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = _sequences(pieces_of(batches), capacity, pool_tokens)
         for rows in batched(_placed(sequences, TaskContext.get().partitionId() << 32), 512):
-            columns = dict(zip([*Piece._fields, "sequence_id", "offset"], zip(*rows)))
-            yield pa.record_batch(
-                {name: pa.array(values, pa.binary() if name == "ids" else pa.int64()) for name, values in columns.items()}
-            )
+            yield pa.record_batch(list(map(list, zip(*rows))), schema)
 
     tasks = max(1, math.ceil(docs.count() / MIN_TASK_DOCUMENTS))
     texts = docs.select("doc_id", text_or_empty("text").alias("text")).coalesce(tasks)
@@ -137,7 +137,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, part: F.concat(before, part))
     size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity) * ID_TYPE.itemsize
     padded = F.rpad(joined, size.cast("int"), F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    return sequences.select("sequence_id", "n_tokens", F.col("parts.offset").alias("piece_offsets"), padded.alias("ids"))
+    piece_offsets = F.col("parts.offset").alias("piece_offsets")
+    return sequences.select("sequence_id", "n_tokens", piece_offsets, padded.alias("ids"))
 
 
 def _sequences(pieces: Iterator[Piece], capacity: int, pool_tokens: int) -> Iterator[list[Piece]]:

@@ -38,7 +38,11 @@ RULES = (
     Rule("symbols", "n_symbols < 0.02 * n_words", "n_symbols > 0.1 * n_words"),
     Rule("letters", "n_letters > 0.92 * word_chars", "n_letters < 0.88 * word_chars"),
     Rule("capitals", "n_capitals < 0.05 * n_letters", "n_capitals > 0.2 * n_letters"),
-    Rule("word_length", "word_chars BETWEEN 4 * n_words AND 7 * n_words", "word_chars NOT BETWEEN 3 * n_words AND 8 * n_words"),
+    Rule(
+        "word_length",
+        "word_chars BETWEEN 4 * n_words AND 7 * n_words",
+        "word_chars NOT BETWEEN 3 * n_words AND 8 * n_words",
+    ),
     Rule("sentences", "n_words BETWEEN 5 * n_sentences AND 25 * n_sentences", "n_words > 50 * n_sentences"),
     Rule("repeated_lines", "n_dup_lines = 0", "n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words < 0.1 * n_words", "n_repeat_words > 0.25 * n_words"),
@@ -50,7 +54,11 @@ RULES = (
 # Documents that are rejected whatever the rules say. They also take no part in the fit.
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
-_WORD_SIGNALS = ("n_words", "word_chars", "n_repeat_words", "n_stutters", "n_distinct_words", "n_top_word")
+_WORD_SIGNALS = (
+    "n_words bigint, word_chars bigint, n_repeat_words bigint, n_stutters bigint, n_distinct_words bigint, "
+    "n_top_word bigint"
+)
+_BLOCK_WORDS = 1 << 16
 
 # What is believed before any document is seen, as made-up counts of the votes bad, abstain and good on bad
 # and on good documents. It keeps the classes from swapping and small tables from giving certainty.
@@ -110,12 +118,13 @@ def judge_quality(
 ) -> tuple[DataFrame, LabelModel]:
     """The :func:`text_signals` with ``votes``, ``quality``, ``base_failed`` and ``kept``; and the fitted model.
 
-    Texts are read once and never shuffled: the fit needs only how often each pattern of votes occurs in the
+    Texts of any length are read once, never shuffled: the fit needs only how often each pattern of votes occurs in the
     whole table. Null and empty texts fail the base test, and a ``quality`` of just ``min_probability`` is
     kept. Repeated rows and rows without ``doc_id`` count like any other. An empty table gives no rows.
     """
     signals = materialize(text_signals(docs))
-    voted = signals.withColumns({"votes": F.array(*(rule.vote() for rule in rules)), "base_failed": F.expr(BASE_FAILED)})
+    votes = F.array(*(rule.vote() for rule in rules))
+    voted = signals.withColumns({"votes": votes, "base_failed": F.expr(BASE_FAILED)})
     seen = collect_small(voted.where(~F.col("base_failed")).groupBy("votes").count(), "the table of vote patterns")
     patterns = np.array(seen["votes"].to_pylist(), int).reshape(-1, len(rules))
     order = np.lexsort(patterns.T)
@@ -134,7 +143,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    by_word = blockwise(lambda: _word_signals, words(text), ", ".join(f"{name} bigint" for name in _WORD_SIGNALS), 1 << 16)
+    by_word = blockwise(lambda: _word_signals, words(text), _WORD_SIGNALS, _BLOCK_WORDS)
     counts = {
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
@@ -168,9 +177,11 @@ def _word_signals(texts: pa.ListArray) -> pa.StructArray:
     owners, most_uses = np.zeros(len(uses), int), np.zeros(len(texts), int)
     owners[numbers] = rows
     np.maximum.at(most_uses, owners, uses)
-    characters = bounds_of(pc.utf8_length(tokens).to_numpy())[bounds]
-    stutters = rows[1:][numbers[1:] == numbers[:-1]]
-    return pa.StructArray.from_arrays(
-        [np.diff(bounds), np.diff(characters), per_text(rows[is_covered]), per_text(stutters), per_text(owners), most_uses],
-        _WORD_SIGNALS,
+    return structs(
+        n_words=np.diff(bounds),
+        word_chars=np.diff(bounds_of(pc.utf8_length(tokens).to_numpy())[bounds]),
+        n_repeat_words=per_text(rows[is_covered]),
+        n_stutters=per_text(rows[1:][numbers[1:] == numbers[:-1]]),
+        n_distinct_words=per_text(owners),
+        n_top_word=most_uses,
     )

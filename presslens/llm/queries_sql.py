@@ -31,7 +31,8 @@ PASSAGE_REMOVALS_SQL = rf"""
     judged AS (
         SELECT doc_id, place, word, place + 49 <= n AND doc_id > min(doc_id) OVER (PARTITION BY words) AS repeats
         FROM windows),
-    covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS goes FROM judged)
+    covered AS (
+        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS goes FROM judged)
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
            sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
     FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""

@@ -87,4 +87,5 @@ class WordCutter:
         spelling_scripts[spellings] = scripts[starts]
         text_bounds = np.searchsorted(starts, bounds)
         starts -= np.repeat(bounds[:-1], np.diff(text_bounds))
-        return Words(text_bounds, starts, spellings, content(spelt).view(np.uint32), offsets(spelt) // 4, spelling_scripts)
+        letters = content(spelt).view(np.uint32)
+        return Words(text_bounds, starts, spellings, letters, offsets(spelt) // letters.itemsize, spelling_scripts)

@@ -24,8 +24,8 @@ MAX_DISTANCE = 4
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and ``fingerprint``: the bits set in over half of the XXH64 hashes of the shingles of ``text``.
 
-    A to Z are lower-cased, and repeated shingles all count. A text with fewer words is one shingle.
-    A null text and one without words give 0.
+    A to Z are lower-cased, and repeated shingles all count. Texts of any length are read whole, and one
+    with too few words is one shingle. A tied bit is 0. A null text and one without words give 0.
     """
     hashes = shingles(F.col("words"), shingle_words, lambda *parts: F.xxhash64(F.concat_ws(" ", *parts)))
     return docs.select("doc_id", words(ascii_lower("text")).alias("words")).select(
@@ -44,7 +44,9 @@ def near_copy_classes(docs: DataFrame, shingle_words: int = 3, max_distance: int
     has_id = F.col("doc_id").isNotNull()
     firsts = materialize(prints.where(has_id).groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(near_links(firsts, max_distance))
-    classes = firsts.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("class"))
+    classes = firsts.join(components, "node", "left").select(
+        "fingerprint", F.coalesce("component", "node").alias("class")
+    )
     return salted_lookup(prints, classes, ["fingerprint"], ["doc_id"]).select(
         "doc_id", "fingerprint", F.when(has_id, F.col("class")).alias("component_id")
     )

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.llm.batches import blockwise, cut_lists, offsets, row_numbers
+from presslens.llm.batches import blockwise, cut_lists, offsets, row_numbers, structs
 from presslens.llm.key_index import GOLDEN, KeyIndex
 from presslens.llm.words import word_hashes
 from presslens.operators.distribution import broadcast_if_small
@@ -42,6 +42,7 @@ _LINEAR_RANGE = 0.05
 # The slope and intercept that apply as long as the calibration texts say little.
 _PRIOR_CURVE = (4.0, -3.0)
 _BLOCK_WORDS = 1 << 17
+_PAIRS = "array<struct<before: bigint, word: bigint>>"
 
 
 class ClassModels:
@@ -76,35 +77,19 @@ class ClassModels:
 
         A pair counts once per text, so that repeating a phrase gives it no weight.
         """
-        pairs = blockwise(lambda: _distinct_pairs, F.col("words"), "array<struct<before: bigint, word: bigint>>", _BLOCK_WORDS)
+        pairs = blockwise(lambda: _distinct_pairs, F.col("words"), _PAIRS, _BLOCK_WORDS)
         occurrences = texts.select("toxic", pairs.alias("pairs")).select("toxic", F.inline("pairs"))
         per_class = [F.count_if(F.col("toxic") == label).alias(name) for label, name in enumerate(_CLASSES)]
         sizes = np.array(occurrences.agg(*per_class).first())
         if not sizes.all():
             return None
 
-        smoothed = _smoothed_counts((sizes / sizes.sum()).tolist())
-        pair_counts = occurrences.groupBy("before", "word").agg(*per_class).withColumns(smoothed)
-        # A pair is one continuation of its second word, which the classes divide as they do the pair.
-        parts = [(F.col(name) / sum(map(F.col, _CLASSES))).alias(name) for name in _CLASSES]
-
-        def entry(level: int, before: Column, word: str) -> Column:
-            return F.struct(F.lit(level).alias("level"), before.alias("before"), F.col(word).alias("word"), *parts, *smoothed)
-
-        nothing = F.lit(0).cast("bigint")
-        entries = F.array(entry(_PAIR, F.col("before"), "word"), entry(_CONTEXT, nothing, "before"), entry(_WORD, nothing, "word"))
-        is_word, is_kept = F.col("level") == _WORD, F.col("kept_ordinary") + F.col("kept_toxic") > 0
-        levels = materialize(
-            pair_counts.select(F.inline(entries))
-            .where(is_kept | (F.col("level") != _PAIR))
-            .groupBy("level", "before", "word")
-            .agg(*(F.sum(name).alias(name) for name in (*_CLASSES, *smoothed)))
-            .withColumns({name: F.when(is_word, value).otherwise(F.col(name)) for name, value in smoothed.items()})
-            .drop(*_CLASSES)
-        )
-        continuations = levels.where(is_word).agg(*(F.sum(f"count_{name}") for name in _CLASSES)).first()
+        pair_counts = occurrences.groupBy("before", "word").agg(*per_class)
+        levels = materialize(_counts_by_level(pair_counts, (sizes / sizes.sum()).tolist()))
+        words = levels.where(F.col("level") == _WORD)
+        continuations = words.agg(*(F.sum(f"count_{name}") for name in _CLASSES)).first()
         # Every entry stands for several words of the bounded sample.
-        return cls(levels.where(is_kept).toArrow(), np.array(continuations))
+        return cls(levels.where(_is_kept()).toArrow(), np.array(continuations))
 
     def probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
         """For two arrays of word hashes, the probability in each class that the second follows the first."""
@@ -147,9 +132,10 @@ class ToxicityModel:
         return cls(models, *_logistic_curve(histogram.toArrow()))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic, from that text alone and without a shuffle.
+        """The probability that a whole text of any length is toxic, from that text alone and without a shuffle.
 
-        It is 0 for null and for texts without words, and for all texts if a class had no training text.
+        Equal texts score alike. It is 0 for null and for texts without words, and for all texts if a class had
+        no training text, as with empty tables.
         """
         if self.models is None:
             return F.lit(0.0)
@@ -170,14 +156,45 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_bytes: int) -> DataF
     texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").dropna()
     sizes = texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
     labelled = sizes.join(labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1)), "doc_id")
-    distinct = materialize(labelled.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
+    distinct = materialize(
+        labelled.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    )
 
     totals = dict(distinct.groupBy("toxic").sum("size").collect())
     ordinary, toxic = (max_bytes / (totals.get(label) or 1) for label in (0, 1))
     draw = F.shiftrightunsigned("digest", 11) / (1 << 53)
     chosen = distinct.where(draw < F.when(F.col("toxic") == 1, toxic).otherwise(ordinary))
     sample = texts.join(broadcast_if_small(chosen), ["doc_id", "digest"]).distinct()
-    return sample.select("toxic", (F.col("digest") % CALIBRATION_FOLDS == 0).alias("calibrates"), _tokens("text").alias("words"))
+    calibrates = F.col("digest") % CALIBRATION_FOLDS == 0
+    return sample.select("toxic", calibrates.alias("calibrates"), _tokens("text").alias("words"))
+
+
+def _counts_by_level(pair_counts: DataFrame, shares: list[float]) -> DataFrame:
+    """The smoothed counts of the pairs that keep any, of all contexts, and of all words as continuations."""
+    smoothed = _smoothed_counts(shares)
+    # A pair is one continuation of its second word, which the classes divide as they do the pair.
+    parts = [(F.col(name) / sum(map(F.col, _CLASSES))).alias(name) for name in _CLASSES]
+
+    def entry(level: int, word: str) -> Column:
+        before = F.col("before") if level == _PAIR else F.lit(0).cast("bigint")
+        key = F.lit(level).alias("level"), before.alias("before"), F.col(word).alias("word")
+        return F.struct(*key, *parts, *smoothed)
+
+    entries = F.array(entry(_PAIR, "word"), entry(_CONTEXT, "before"), entry(_WORD, "word"))
+    is_word = F.col("level") == _WORD
+    return (
+        pair_counts.withColumns(smoothed)
+        .select(F.inline(entries))
+        .where(_is_kept() | (F.col("level") != _PAIR))
+        .groupBy("level", "before", "word")
+        .agg(*(F.sum(name).alias(name) for name in (*_CLASSES, *smoothed)))
+        .withColumns({name: F.when(is_word, value).otherwise(F.col(name)) for name, value in smoothed.items()})
+        .drop(*_CLASSES)
+    )
+
+
+def _is_kept() -> Column:
+    return F.col("kept_ordinary") + F.col("kept_toxic") > 0
 
 
 def _smoothed_counts(shares: list[float]) -> dict[str, Column]:
@@ -215,7 +232,7 @@ def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _distinct_pairs(texts: pa.ListArray) -> pa.ListArray:
     (before, words), bounds = _pairs(texts), offsets(texts)
     firsts = np.sort(np.unique(_pair_keys(_pair_keys(before, words), row_numbers(bounds)), return_index=True)[1])
-    pairs = pa.StructArray.from_arrays([before[firsts], words[firsts]], ["before", "word"])
+    pairs = structs(before=before[firsts], word=words[firsts])
     return cut_lists(pairs, np.searchsorted(firsts, bounds))
 
 

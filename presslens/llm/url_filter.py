@@ -20,7 +20,8 @@ ALLOW, BLOCK = "allow", "block"
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
     """Rules from pairs such as ``("block", "example.org/shop/")``."""
     rows = [F.struct(F.lit(action).alias("action"), F.lit(rule).alias("rule")) for action, rule in rules]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows).cast("array<struct<action: string, rule: string>>")))
+    listed = F.array(*rows).cast("array<struct<action: string, rule: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -32,17 +33,19 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     Aliases come from the HTML and from the ``source`` and ``target`` URLs of ``redirects``, and need not be
     pages themselves.
 
-    A null URL, or one without ``://``, has an empty host and path, no rule and no aliases. Null HTML has no
-    links. Rules and redirects with a null are ignored, as are other actions. Repeated rows each get their
-    verdict, and an empty table gives no rows.
+    A null URL, or one without ``://``, has an empty host and path, no rule and no aliases. HTML of any length
+    is searched whole, and null has no links. Rules and redirects with a null are ignored, as are other actions.
+    Repeated rows each get their verdict, and an empty table gives no rows.
     """
     pages = materialize(pages.select("page_id", "url", alias_targets("url", "html").alias("targets")))
     links = pages.select(F.col("url").alias("source"), F.explode("targets").alias("target"))
     if redirects is not None:
         links = links.union(redirects.select("source", "target"))
-    links = materialize(links.select(address("source").alias("source"), address("target").alias("target")).dropna().distinct())
+    links = materialize(links.select(*(address(end).alias(end) for end in links.columns)).dropna().distinct())
 
-    located = pages.select("page_id", address("url").alias("address"), host("url").alias("host"), path("url").alias("path"))
+    located = pages.select(
+        "page_id", address("url").alias("address"), host("url").alias("host"), path("url").alias("path")
+    )
     ends = links.select(F.explode(F.array("source", "target")))
     ruled = materialize(_winning_rules(located.select("address").union(ends).dropna().distinct(), rules))
     decisions = ruled.join(_inherited_blocks(links, ruled), "address", "full")
@@ -64,10 +67,11 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.groupBy(host(as_url).alias("suffix"), path(as_url).alias("prefix")).agg(
         F.min(F.struct("action", "rule")).alias("decision")
     )
+    depth = F.size(F.split("suffix", r"\."))
     # Distinct sizes are few: there are at most as many as the longest rule has characters.
-    depths, lengths = rules.agg(F.collect_set(F.size(F.split("suffix", r"\."))), F.collect_set(F.length("prefix"))).first()
+    depths, lengths = rules.agg(F.collect_set(depth), F.collect_set(F.length("prefix"))).first()
 
-    suffixes = F.transform(_integers(depths), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
+    suffixes = F.array(F.col("host"), *(F.substring_index("host", ".", -depth) for depth in depths))
     prefixes = F.transform(_integers(lengths), lambda n: F.left("path", n))
     candidates = (
         addresses.select("address", host("address").alias("host"), path("address").alias("path"))

@@ -26,7 +26,7 @@ def path(url: Column | str) -> Column:
 
 def address(url: Column | str) -> Column:
     """A URL from ``://`` on, without its fragment: what names a resource. Null if there is no host."""
-    return F.concat(F.lit("://"), F.nullif(host(url), F.lit("")), path(url), _part(url, 3))
+    return _address_at(url, path(url))
 
 
 def alias_targets(url: Column | str, html: Column | str) -> Column:
@@ -49,7 +49,11 @@ def resolve(base: Column | str, reference: Column) -> Column:
         .when(reference.startswith("#"), address(base))
         .otherwise(F.concat(site, folder, reference))
     )
-    return bind(absolute, lambda url: address(F.concat(F.lit("://"), host(url), _without_dots(path(url)), _part(url, 3))))
+    return bind(absolute, lambda url: _address_at(url, _without_dots(path(url))))
+
+
+def _address_at(url: Column | str, location: Column) -> Column:
+    return F.concat(F.lit("://"), F.nullif(host(url), F.lit("")), location, _part(url, 3))
 
 
 def _part(url: Column | str, group: int) -> Column:

@@ -139,11 +139,12 @@ def _record_chunks(records: DataFrame, date: datetime, chunk_bytes: int) -> Data
     http = _header("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": size})
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
     name = F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("x"), F.md5(F.concat_ws(" ", "url", "sha1"))))
+    one_line_url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.concat(F.lit(f"<{PAGE_URN}"), name, F.lit(">")),
         "WARC-Date": F.lit(date.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")),
-        "WARC-Target-URI": F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("about:blank")), "\r", "%0D"), "\n", "%0A"),
+        "WARC-Target-URI": F.coalesce(one_line_url, F.lit("about:blank")),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.col("sha1"))),
         "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE),
         "WARC-Refers-To": F.concat(F.lit(f"<{PAGE_URN}"), "first_id", F.lit(">")),
@@ -232,7 +233,8 @@ def _payload_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
             raise EOFError("the archive ends inside a record")
         digest.update(data)
         left, size, so_far = left - len(data), size + len(data), base64.b32encode(digest.digest()).decode()
-        row = record | {"chunk_no": chunk_no, "is_last": not left, "data": data, "bytes_so_far": size, "digest_so_far": so_far}
+        row = record | {"chunk_no": chunk_no, "is_last": not left, "data": data}
+        row |= {"bytes_so_far": size, "digest_so_far": so_far}
         if not left and declared and declared[1] != so_far and record["record_type"] != "revisit":
             row["error"] = "the payload does not match its digest"
         yield row

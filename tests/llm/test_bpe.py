@@ -50,11 +50,12 @@ def tiny_codec() -> BytePairCodec:
 
 
 def test_the_leftmost_of_tied_pairs_merges_and_a_whole_token_needs_no_merges(spark, tiny_codec):
-    assert evaluate(spark, tiny_codec.encode, ["aaa", "aab", "aaab", "xyz"]) == [[256, 97], [256, 98], [256, 257], [259]]
+    ids = evaluate(spark, tiny_codec.encode, ["aaa", "aab", "aaab", "xyz"])
+    assert ids == [[256, 97], [256, 98], [256, 257], [259]]
 
 
 def test_unknown_ids_decode_to_null(spark, tiny_codec):
-    lists = spark.createDataFrame([([256],), ([],), (None,), ([258],), ([97, None],), ([-1],), ([999],)], "ids array<int>")
+    lists = spark.createDataFrame(zip([[256], [], None, [258], [97, None], [-1], [999]]), "ids array<int>")
     assert [row[0] for row in lists.select(tiny_codec.decode("ids")).collect()] == [b"aa", b"", b""] + [None] * 4
 
 

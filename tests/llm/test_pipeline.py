@@ -5,10 +5,10 @@ import random
 import numpy as np
 
 import corpus_pipeline
-from presslens.llm.tables import read_table
+from presslens.llm.tables import SCHEMAS, read_table
 from presslens.sources.storage import Workspace
 from tests.llm.conftest import write_corpus
-from tests.llm.support import prose
+from tests.llm.support import prose, table, unordered
 from tests.llm.test_packing import assert_gapless, document_ids
 from tests.support import rows_of, runs
 
@@ -41,6 +41,21 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert np.array_equal(np.frombuffer(own, "<u4"), document_ids(trimmed.text))
 
 
+def test_stages_take_null_ids_repeated_rows_and_clashing_columns(spark, empty_corpus):
+    text = prose(random.Random(22), 60)
+    first, unnamed, nothing = (1, text, "aa", "s", len(text)), (None, text, None, None, len(text)), (None,) * 5
+    docs = table(spark, [first, first, unnamed, nothing], SCHEMAS["documents"])
+    expected = [
+        [first, first, unnamed, nothing],
+        [first, first, unnamed],
+        [first, unnamed, nothing],
+        [first, first, unnamed, nothing],
+    ]
+    for (_, stage), rows in zip(corpus_pipeline.STAGES, expected):
+        assert unordered(stage(spark, docs, empty_corpus).collect()) == unordered(rows)
+    assert corpus_pipeline.pack(spark, docs, empty_corpus).count() == 4
+
+
 @runs(corpus_pipeline.run, "odd_corpus", "empty_corpus")
 def test_the_whole_run_copes_with_odd_and_empty_tables(result, data):
     assert bool(assert_gapless(result.rows, 2048)) == (data == "odd_corpus")

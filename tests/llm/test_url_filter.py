@@ -54,7 +54,8 @@ def test_blocks_reach_aliases_unless_they_are_allowed_explicitly(spark):
         (7, "http://tie.test/", canonical("/")),
         (None, None, canonical("http://bad.test/")),
     ]
-    redirects = table(spark, [("http://good.test/3", "http://moved.test/4"), (None, "x")], "source string, target string")
+    moves = [("http://good.test/3", "http://moved.test/4"), (None, "x")]
+    redirects = table(spark, moves, "source string, target string")
     judged = judge_pages(table(spark, pages, PAGES), rule_table(spark, rules), redirects)
     assert unordered(judged.drop("host", "path").collect()) == unordered([
         (1, None, BLOCK, "bad.test/"),

@@ -31,7 +31,8 @@ def record(name: str, payload: bytes, more: str = "") -> bytes:
 def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
     texts = [*ODD_TEXTS[1:], "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", "é" * 1_500]
     folder = str(tmp_path / "with blank")
-    files = warc.write_archives(table(spark, [(n, "u", t) for n, t in enumerate(texts)], PAGES), folder, chunk_bytes=700)
+    pages = table(spark, [(n, "u", text) for n, text in enumerate(texts)], PAGES)
+    files = warc.write_archives(pages, folder, chunk_bytes=700)
     assert sum(row.n_records for row in files.collect()) == len(texts)
 
     payloads = defaultdict(bytes)
