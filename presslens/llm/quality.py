@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.llm.batches import blockwise, bounds_of, distinct, offsets, row_numbers
+from presslens.llm.batches import blockwise, bounds_of, distinct, offsets, row_numbers, structs
 from presslens.llm.words import WORD, words
 from presslens.operators.distribution import collect_small
 from presslens.sources.storage import materialize

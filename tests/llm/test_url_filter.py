@@ -3,7 +3,6 @@
 import random
 from urllib.parse import urljoin
 
-import pytest
 from pyspark.sql import functions as F
 
 from presslens.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
