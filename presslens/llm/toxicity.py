@@ -19,7 +19,8 @@ from presslens.llm.words import word_hashes
 from presslens.operators.distribution import broadcast_if_small
 from presslens.sources.storage import materialize
 
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# The models' words are pieces of up to five letters, so that the forms of one stem share their evidence.
+TOKEN = r"[\p{L}\p{M}\p{N}]{1,5}"
 THRESHOLD = 0.3
 
 DISCOUNT = 0.75
