@@ -97,7 +97,8 @@ def with_group_minimum(rows: DataFrame, group: str, value: str, name: str, salts
     whole_group = Window.partitionBy(group)
     if salts == 1:
         return rows.withColumn(name, F.min(value).over(whole_group))
-    salted = _salted(rows, [value], salts)
+    # The rows are shuffled once, for the minima and the join together.
+    salted = _salted(rows, [value], salts).repartition(group, "_salt")
     minima = salted.groupBy(group, "_salt").agg(F.min(value).alias(name))
     minima = minima.withColumn(name, F.min(name).over(whole_group))
     return salted.join(minima, [group, "_salt"]).select(*rows.columns, name)
