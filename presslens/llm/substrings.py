@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from presslens.llm.batches import blocks, cut_lists, offsets, row_numbers, run_starts
@@ -30,8 +30,8 @@ BUCKET_BASE = 0xBF58476D1CE4E5BB
 TEXT_BYTES_PER_BUCKET = 6 << 20
 BLOCK_WORDS = 1 << 20
 
-# A row holds many windows. Without keys, they are already known to be repeats.
-_WINDOWS = "bucket bigint, keys array<bigint>, doc_ids array<bigint>, starts array<int>"
+# A row holds many windows. Without keys, they are known to be repeats, and their document picks the bucket.
+_WINDOWS = "bucket int, keys array<bigint>, doc_ids array<bigint>, starts array<int>"
 _CUT = "text string, removed array<struct<start: int, end: int>>"
 
 
@@ -39,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """For every row of ``docs``: the whole ``row``, ``kept_text``, the ``removed`` intervals and ``n_removed``.
 
     A word of ``text`` goes if it lies in a ``window`` that a document with a smaller ``doc_id`` has too.
-    Intervals count words from 0 and exclude their end. What is kept keeps its white space.
+    Intervals count words from 0 and exclude their end. Texts may have any length, and keep their white space.
 
     Repeats within one document stay, and so do those between rows that repeat each other; a ``doc_id`` must
     name one text. Null texts, texts shorter than a window and rows without ``doc_id`` come back unchanged,
@@ -58,13 +58,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         return pa.array(results, pa.struct({"text": pa.string(), "removed": pa.list_(interval)}))
 
     affected = F.when(F.col("runs").isNotNull(), F.col("row.text"))
-    rows = rows.select("row", cut.asNondeterministic()(F.make_valid_utf8(affected), word_hashes(affected), "runs").alias("cut"))
+    result = cut.asNondeterministic()(F.make_valid_utf8(affected), word_hashes(affected), "runs")
     removed = F.coalesce("cut.removed", F.array())
-    return rows.select(
+    n_removed = F.aggregate(removed, F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    return rows.withColumn("cut", result).select(
         "row",
         F.coalesce("cut.text", "row.text").alias("kept_text"),
         removed.alias("removed"),
-        F.aggregate(removed, F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed"),
+        n_removed.alias("n_removed"),
     )
 
 
@@ -75,22 +76,23 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
-    n_buckets = max(2 * shuffle_partitions(docs.sparkSession), math.ceil((size or 0) / TEXT_BYTES_PER_BUCKET))
+    partitions = shuffle_partitions(docs.sparkSession)
+    n_buckets = partitions * max(1, math.ceil((size or 0) / TEXT_BYTES_PER_BUCKET / partitions))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in blocks(batch["hashes"], BLOCK_WORDS):
                 yield from _deal_windows(batch["doc_id"][rows].to_numpy(), batch["hashes"][rows], window, n_buckets)
 
-    dealt = docs.select(F.col("doc_id").cast("bigint"), word_hashes("text").alias("hashes")).mapInArrow(deal, _WINDOWS)
-    repeats = dealt.groupBy("bucket").applyInArrow(_repeats_in_bucket, "doc_id bigint, starts array<int>")
-    starts = F.sort_array(F.array_distinct(F.flatten(F.collect_list("starts"))))
-    per_document = repeats.repartition("doc_id").groupBy("doc_id").agg(starts.alias("starts"))
+    def count(windows: pa.Table) -> pa.Table:
+        return pa.table(_by_document(*_repeats_in_bucket(windows), n_buckets))
 
-    def run_ends(step: int) -> Column:
-        return F.filter("starts", lambda start, at: ~F.get("starts", at + step).eqNullSafe(start + step))
+    def by_bucket(windows: DataFrame) -> GroupedData:
+        return windows.repartitionById(partitions, "bucket").groupBy("bucket")
 
-    return per_document.select("doc_id", F.sort_array(F.concat(run_ends(-1), run_ends(1))).alias("runs"))
+    hashed = docs.select(F.col("doc_id").cast("bigint"), word_hashes("text").alias("hashes"))
+    repeats = by_bucket(hashed.mapInArrow(deal, _WINDOWS)).applyInArrow(count, _WINDOWS)
+    return by_bucket(repeats).applyInArrow(_runs_per_document, "doc_id bigint, runs array<int>")
 
 
 def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
@@ -110,38 +112,65 @@ def _deal_windows(ids: np.ndarray, hashes: pa.ListArray, window: int, n_buckets:
     is_later = _is_later(keys[places], ids[rows[places]])
     earliest = places[~is_later]
     earliest = earliest[run_starts(keys[earliest])]
-
-    def packed(places: np.ndarray, buckets: np.ndarray, with_keys: bool) -> pa.RecordBatch:
-        buckets, places = np.divmod(np.sort((buckets % n_buckets << 32) | places), 1 << 32)
-        cuts = np.append(np.flatnonzero(run_starts(buckets)), len(places))
-        return pa.record_batch({
-            "bucket": buckets[cuts[:-1]],
-            "keys": cut_lists(keys[places], cuts) if with_keys else pa.nulls(len(cuts) - 1, pa.list_(pa.int64())),
-            "doc_ids": cut_lists(ids[rows[places]], cuts),
-            "starts": cut_lists((places - bounds[rows[places]]).astype(np.int32), cuts),
-        })
-
-    yield packed(earliest, rolling_hashes(values, window, BUCKET_BASE)[earliest] >> 24, with_keys=True)
     later = places[is_later]
-    scattered_ids = (ids.view(np.uint64) * np.uint64(KEY_BASE)).view(np.int64) >> 24
-    yield packed(later, scattered_ids[rows[later]], with_keys=False)
 
+    def located(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return ids[rows[places]], places - bounds[rows[places]]
+
+    # In the order of the texts, the windows of a bucket compress best.
+    earliest.sort()
+    buckets = (rolling_hashes(values, window, BUCKET_BASE)[earliest] >> 24) % n_buckets
+    yield _bucket_rows(buckets, keys[earliest], *located(earliest))
+    yield _by_document(*located(np.sort(later)), n_buckets)
+
+
+def _by_document(doc_ids: np.ndarray, starts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    scattered = (doc_ids.view(np.uint64) * np.uint64(KEY_BASE)).view(np.int64) >> 24
+    return _bucket_rows(scattered % n_buckets, None, doc_ids, starts)
+
+
+def _bucket_rows(
+    buckets: np.ndarray, keys: np.ndarray | None, doc_ids: np.ndarray, starts: np.ndarray
+) -> pa.RecordBatch:
+    buckets, order = np.divmod(np.sort(buckets << 32 | np.arange(len(buckets))), 1 << 32)
+    cuts = np.append(np.flatnonzero(run_starts(buckets)), len(order))
+    return pa.record_batch({
+        "bucket": buckets[cuts[:-1]].astype(np.int32),
+        "keys": pa.nulls(len(cuts) - 1, pa.list_(pa.int64())) if keys is None else cut_lists(keys[order], cuts),
+        "doc_ids": cut_lists(doc_ids[order], cuts),
+        "starts": cut_lists(starts[order].astype(np.int32), cuts),
+    })
 
-def _repeats_in_bucket(windows: pa.Table) -> pa.Table:
-    def flat(table: pa.Table, name: str) -> np.ndarray:
-        return pc.list_flatten(table[name]).to_numpy()
 
+def _repeats_in_bucket(windows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The documents and starts of the windows that an earlier document has too."""
     known, unknown = windows.filter(windows["keys"].is_null()), windows.filter(windows["keys"].is_valid())
-    keys, doc_ids = flat(unknown, "keys"), flat(unknown, "doc_ids")
+    keys, doc_ids = _flat(unknown, "keys"), _flat(unknown, "doc_ids")
     order = np.argsort(keys)
     later = order[_is_later(keys[order], doc_ids[order])]
-    doc_ids = np.append(flat(known, "doc_ids"), doc_ids[later])
-    starts = np.append(flat(known, "starts"), flat(unknown, "starts")[later])
+    return _in_order(
+        np.append(_flat(known, "doc_ids"), doc_ids[later]),
+        np.append(_flat(known, "starts"), _flat(unknown, "starts")[later]),
+    )
+
+
+def _runs_per_document(repeats: pa.Table) -> pa.Table:
+    doc_ids, starts = _in_order(_flat(repeats, "doc_ids"), _flat(repeats, "starts"))
+    firsts = np.flatnonzero(run_starts(doc_ids, starts - np.arange(len(starts))))
+    lasts = np.append(firsts[1:], len(starts)) - 1
+    documents = np.flatnonzero(run_starts(doc_ids[firsts]))
+    runs = cut_lists(starts[np.column_stack([firsts, lasts]).ravel()], 2 * np.append(documents, len(firsts)))
+    return pa.table({"doc_id": doc_ids[firsts[documents]], "runs": runs})
+
+
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(table[name]).to_numpy()
+
 
+def _in_order(doc_ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((starts, doc_ids))
     order = order[run_starts(doc_ids[order], starts[order])]
-    cuts = np.flatnonzero(run_starts(doc_ids[order]))
-    return pa.table({"doc_id": doc_ids[order[cuts]], "starts": cut_lists(starts[order], np.append(cuts, len(order)))})
+    return doc_ids[order], starts[order]
 
 
 def _is_later(sorted_keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
