@@ -23,7 +23,7 @@ from tests.support import evaluate, physical_plan
 
 
 @functools.cache
-def reference_encoding(name: str = RANK_FILE) -> tiktoken.Encoding:
+def tiktoken_encoding(name: str = RANK_FILE) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(vocabulary_file(name)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -40,7 +40,7 @@ def tricky_texts() -> list[str]:
 @pytest.mark.parametrize("name", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
     codec, texts = BytePairCodec.load(vocabulary_file(name)), ODD_TEXTS + tricky_texts()
-    assert evaluate(spark, codec.encode, texts) == [reference_encoding(name).encode_ordinary(t or "") for t in texts]
+    assert evaluate(spark, codec.encode, texts) == [tiktoken_encoding(name).encode_ordinary(t or "") for t in texts]
     assert evaluate(spark, lambda text: codec.decode(codec.encode(text)), texts) == [(t or "").encode() for t in texts]
 
 

@@ -8,7 +8,7 @@ from statistics import fmean
 
 from presslens.llm import queries, queries_sql
 from tests.llm.support import run_sql
-from tests.llm.test_bpe import reference_encoding
+from tests.llm.test_bpe import tiktoken_encoding
 from tests.llm.test_packing import assert_gapless, document_ids
 from tests.llm.test_simhash import plain_classes
 from tests.support import assert_same_rows, runs
@@ -118,7 +118,7 @@ def test_near_copies(result):
 def test_token_round_trips(result):
     expected = []
     for doc_id, row in documents(result).items():
-        ids = reference_encoding().encode_ordinary(row["text"] or "")
+        ids = tiktoken_encoding().encode_ordinary(row["text"] or "")
         digests = {"ids_sha256": sha256(" ".join(map(str, ids))), "decoded_sha256": sha256(row["text"] or "")}
         expected.append({"doc_id": doc_id, "n_tokens": len(ids), **digests})
     assert_same_rows(result.rows, expected)
