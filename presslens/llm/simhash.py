@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from presslens.llm.batches import blockwise, offsets
 from presslens.llm.components import connected_components
 from presslens.llm.words import ascii_lower, shingles, words
-from presslens.operators.distribution import lookup, salted_lookup
+from presslens.operators.distribution import lookup, salted_lookup, shuffle_partitions
 from presslens.sources.storage import materialize
 
 BITS = 64
@@ -75,6 +75,8 @@ def near_links(prints: DataFrame, max_distance: int, max_bucket: int = 32) -> Da
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     key = ["blank", "variant"]
     masks = F.posexplode(_bigints(_variant_masks(max_distance // 2 + 1))).alias("blank", "mask")
+    # Spark sizes partitions for the rows as they are, not for 64 variants of each.
+    prints = prints.repartition(shuffle_partitions(prints.sparkSession), "fingerprint")
     variants = prints.select("node", "fingerprint", masks).select(
         "node", "fingerprint", "blank", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("variant")
     )
