@@ -1,27 +1,27 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslens.operators.distribution import with_group_minimum
+from presslens.operators.distribution import shuffle_partitions, with_group_minimum
 from presslens.sources.storage import materialize
 
+MIN_EDGES_PER_SALT = 64
+
 
-def connected_components(links: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches over the two columns of ``links``.
 
     The smallest node of a component has no row of its own. Repeated links, loops and links with a null
     end are ignored. Passes grow with the logarithm of the longest path, and each is stored in the shared
-    folder. No task sees much more than ``edges_per_task`` edges of one node.
+    folder. The edges of a node are spread over the tasks, so a hub may have any share of them.
     """
     one, other = (F.col(name) for name in links.columns)
     ordered = links.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(ordered.distinct())
     n_edges = n_moved = edges.count()
     while n_moved:
-        salts = math.ceil(n_edges / edges_per_task)
+        salts = min(shuffle_partitions(links.sparkSession), 1 + n_edges // MIN_EDGES_PER_SALT)
         stars = _small_star(_large_star(edges, salts), salts)
         edges = materialize(stars.groupBy("high", "low").agg(F.max("moved").alias("moved")))
         n_edges, n_moved = edges.agg(F.count("*"), F.count_if("moved")).first()

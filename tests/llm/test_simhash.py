@@ -81,11 +81,11 @@ def test_the_first_of_each_class_stays_once(spark):
     assert unordered(kept.select("doc_id", "text").collect()) == unordered([rows[1], *rows[3:5], rows[6]])
 
 
-@pytest.mark.parametrize("edges_per_task", [200, 1_000_000])
-def test_components_of_a_long_path_and_a_hub(spark, edges_per_task):
-    path = random.Random(4).sample(range(120), 120)
-    links = [*zip(path, path[1:]), *((9_999, leaf) for leaf in range(1_000, 1_600)), (500, 501), (501, 500)]
+@pytest.mark.parametrize(("n_steps", "n_leaves"), [(20, 20), (120, 600)])
+def test_components_of_a_long_path_and_a_hub(spark, n_steps, n_leaves):
+    path = random.Random(4).sample(range(n_steps), n_steps)
+    links = [*zip(path, path[1:]), *((9_999, 1_000 + leaf) for leaf in range(n_leaves)), (500, 501), (501, 500)]
     odd = [(7_000, 7_000), (None, 3), (4, None)]
-    found = connected_components(spark.createDataFrame(links + odd, "a bigint, b bigint"), edges_per_task)
+    found = connected_components(spark.createDataFrame(links + odd, "a bigint, b bigint"))
     expected = plain_components({node for link in links for node in link}, links)
     assert unordered(found.collect()) == unordered(item for item in expected.items() if item[0] != item[1])
