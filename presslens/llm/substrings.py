@@ -84,8 +84,9 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             for rows in blocks(batch["hashes"], BLOCK_WORDS):
                 yield from _deal_windows(batch["doc_id"][rows].to_numpy(), batch["hashes"][rows], window, n_buckets)
 
-    def count(windows: pa.Table) -> pa.Table:
-        return pa.table(_by_document(*_repeats_in_bucket(windows), n_buckets))
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, starts in _repeats_in_bucket(parts):
+            yield _by_document(*_in_order(doc_ids, starts), n_buckets)
 
     def by_bucket(windows: DataFrame) -> GroupedData:
         return windows.repartitionById(partitions, "bucket").groupBy("bucket")
@@ -142,16 +143,31 @@ def _bucket_rows(
     })
 
 
-def _repeats_in_bucket(windows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The documents and starts of the windows that an earlier document has too."""
-    known, unknown = windows.filter(windows["keys"].is_null()), windows.filter(windows["keys"].is_valid())
-    keys, doc_ids = _flat(unknown, "keys"), _flat(unknown, "doc_ids")
-    order = np.argsort(keys)
-    later = order[_is_later(keys[order], doc_ids[order])]
-    return _in_order(
-        np.append(_flat(known, "doc_ids"), doc_ids[later]),
-        np.append(_flat(known, "starts"), _flat(unknown, "starts")[later]),
-    )
+def _repeats_in_bucket(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The documents and starts of the windows that an earlier document has too.
+
+    Only the earliest window of each key is held on to, so a hot key takes no more memory than any other.
+    """
+    held, n_new = [], 0
+
+    def settle() -> tuple[np.ndarray, np.ndarray]:
+        keys, doc_ids, starts = map(np.concatenate, zip(*held))
+        order = np.argsort(keys)
+        is_later = _is_later(keys[order], doc_ids[order])
+        earliest, later = order[~is_later], order[is_later]
+        held[:] = [(keys[earliest], doc_ids[earliest], starts[earliest])]
+        return doc_ids[later], starts[later]
+
+    for part in parts:
+        known, unknown = part.filter(part["keys"].is_null()), part.filter(part["keys"].is_valid())
+        yield _flat(known, "doc_ids"), _flat(known, "starts")
+        held.append([_flat(unknown, name) for name in ("keys", "doc_ids", "starts")])
+        n_new += len(held[-1][0])
+        if n_new >= BLOCK_WORDS:
+            yield settle()
+            n_new = 0
+    if n_new:
+        yield settle()
 
 
 def _runs_per_document(repeats: pa.Table) -> pa.Table:
@@ -163,7 +179,7 @@ def _runs_per_document(repeats: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc_ids[firsts[documents]], "runs": runs})
 
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
+def _flat(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     return pc.list_flatten(table[name]).to_numpy()
 
 
