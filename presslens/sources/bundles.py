@@ -4,17 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslens.functions.text import trim_space
+from presslens.operators.ordering import integer_blocks, running_totals
 from presslens.sources.deliveries import delivered_name
+from presslens.sources.lines import as_written, read_lines
+from presslens.sources.storage import materialize
 
 SEPARATOR = "---"
+MAX_WHOLE_BYTES = 16 << 20
 
 
-def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-blank article: ``file_name``, ``article_no`` from 1, trimmed ``content``."""
+def read_bundles(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_BYTES) -> DataFrame:
+    """One row per non-blank article: ``file_name``, ``article_no`` from 1, trimmed ``content``.
+
+    A small file is cut up where it is read. A larger one is read line by line, by many tasks.
+    """
     pieces = F.transform(F.split(F.make_valid_utf8("value"), SEPARATOR), trim_space)
-    return (
+    articles = (
         spark.read.text(folder, wholetext=True)
+        .where(F.col("_metadata.file_size") <= max_whole_bytes)
         .select(delivered_name().alias("file_name"), "value")
         .select("file_name", F.posexplode(F.array_remove(pieces, "")).alias("position", "content"))
         .select("file_name", (F.col("position") + 1).alias("article_no"), "content")
     )
+    lines = read_lines(spark, folder).where(F.col("size") > max_whole_bytes)
+    return articles if lines.isEmpty() else articles.union(_from_lines(as_written(lines)))
+
+
+def _from_lines(lines: DataFrame) -> DataFrame:
+    """The separators before a part of a line tell which piece of its file it belongs to."""
+    lines = lines.withColumn("parts", F.split("text", SEPARATOR)).drop("text")
+    blocks, n_separators = [F.col("split"), *integer_blocks("line_no", 32)], F.size("parts") - 1
+    counted = running_totals(lines, ["file"], blocks, "line_no", {"last_piece": n_separators})
+    text = F.expr(r"listagg(part, '\n') WITHIN GROUP (ORDER BY split, line_no)")
+    pieces = materialize(
+        counted.select("*", F.posexplode("parts").alias("position", "part"))
+        .groupBy("file", (F.col("last_piece") - n_separators + F.col("position")).alias("piece"))
+        .agg(trim_space(text).alias("content"))
+        .where(F.col("content") != "")
+    )
+    numbered = running_totals(pieces, ["file"], integer_blocks("piece", 32), "piece", {"article_no": F.lit(1)})
+    return numbered.select(delivered_name("file"), F.col("article_no").cast("int"), "content")

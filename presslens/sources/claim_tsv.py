@@ -3,14 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslens.operators.distribution import lookup
 from presslens.sources.deliveries import delivered_name
-from presslens.sources.lines import BYTE_ORDER_MARK, SHORTFALLS_WITH_MARK, SHORTFALLS_WITHOUT_LAST_FEED, read_lines
-from presslens.sources.storage import materialize
+from presslens.sources.lines import as_written, read_lines
 from presslens.sources.tables import CLAIM_COUNTS, CLAIM_FIELDS
 
 ORIGIN = r"(train|valid|test)\.tsv\z"
-COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 INTEGER = r"\A[+-]?[0-9]+\z"
 
 
@@ -24,10 +21,16 @@ def read_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``raw_record``  the line itself
 
     The files are read as text, because Spark's CSV reader drops lines that hold only tabs or
-    blanks. Large files are split across tasks.
+    blanks. Large files are split across tasks. A carriage return goes only before a line feed.
     """
-    lines = _exact_lines(spark, folder).where(F.col("raw_record") != "")
-    return lines.withColumn("fields", F.split("raw_record", "\t")).select(
+    line = F.when(F.col("lacks_feed"), F.col("text")).otherwise(F.regexp_replace("text", r"\r\z", ""))
+    lines = (
+        as_written(read_lines(spark, folder))
+        .select(delivered_name("file").alias("file_name"), line.alias("raw_record"))
+        .where(F.col("raw_record") != "")
+        .withColumn("fields", F.split("raw_record", "\t"))
+    )
+    return lines.select(
         "file_name",
         F.nullif(F.regexp_extract("file_name", ORIGIN, 1), F.lit("")).alias("origin"),
         *(_typed(name, F.get("fields", at)).alias(name) for at, name in enumerate(CLAIM_FIELDS)),
@@ -36,26 +39,6 @@ def read_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _exact_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines as written: a byte-order mark stays, and a carriage return goes only before a line feed."""
-    place = F.struct("split", F.monotonically_increasing_id())
-    lines = materialize(read_lines(spark, folder).withColumn("place", place))
-    files = lines.groupBy("file").agg(
-        F.min("place").alias("first"),
-        F.max("place").alias("last"),
-        (F.max("size") - F.sum(F.length("line") + 1)).alias("shortfall"),
-    )
-    shortfall = F.when(~F.col("file").rlike(COMPRESSED), F.col("shortfall")).otherwise(0)
-    had_mark = (F.col("place") == F.col("first")) & shortfall.isin(*SHORTFALLS_WITH_MARK)
-    lacks_feed = (F.col("place") == F.col("last")) & shortfall.isin(*SHORTFALLS_WITHOUT_LAST_FEED)
-    text = F.make_valid_utf8(F.col("line").cast("string"))
-    line = F.when(lacks_feed, text).otherwise(F.regexp_replace(text, r"\r\z", ""))
-    return lookup(lines, files, ["file"], ["place"]).select(
-        delivered_name("file").alias("file_name"),
-        F.concat_ws("", F.when(had_mark, BYTE_ORDER_MARK), line).alias("raw_record"),
-    )
-
-
 def _typed(name: str, field: Column) -> Column:
     if name in CLAIM_COUNTS:
         return F.when(field.rlike(INTEGER), field.try_cast("int"))

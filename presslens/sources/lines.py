@@ -7,9 +7,13 @@ told from how far the lines, with a line feed each, fall short of the size of th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslens.operators.distribution import lookup
+from presslens.sources.storage import materialize
+
 BYTE_ORDER_MARK = "\ufeff"
 SHORTFALLS_WITH_MARK = (2, 3)
 SHORTFALLS_WITHOUT_LAST_FEED = (-1, 2)
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +25,26 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_block_length").alias("split_length"),
         F.col("value").cast("binary").alias("line"),
     )
+
+
+def as_written(lines: DataFrame) -> DataFrame:
+    """(file, split, line_no, text, lacks_feed) of lines, with any byte-order mark put back.
+
+    ``line_no`` counts up within a split. The lines are stored, because they are needed twice.
+    """
+    lines = materialize(lines.withColumn("line_no", F.monotonically_increasing_id()))
+    place = F.struct("split", "line_no")
+    files = lines.groupBy("file").agg(
+        F.min(place).alias("first"),
+        F.max(place).alias("last"),
+        (F.max("size") - F.sum(F.length("line") + 1)).alias("shortfall"),
+    )
+    shortfall = F.when(~F.col("file").rlike(COMPRESSED), F.col("shortfall")).otherwise(0)
+    mark = F.when((place == F.col("first")) & shortfall.isin(*SHORTFALLS_WITH_MARK), BYTE_ORDER_MARK)
+    return lookup(lines, files, ["file"], ["line_no"]).select(
+        "file",
+        "split",
+        "line_no",
+        F.concat_ws("", mark, F.make_valid_utf8(F.col("line").cast("string"))).alias("text"),
+        ((place == F.col("last")) & shortfall.isin(*SHORTFALLS_WITHOUT_LAST_FEED)).alias("lacks_feed"),
+    )

@@ -19,6 +19,7 @@ from presslens.jobs.ingest import (
 )
 from presslens.plans import loading
 from presslens.sources.article_csv import accepted_articles, read_article_records
+from presslens.sources.bundles import read_bundles
 from presslens.sources.claim_tsv import read_claim_lines
 from presslens.sources.storage import Workspace
 from presslens.sources.tables import ARTICLE_FIELDS
@@ -196,6 +197,19 @@ def test_claim_lines_keep_a_byte_order_mark_and_a_last_carriage_return(spark, tm
     assert sorted(found) == sorted(line for lines in lines_of.values() for line in lines)
 
 
+@pytest.mark.parametrize("max_whole_bytes", [100, 10_000])
+def test_bundles_are_cut_alike_whole_and_line_by_line(spark, tmp_path, settings, max_whole_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": "200b"})
+    rng, expected = random.Random(7), []
+    for number in range(12):
+        parts = rng.choices(["é", "word", " ", "\n", "\r\n", "-", "---"], k=30 * number)
+        body = "\ufeff" * (number % 2) + "".join(parts)
+        (tmp_path / f"{number}.txt").write_bytes(body.encode())
+        pieces = filter(None, map(str.strip, body.split("---")))
+        expected += [(f"{number}.txt", *piece) for piece in enumerate(pieces, start=1)]
+    assert sorted(read_bundles(spark, str(tmp_path), max_whole_bytes).collect()) == sorted(expected)
+
+
 def test_rejected_claim_lines_are_quarantined(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
