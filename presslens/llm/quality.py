@@ -90,6 +90,10 @@ class LabelModel:
     def _estimate(cls, cast: np.ndarray, documents: np.ndarray) -> "LabelModel":
         sizes = documents.sum(axis=0) + _PRIOR_DOCUMENTS
         votes = np.einsum("prv,pc->rcv", cast, documents) + _PRIOR_VOTES
+        # A rule abstains equally often in both classes. Otherwise a corpus without junk would be divided
+        # by where the rules are unsure, and that part be called bad.
+        abstains = (votes[:, :, ABSTAIN + 1].sum(axis=1) / votes.sum(axis=(1, 2)))[:, None]
+        votes[:, :, ABSTAIN + 1] = votes[:, :, [BAD + 1, GOOD + 1]].sum(axis=2) * abstains / (1 - abstains)
         return cls(sizes / sizes.sum(), votes / votes.sum(axis=2, keepdims=True))
 
     @property
