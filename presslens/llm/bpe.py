@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from presslens.llm.batches import (
+    BlockFunction,
     blockwise,
     bounds_of,
     content,
@@ -26,6 +27,7 @@ from presslens.llm.batches import (
     distinct,
     join_lists,
     offsets,
+    structs,
 )
 from presslens.llm.key_index import KeyIndex
 from presslens.llm.tokenizing import BLOCK_BYTES, RememberingEncoder
@@ -41,7 +43,10 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 
 class BytePairCodec:
-    """A vocabulary in which the rank of a token is also its id. It must have all 256 single bytes."""
+    """A vocabulary in which the rank of a token is also its id. It must have all 256 single bytes.
+
+    Every row is coded by itself, so repeated rows give repeated results and an empty table gives none.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._padding = max(ranks.values()) + 1
@@ -72,6 +77,20 @@ class BytePairCodec:
         ids = F.coalesce(ids, F.array().cast("array<int>"))
         return blockwise(lambda: self._decode, ids, "binary", BLOCK_BYTES // 8)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The ``ids`` of a text, and the bytes ``decoded`` from them, without handing the ids over twice."""
+
+        def start() -> BlockFunction:
+            encode = RememberingEncoder(self._encode)
+
+            def there_and_back(texts: pa.Array) -> pa.StructArray:
+                ids = encode(texts)
+                return structs(ids=ids, decoded=self._decode(ids))
+
+            return there_and_back
+
+        return blockwise(start, text_or_empty(text), "ids array<int>, decoded binary", BLOCK_BYTES // 2)
+
     def _decode(self, lists: pa.ListArray) -> pa.Array:
         ids, bounds = lists.flatten().fill_null(-1).to_numpy(), offsets(lists)
         tokens = self._tokens.take(np.where(ids < 0, self._padding, np.minimum(ids, self._padding)))

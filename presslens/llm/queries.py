@@ -106,10 +106,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded bytes let others compare."""
     codec = BytePairCodec.load(vocabulary_file(RANK_FILE))
-    encoded = spread_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = spread_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
