@@ -12,6 +12,7 @@ is mistaken for another stays near one in 10**13 at any size. The hashes do not
 import math
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from presslens.llm.batches import blocks, cut_lists, offsets, row_numbers, run_starts
 from presslens.llm.words import WORD, word_hashes
 from presslens.operators.distribution import broadcast_if_small, shuffle_partitions
+from presslens.sources.storage import materialize
 
 # Odd bases of the two polynomial hashes, which are taken modulo 2**64.
 KEY_BASE = 0x9E3779B97F4A7C15
@@ -30,23 +32,49 @@ BUCKET_BASE = 0xBF58476D1CE4E5BB
 TEXT_BYTES_PER_BUCKET = 6 << 20
 BLOCK_WORDS = 1 << 20
 
-# A row holds many windows. Without keys, they are known to be repeats, and their document picks the bucket.
-_WINDOWS = "bucket int, keys array<bigint>, doc_ids array<bigint>, starts array<int>"
+# A row holds many windows. Without keys, they are known to be repeats, and their text picks the bucket.
+# Variants are left out where all are 0.
+_WINDOWS = "bucket int, keys array<bigint>, doc_ids array<bigint>, variants array<bigint>, starts array<int>"
+_RUNS = "doc_id bigint, variant bigint, runs array<int>"
 _CUT = "text string, removed array<struct<start: int, end: int>>"
 
 
+class Places(NamedTuple):
+    """Where windows start. The variant tells apart different texts of one id, and is 0 for all others."""
+
+    doc_ids: np.ndarray
+    variants: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of_rows(cls, rows: pa.Table | pa.RecordBatch) -> "Places":
+        is_listed = np.repeat(np.array(rows["variants"].is_valid()), pc.list_value_length(rows["starts"]))
+        variants = np.zeros(len(is_listed), np.int64)
+        variants[is_listed] = _flat(rows, "variants")
+        return cls(_flat(rows, "doc_ids"), variants, _flat(rows, "starts"))
+
+    def take(self, chosen: np.ndarray) -> "Places":
+        return Places(*(column[chosen] for column in self))
+
+    def in_order(self) -> "Places":
+        """Each place once, text by text."""
+        ordered = self.take(np.lexsort(self[::-1]))
+        return ordered.take(run_starts(*ordered))
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """For every row of ``docs``: the whole ``row``, ``kept_text``, the ``removed`` intervals and ``n_removed``.
 
     A word of ``text`` goes if it lies in a ``window`` that a document with a smaller ``doc_id`` has too.
     Intervals count words from 0 and exclude their end. Texts may have any length, and keep their white space.
 
-    Repeats within one document stay, and so do those between rows that repeat each other; a ``doc_id`` must
-    name one text. Null texts, texts shorter than a window and rows without ``doc_id`` come back unchanged,
-    and take nothing from others. An empty table gives no rows.
+    Repeats within one document stay. Rows with the same ``doc_id`` take nothing from each other, and each is
+    judged by its own text. Null texts, texts shorter than a window and rows without ``doc_id`` come back
+    unchanged, and take nothing from others. An empty table gives no rows.
     """
-    repeats = broadcast_if_small(repeated_windows(docs, window))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(repeats, "doc_id", "left")
+    texts, n_bytes = _with_variants(docs)
+    repeats = broadcast_if_small(_repeated_windows(texts, window, n_bytes))
+    rows = texts.join(repeats, ["doc_id", "variant"], "left")
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, hashes: pa.Array, runs: pa.Array) -> pa.Array:
@@ -69,31 +97,42 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     )
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Per ``doc_id`` that repeats an earlier one, the ``runs`` of window starts: first, last, first, last...
+def _with_variants(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``row`` with the ``doc_id`` and ``variant`` that name its text; and the bytes of all texts."""
+    rows, digest = docs.select("doc_id", F.struct("*").alias("row")), F.xxhash64("row.text")
+    size, is_shared = F.sum(F.octet_length("row.text")), F.min(digest) != F.max(digest)
+    ids = materialize(rows.groupBy("doc_id").agg(size.alias("size"), is_shared.alias("is_shared")))
+    marked = rows.join(broadcast_if_small(ids.where("is_shared").drop("size")), "doc_id", "left")
+    variant = F.when(F.col("is_shared"), digest).otherwise(0)
+    return marked.select("doc_id", variant.alias("variant"), "row"), ids.agg(F.sum("size")).first()[0] or 0
 
-    Of a window that a document has several times, only one start is listed.
+
+def _repeated_windows(texts: DataFrame, window: int, n_bytes: int) -> DataFrame:
+    """Per text that repeats an earlier one, the ``runs`` of window starts: first, last, first, last...
+
+    Of a window that a text has several times, only one start is listed.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
-    (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
-    partitions = shuffle_partitions(docs.sparkSession)
-    n_buckets = partitions * max(1, math.ceil((size or 0) / TEXT_BYTES_PER_BUCKET / partitions))
+    partitions = shuffle_partitions(texts.sparkSession)
+    n_buckets = partitions * max(1, math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET / partitions))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids, variants = batch["doc_id"].to_numpy(), batch["variant"].to_numpy()
             for rows in blocks(batch["hashes"], BLOCK_WORDS):
-                yield from _deal_windows(batch["doc_id"][rows].to_numpy(), batch["hashes"][rows], window, n_buckets)
+                yield from _deal_windows(ids[rows], variants[rows], batch["hashes"][rows], window, n_buckets)
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, starts in _repeats_in_bucket(parts):
-            yield _by_document(*_in_order(doc_ids, starts), n_buckets)
+        for places in _repeats_in_bucket(parts):
+            yield _by_text(places.in_order(), n_buckets)
 
     def by_bucket(windows: DataFrame) -> GroupedData:
         return windows.repartitionById(partitions, "bucket").groupBy("bucket")
 
-    hashed = docs.select(F.col("doc_id").cast("bigint"), word_hashes("text").alias("hashes"))
+    hashed = texts.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("bigint"), "variant", word_hashes("row.text").alias("hashes")
+    )
     repeats = by_bucket(hashed.mapInArrow(deal, _WINDOWS)).applyInArrow(count, _WINDOWS)
-    return by_bucket(repeats).applyInArrow(_runs_per_document, "doc_id bigint, runs array<int>")
+    return by_bucket(repeats).applyInArrow(_runs_per_text, _RUNS)
 
 
 def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
@@ -104,64 +143,66 @@ def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
     return ((sums[window:] - sums[:-window]) * powers[window - 1 :]).view(np.int64)
 
 
-def _deal_windows(ids: np.ndarray, hashes: pa.ListArray, window: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _deal_windows(
+    ids: np.ndarray, variants: np.ndarray, hashes: pa.ListArray, window: int, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
     values, bounds = hashes.flatten().to_numpy(), offsets(hashes)
     rows = row_numbers(bounds)
     keys = rolling_hashes(values, window, KEY_BASE)
-    places = np.flatnonzero(rows[: len(keys)] == rows[window - 1 :])
-    places = places[np.argsort(keys[places])]
-    is_later = _is_later(keys[places], ids[rows[places]])
-    earliest = places[~is_later]
-    earliest = earliest[run_starts(keys[earliest])]
-    later = places[is_later]
+    starts = np.flatnonzero(rows[: len(keys)] == rows[window - 1 :])
+    starts = starts[np.argsort(keys[starts])]
+    is_later = _is_later(keys[starts], ids[rows[starts]])
+    earliest, later = starts[~is_later], starts[is_later]
+    earliest = earliest[run_starts(keys[earliest], variants[rows[earliest]])]
 
-    def located(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return ids[rows[places]], places - bounds[rows[places]]
+    def located(starts: np.ndarray) -> Places:
+        owners = rows[starts]
+        return Places(ids[owners], variants[owners], (starts - bounds[owners]).astype(np.int32))
 
     # In the order of the texts, the windows of a bucket compress best.
     earliest.sort()
     buckets = (rolling_hashes(values, window, BUCKET_BASE)[earliest] >> 24) % n_buckets
-    yield _bucket_rows(buckets, keys[earliest], *located(earliest))
-    yield _by_document(*located(np.sort(later)), n_buckets)
+    yield _bucket_rows(buckets, keys[earliest], located(earliest))
+    yield _by_text(located(np.sort(later)), n_buckets)
 
 
-def _by_document(doc_ids: np.ndarray, starts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    scattered = (doc_ids.view(np.uint64) * np.uint64(KEY_BASE)).view(np.int64) >> 24
-    return _bucket_rows(scattered % n_buckets, None, doc_ids, starts)
+def _by_text(places: Places, n_buckets: int) -> pa.RecordBatch:
+    scattered = ((places.doc_ids ^ places.variants).view(np.uint64) * np.uint64(KEY_BASE)).view(np.int64) >> 24
+    return _bucket_rows(scattered % n_buckets, None, places)
 
 
-def _bucket_rows(
-    buckets: np.ndarray, keys: np.ndarray | None, doc_ids: np.ndarray, starts: np.ndarray
-) -> pa.RecordBatch:
+def _bucket_rows(buckets: np.ndarray, keys: np.ndarray | None, places: Places) -> pa.RecordBatch:
     buckets, order = np.divmod(np.sort(buckets << 32 | np.arange(len(buckets))), 1 << 32)
     cuts = np.append(np.flatnonzero(run_starts(buckets)), len(order))
+    left_out = pa.nulls(len(cuts) - 1, pa.list_(pa.int64()))
     return pa.record_batch({
         "bucket": buckets[cuts[:-1]].astype(np.int32),
-        "keys": pa.nulls(len(cuts) - 1, pa.list_(pa.int64())) if keys is None else cut_lists(keys[order], cuts),
-        "doc_ids": cut_lists(doc_ids[order], cuts),
-        "starts": cut_lists(starts[order].astype(np.int32), cuts),
+        "keys": left_out if keys is None else cut_lists(keys[order], cuts),
+        "doc_ids": cut_lists(places.doc_ids[order], cuts),
+        "variants": cut_lists(places.variants[order], cuts) if places.variants.any() else left_out,
+        "starts": cut_lists(places.starts[order], cuts),
     })
 
 
-def _repeats_in_bucket(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The documents and starts of the windows that an earlier document has too.
+def _repeats_in_bucket(parts: Iterator[pa.RecordBatch]) -> Iterator[Places]:
+    """The places of the windows that an earlier document has too.
 
-    Only the earliest window of each key is held on to, so a hot key takes no more memory than any other.
+    Only the windows of a key's earliest id are held on to, so a hot key takes no more memory than any other.
     """
     held, n_new = [], 0
 
-    def settle() -> tuple[np.ndarray, np.ndarray]:
-        keys, doc_ids, starts = map(np.concatenate, zip(*held))
-        order = np.argsort(keys)
-        is_later = _is_later(keys[order], doc_ids[order])
-        earliest, later = order[~is_later], order[is_later]
-        held[:] = [(keys[earliest], doc_ids[earliest], starts[earliest])]
-        return doc_ids[later], starts[later]
+    def settle() -> Places:
+        keys, *columns = map(np.concatenate, zip(*held))
+        places, order = Places(*columns), np.argsort(keys)
+        is_later = _is_later(keys[order], places.doc_ids[order])
+        earliest = order[~is_later]
+        held[:] = [(keys[earliest], *places.take(earliest))]
+        return places.take(order[is_later])
 
     for part in parts:
         known, unknown = part.filter(part["keys"].is_null()), part.filter(part["keys"].is_valid())
-        yield _flat(known, "doc_ids"), _flat(known, "starts")
-        held.append([_flat(unknown, name) for name in ("keys", "doc_ids", "starts")])
+        yield Places.of_rows(known)
+        held.append((_flat(unknown, "keys"), *Places.of_rows(unknown)))
         n_new += len(held[-1][0])
         if n_new >= BLOCK_WORDS:
             yield settle()
@@ -170,25 +211,19 @@ def _repeats_in_bucket(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.nda
         yield settle()
 
 
-def _runs_per_document(repeats: pa.Table) -> pa.Table:
-    doc_ids, starts = _in_order(_flat(repeats, "doc_ids"), _flat(repeats, "starts"))
-    firsts = np.flatnonzero(run_starts(doc_ids, starts - np.arange(len(starts))))
+def _runs_per_text(repeats: pa.Table) -> pa.Table:
+    doc_ids, variants, starts = Places.of_rows(repeats).in_order()
+    firsts = np.flatnonzero(run_starts(doc_ids, variants, starts - np.arange(len(starts))))
     lasts = np.append(firsts[1:], len(starts)) - 1
-    documents = np.flatnonzero(run_starts(doc_ids[firsts]))
-    runs = cut_lists(starts[np.column_stack([firsts, lasts]).ravel()], 2 * np.append(documents, len(firsts)))
-    return pa.table({"doc_id": doc_ids[firsts[documents]], "runs": runs})
+    texts = np.flatnonzero(run_starts(doc_ids[firsts], variants[firsts]))
+    runs = cut_lists(starts[np.column_stack([firsts, lasts]).ravel()], 2 * np.append(texts, len(firsts)))
+    return pa.table({"doc_id": doc_ids[firsts[texts]], "variant": variants[firsts[texts]], "runs": runs})
 
 
 def _flat(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     return pc.list_flatten(table[name]).to_numpy()
 
 
-def _in_order(doc_ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((starts, doc_ids))
-    order = order[run_starts(doc_ids[order], starts[order])]
-    return doc_ids[order], starts[order]
-
-
 def _is_later(sorted_keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """Whether a document with a smaller id has the same key."""
     is_first = run_starts(sorted_keys)

@@ -56,6 +56,16 @@ def test_a_passage_in_a_third_of_the_documents_and_odd_rows(spark):
     assert removals(spark, [], 50) == []
 
 
+@pytest.mark.parametrize(("block_words", "small_rows"), [(50, 1), (100_000, 1_000)])
+def test_different_texts_with_one_id_are_each_judged_by_their_own_words(spark, monkeypatch, block_words, small_rows):
+    monkeypatch.setattr(substrings, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(distribution, "MAX_SMALL_ROWS", small_rows)
+    rng = random.Random(7)
+    rows = [(40 if n % 3 == 0 else n, " ".join(rng.choices("abcd", k=rng.randrange(40)))) for n in range(90)]
+    rows += [(40, None), (40, ""), rows[3], (1, rows[2][1])]
+    assert unordered(removals(spark, rows, 6)) == unordered(plain_removals(rows, 6))
+
+
 def test_windows_are_judged_on_the_input_and_white_space_is_kept(spark):
     rows = [(1, "a b c"), (2, "a b c d e"), (3, "x\n\ny c d  e z\tw"), (4, " untouched \n")]
     kept = dict(remove_repeated_passages(table(spark, rows), 3).select("row.doc_id", "kept_text").collect())
@@ -64,7 +74,7 @@ def test_windows_are_judged_on_the_input_and_white_space_is_kept(spark):
 
 def test_a_window_leaves_a_block_once_however_often_it_occurs():
     hashes = pa.array([[7] * 500] * 200, pa.list_(pa.int64()))
-    with_keys, _ = substrings._deal_windows(np.arange(200), hashes, 50, 16)
+    with_keys, _ = substrings._deal_windows(np.arange(200), np.zeros(200, np.int64), hashes, 50, 16)
     assert len(with_keys["keys"].flatten()) == 1
 
 
