@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from presslens.llm.batches import blockwise, offsets
 from presslens.llm.components import connected_components
 from presslens.llm.words import ascii_lower, shingles, words
-from presslens.operators.distribution import lookup, salted_lookup, shuffle_partitions
+from presslens.operators.distribution import lookup, salted_lookup, shuffle_partitions, with_group_minimum
 from presslens.sources.storage import materialize
 
 BITS = 64
@@ -37,17 +37,19 @@ def near_copy_classes(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """For every row of ``doc_id`` and ``text``: ``fingerprint``, and ``component_id``, the smallest id reached.
 
     Fingerprints link at ``max_distance`` or fewer differing bits. Equal ones are searched for once, however
-    many documents have them, and texts without words all have 0. Repeated rows each get their row. A row
-    without ``doc_id`` links nothing and has a null ``component_id``. An empty table gives no rows.
+    many documents have them, and texts without words all have 0. Repeated rows each get their row, and a
+    shared ``doc_id`` does not link different texts. A row without ``doc_id`` links nothing and has a null
+    ``component_id``. An empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     has_id = F.col("doc_id").isNotNull()
-    firsts = materialize(prints.where(has_id).groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(near_links(firsts, max_distance))
-    classes = firsts.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("class")
+    firsts = materialize(prints.where(has_id).groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    nodes = firsts.withColumn("node", F.col("fingerprint"))
+    members = nodes.join(connected_components(near_links(nodes, max_distance)), "node", "left").select(
+        "fingerprint", "first", F.coalesce("component", "node").alias("component")
     )
-    return salted_lookup(prints, classes, ["fingerprint"], ["doc_id"]).select(
+    classes = with_group_minimum(members, "component", "first", "class", shuffle_partitions(docs.sparkSession))
+    return salted_lookup(prints, classes.select("fingerprint", "class"), ["fingerprint"], ["doc_id"]).select(
         "doc_id", "fingerprint", F.when(has_id, F.col("class")).alias("component_id")
     )
 
@@ -55,14 +57,15 @@ def near_copy_classes(docs: DataFrame, shingle_words: int = 3, max_distance: int
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each class of near copies.
 
-    Of rows that share that id, the one that sorts first stays. Rows without ``doc_id`` all stay.
+    If several rows of a class have that id, one stays, the same in every run. Rows without ``doc_id`` all
+    stay, and texts without words form one class. An empty table gives no rows.
     """
-    classes = near_copy_classes(docs, shingle_words, max_distance)
+    name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    rows = docs.select(name.alias("doc_id"), F.struct("*").alias("row"))
+    classes = near_copy_classes(rows.select("doc_id", "row.text"), shingle_words, max_distance)
     keepers = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).where(F.col("doc_id").isNotNull())
-    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("row")))
-    kept = ranked.where(F.col("place") == 1).join(keepers, "doc_id", "left_semi").select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    once = rows.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return once.join(keepers, "doc_id", "left_semi").select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def near_links(prints: DataFrame, max_distance: int, max_bucket: int = 32) -> DataFrame:

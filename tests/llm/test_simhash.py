@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from presslens.llm.components import connected_components
-from presslens.llm.simhash import drop_near_copies, near_copy_classes, near_links
+from presslens.llm.simhash import drop_near_copies, fingerprints, near_copy_classes, near_links
 from tests.llm.support import ODD_TEXTS, plain_words, prose, table, unordered
 
 
@@ -81,6 +81,26 @@ def test_the_first_of_each_class_stays_once(spark):
     assert unordered(kept.select("doc_id", "text").collect()) == unordered([rows[1], *rows[3:5], rows[6]])
 
 
+def test_a_shared_id_neither_links_nor_loses_different_texts(spark):
+    rng = random.Random(9)
+    text, other, third = prose(rng, 400), prose(rng, 60), prose(rng, 60)
+    edits = table(spark, enumerate([text] + [f"{text} {prose(rng, 1)}" for _ in range(30)]))
+    prints = dict(fingerprints(edits.selectExpr("text AS doc_id", "text")).collect())
+    edited = min(edit for edit, value in prints.items() if ((value ^ prints[text]) % 2**64).bit_count() in (1, 2))
+    rows = [(1, text), (2, edited), (2, other), (2, third), (3, other)]
+
+    classes = near_copy_classes(table(spark, rows)).select("doc_id", "component_id")
+    assert unordered(classes.collect()) == [(1, 1), (2, 1), (2, 2), (2, 2), (3, 2)]
+    kept = drop_near_copies(table(spark, rows)).select("doc_id", "text")
+    assert unordered(kept.collect()) == unordered([rows[0], *rows[2:4]])
+
+
+def test_rows_with_columns_that_have_no_order_are_kept_once(spark):
+    docs = table(spark, [(1, "a", "y"), (1, "a", "x")], "doc_id bigint, text string, source string")
+    kept = drop_near_copies(docs.selectExpr("doc_id", "text", "map('source', source) AS meta"))
+    assert unordered(kept.collect()) == [(1, "a", {"source": "x"})]
+
+
 @pytest.mark.parametrize(("n_steps", "n_leaves"), [(20, 20), (120, 600)])
 def test_components_of_a_long_path_and_a_hub(spark, n_steps, n_leaves):
     path = random.Random(4).sample(range(n_steps), n_steps)
