@@ -1,18 +1,13 @@
-"""Command line: ``presslens JOB --option value ...``, with one sub-command per job.
-
-A job's options are the parameters of its function, and its help is that function's docstring.
-"""
+"""Command line: ``presslens JOB --option value ...``, with one sub-command per job."""
 
 import argparse
-import inspect
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presslens.commands import Job, add_jobs, run_job, summary
 from presslens.jobs import corpus, evaluation, ingest, scoring, token_table, training
 from presslens.plans.catalog import PLANS
-from presslens.session import build_session
 from presslens.sources.storage import Workspace
 from presslens.streaming import articles, metrics
 
@@ -22,7 +17,7 @@ def run_plan(spark: SparkSession, name: str, data_dir: str, output: str) -> Data
     return Workspace(spark, output).write(name, PLANS[name](spark, data_dir))
 
 
-JOBS: Sequence[Callable[..., DataFrame]] = (
+JOBS: Sequence[Job] = (
     ingest.ingest_articles,
     ingest.ingest_claims,
     corpus.build_corpus,
@@ -54,42 +49,17 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="presslens", description="News-credibility analytics on Spark.")
-    parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
-    parser.add_argument("--show", type=int, default=10, help="rows of the result to print (default 10)")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
+    commands = add_jobs(parser, JOBS)
     commands.add_parser("list-plans", help="List the analyses that run-plan knows.").set_defaults(job=None)
-    for job in JOBS:
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=_summary(job), description=job.__doc__.replace("``", "")
-        )
-        command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            required = parameter.default is parameter.empty
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                type=parameter.annotation,
-                required=required,
-                default=parameter.default,
-                help=None if required else f"default: {parameter.default}",
-            )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    job, master, show = options.pop("job"), options.pop("master"), options.pop("show")
-    if job is None:
-        print("\n".join(f"{name:30}{_summary(plan)}" for name, plan in PLANS.items()))
+    if options["job"] is None:
+        print("\n".join(f"{name:30}{summary(plan)}" for name, plan in PLANS.items()))
         return
-    if job is run_plan and options["name"] not in PLANS:
+    if options["job"] is run_plan and options["name"] not in PLANS:
         parser.error(f"there is no plan {options['name']!r}; see list-plans")
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("presslens").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
-    if show:
-        result.show(show)
-
-
-def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0].replace("``", "")
+    run_job(**options)
