@@ -4,14 +4,18 @@ Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of input
 return the documents that they keep.
 """
 
+import argparse
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslens.commands import add_jobs, run_job
 from presslens.llm.language import LanguageModel
-from presslens.llm.packing import pack_documents
+from presslens.llm.packing import assemble_sequences, pack_documents
 from presslens.llm.queries import END_OF_DOCUMENT, TOKENIZER_FILE
 from presslens.llm.simhash import drop_near_copies
-from presslens.llm.substrings import remove_repeated_passages
+from presslens.llm.substrings import trim_documents
 from presslens.llm.tables import read_table
 from presslens.llm.tokenizing import library_encoder, vocabulary_file
 from presslens.llm.toxicity import THRESHOLD, ToxicityModel
@@ -46,10 +50,7 @@ def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has too. A document that loses all its words goes."""
-    trimmed = remove_repeated_passages(_documents(docs))
-    left = trimmed.where((F.col("n_removed") == 0) | (F.col("kept_text") != ""))
-    row = F.col("row").withField("text", F.col("kept_text"))
-    return left.select(row.withField("n_chars", F.length("kept_text").cast("bigint")).alias("row")).select("row.*")
+    return trim_documents(_documents(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,12 +69,38 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is stored in the shared folder and read from there."""
-    work = Workspace.fresh(spark, "corpus-pipeline")
-    docs = read_table(spark, sf_dir, "documents")
+    return _apply_stages(Workspace.fresh(spark, "corpus-pipeline"), sf_dir)
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Store every stage and the padded ``sequences`` in ``output``, and report what each step left in ``funnel``.
+
+    A restart continues after the last finished table, so other input needs another ``output``.
+    """
+    work = Workspace(spark, output, resuming=True)
+    work.write("sequences", assemble_sequences(_apply_stages(work, data_dir), END_OF_DOCUMENT))
+
+    steps = {"input": read_table(spark, data_dir, "documents")} | {name: work.read(name) for name, _ in STAGES[:-1]}
+    sizes = F.count("*").alias("n_documents"), F.zeroifnull(F.sum(F.octet_length("text"))).alias("text_bytes")
+    rows = (
+        docs.agg(F.lit(step).alias("step"), F.lit(name).alias("stage"), *sizes)
+        for step, (name, docs) in enumerate(steps.items())
+    )
+    return work.report("funnel", reduce(DataFrame.union, rows).orderBy("step"))
+
+
+def _apply_stages(work: Workspace, data_dir: str) -> DataFrame:
+    docs = read_table(work.spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = work.write(name, stage(spark, docs, sf_dir))
+        docs = work.stage(name, partial(stage, work.spark, docs, data_dir))
     return docs
 
 
 def _documents(docs: DataFrame) -> DataFrame:
     return spread(docs.select(*COLUMNS), "doc_id")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    add_jobs(parser, [prepare_corpus])
+    run_job(**vars(parser.parse_args()))

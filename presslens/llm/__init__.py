@@ -10,6 +10,7 @@
 ``substrings``  removal of passages that an earlier document has too
 ``bpe``         byte-level BPE encoding and decoding
 ``packing``     documents into training sequences of fixed length
+``jobs``        each of them as a job that reads and writes tables; also ``python -m presslens.llm``
 ``queries``     each of them applied to a folder of tables
 
 Operators read only the columns that their docstrings name, so other columns never clash with theirs.

@@ -30,6 +30,7 @@ FEATURE_BITS = 17
 MIN_SCRIPT_SHARE = 0.02
 # No word counts for more nats than this, so that one name or code cannot force a switch.
 MAX_WORD_EVIDENCE = 5.0
+SWITCH_PENALTY = 12.0
 
 _N_FEATURES = 1 << FEATURE_BITS
 _UNSEEN_SHARE = 0.01
@@ -74,7 +75,7 @@ class LanguageModel:
         uses_script = letters > MIN_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
         return cls(tuple(languages), weights, uses_script, cut_words)
 
-    def identify(self, text: Column | str, switch_penalty: float = 12.0) -> Column:
+    def identify(self, text: Column | str, switch_penalty: float = SWITCH_PENALTY) -> Column:
         """``lang``, ``score`` and ``spans`` of a whole text of any length, from that text alone and without a shuffle.
 
         Spans count code points from 0 and exclude their end. ``lang`` is the language whose spans have the

@@ -97,6 +97,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     )
 
 
+def trim_documents(docs: DataFrame, window: int = 50) -> DataFrame:
+    """``docs`` with ``text`` and ``n_chars`` as :func:`remove_repeated_passages` leaves them.
+
+    A document that loses all its words goes; one that never had any stays.
+    """
+    trimmed = remove_repeated_passages(docs, window)
+    left = trimmed.where((F.col("n_removed") == 0) | (F.col("kept_text") != ""))
+    row = F.col("row").withField("text", F.col("kept_text"))
+    return left.select(row.withField("n_chars", F.length("kept_text").cast("bigint")).alias("row")).select("row.*")
+
+
 def _with_variants(docs: DataFrame) -> tuple[DataFrame, int]:
     """Each ``row`` with the ``doc_id`` and ``variant`` that name its text; and the bytes of all texts."""
     rows, digest = docs.select("doc_id", F.struct("*").alias("row")), F.xxhash64("row.text")

@@ -10,11 +10,18 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
+    "redirects": "source string, target string",
+    "url_rules": "action string, rule string",
 }
 
 
+def read_stored(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The Parquet data at ``path`` with the columns of table ``name``. Columns that it lacks are null."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(Tables(spark, data_dir).path(name))
+    return read_stored(spark, name, Tables(spark, data_dir).path(name))
 
 
 def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

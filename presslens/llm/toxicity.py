@@ -22,6 +22,7 @@ from presslens.sources.storage import materialize
 # The models' words are pieces of up to five letters, so that the forms of one stem share their evidence.
 TOKEN = r"[\p{L}\p{M}\p{N}]{1,5}"
 THRESHOLD = 0.3
+MAX_BYTES_PER_CLASS = 48 << 20
 
 DISCOUNT = 0.75
 # An expression is distinctive from this count on, if its likelihood-ratio statistic is one that chance
@@ -117,7 +118,7 @@ class ToxicityModel:
     intercept: float = _PRIOR_CURVE[1]
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_bytes_per_class: int = 48 << 20) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_bytes_per_class: int = MAX_BYTES_PER_CLASS) -> "ToxicityModel":
         """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
         A class with more than ``max_bytes_per_class`` of text is sampled down to about that, whole texts

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from presslens.llm.tables import SCHEMAS, read_table
@@ -56,6 +57,29 @@ def test_stages_take_null_ids_repeated_rows_and_clashing_columns(spark, empty_co
     assert corpus_pipeline.pack(spark, docs, empty_corpus).count() == 4
 
 
+def test_a_restart_continues_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    text, stages, output = prose(random.Random(23), 60), corpus_pipeline.STAGES, str(tmp_path / "out")
+    documents = [{"doc_id": n, "text": content, "lang": "aa"} for n, content in enumerate([text, text, "12"])]
+    data_dir = write_corpus(tmp_path, documents=documents)
+
+    def fail(*arguments):
+        raise OSError("made up for the test")
+
+    failing = [(name, fail) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(OSError):
+        corpus_pipeline.prepare_corpus(spark, data_dir, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    assert unordered(corpus_pipeline.prepare_corpus(spark, data_dir, output).collect()) == [
+        (0, "input", 3, 2 * len(text) + 2),
+        (1, "toxicity", 3, 2 * len(text) + 2),
+        (2, "language_id", 2, 2 * len(text)),
+        (3, "simhash_near_dedup", 1, len(text)),
+        (4, "substring_dedup", 1, len(text)),
+    ]
+    assert Workspace(spark, output).read("sequences").first().n_tokens == len(document_ids(text))
+
+
 @runs(corpus_pipeline.run, "odd_corpus", "empty_corpus")
 def test_the_whole_run_copes_with_odd_and_empty_tables(result, data):
     assert bool(assert_gapless(result.rows, 2048)) == (data == "odd_corpus")
