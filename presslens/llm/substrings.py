@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from presslens.llm.batches import blocks, cut_lists, offsets, row_numbers, run_starts
+from presslens.llm.joins import sparse_lookup
 from presslens.llm.words import WORD, word_hashes
 from presslens.operators.distribution import broadcast_if_small, shuffle_partitions
 from presslens.sources.storage import materialize
@@ -73,8 +74,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     unchanged, and take nothing from others. An empty table gives no rows.
     """
     texts, n_bytes = _with_variants(docs)
-    repeats = broadcast_if_small(_repeated_windows(texts, window, n_bytes))
-    rows = texts.join(repeats, ["doc_id", "variant"], "left")
+    rows = sparse_lookup(texts, _repeated_windows(texts, window, n_bytes), ["doc_id", "variant"])
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, hashes: pa.Array, runs: pa.Array) -> pa.Array:
