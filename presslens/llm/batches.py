@@ -89,6 +89,32 @@ def distinct(values: pa.Array | np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
+def cut_byte_planes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like :func:`cut_lists`, but a row is all first bytes of its integers, then all second bytes, and so on.
+
+    Integers of similar size thus form long runs of equal bytes, which a shuffle compresses to almost nothing.
+    """
+    data, width = np.empty(values.nbytes, np.uint8), values.itemsize
+    for plane, slots in enumerate(_plane_slots(bounds, width)):
+        data[slots] = values.view(np.uint8)[plane::width]
+    return cut_bytes(data, bounds * width).cast(pa.binary())
+
+
+def join_byte_planes(rows: pa.Array, kind: type[np.integer]) -> np.ndarray:
+    """The integers of all rows that :func:`cut_byte_planes` made."""
+    data, width = content(rows), np.dtype(kind).itemsize
+    values = np.empty(len(data), np.uint8)
+    for plane, slots in enumerate(_plane_slots(offsets(rows) // width, width)):
+        values[plane::width] = data[slots]
+    return values.view(kind)
+
+
+def _plane_slots(bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    rows = row_numbers(bounds)
+    firsts, lengths = np.arange(len(rows)) + bounds[rows] * (width - 1), np.diff(bounds)[rows]
+    return (firsts + plane * lengths for plane in range(width))
+
+
 def _stored_offsets(array: pa.Array) -> np.ndarray:
     kind = array.type
     is_wide = pa.types.is_large_string(kind) or pa.types.is_large_binary(kind) or pa.types.is_large_list(kind)

@@ -2,7 +2,7 @@
 
 Every window of consecutive words gets a Rabin-Karp hash. A task first settles the repeats among the
 documents at hand, so even a passage in a third of the corpus leaves it once per block. The other windows
-are shuffled to buckets, about 13 bytes each, where the documents that share a hash are counted. Only the
+are shuffled to buckets, about 11 bytes each, where the documents that share a hash are counted. Only the
 positions of repeats come back, and merge into maximal intervals.
 
 A second hash chooses the bucket, and buckets grow in number with the corpus. So the chance that a window
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from presslens.llm.batches import blocks, cut_lists, offsets, row_numbers, run_starts
+from presslens.llm.batches import blocks, cut_byte_planes, cut_lists, join_byte_planes, offsets, row_numbers, run_starts
 from presslens.llm.joins import sparse_lookup
 from presslens.llm.words import WORD, word_hashes
 from presslens.operators.distribution import broadcast_if_small, shuffle_partitions
@@ -34,8 +34,8 @@ TEXT_BYTES_PER_BUCKET = 6 << 20
 BLOCK_WORDS = 1 << 20
 
 # A row holds many windows. Without keys, they are known to be repeats, and their text picks the bucket.
-# Variants are left out where all are 0.
-_WINDOWS = "bucket int, keys array<bigint>, doc_ids array<bigint>, variants array<bigint>, starts array<int>"
+# The places are byte planes, and variants are left out where all are 0.
+_WINDOWS = "bucket int, keys array<bigint>, doc_ids binary, variants binary, starts binary"
 _RUNS = "doc_id bigint, variant bigint, runs array<int>"
 _CUT = "text string, removed array<struct<start: int, end: int>>"
 
@@ -48,11 +48,12 @@ class Places(NamedTuple):
     starts: np.ndarray
 
     @classmethod
-    def of_rows(cls, rows: pa.Table | pa.RecordBatch) -> "Places":
-        is_listed = np.repeat(np.array(rows["variants"].is_valid()), pc.list_value_length(rows["starts"]))
-        variants = np.zeros(len(is_listed), np.int64)
-        variants[is_listed] = _flat(rows, "variants")
-        return cls(_flat(rows, "doc_ids"), variants, _flat(rows, "starts"))
+    def of_rows(cls, rows: pa.RecordBatch) -> "Places":
+        doc_ids = join_byte_planes(rows["doc_ids"], np.int64)
+        is_listed = np.array(rows["variants"].is_valid())[row_numbers(offsets(rows["doc_ids"]) // doc_ids.itemsize)]
+        variants = np.zeros_like(doc_ids)
+        variants[is_listed] = join_byte_planes(rows["variants"], np.int64)
+        return cls(doc_ids, variants, join_byte_planes(rows["starts"], np.int32))
 
     def take(self, chosen: np.ndarray) -> "Places":
         return Places(*(column[chosen] for column in self))
@@ -185,13 +186,13 @@ def _by_text(places: Places, n_buckets: int) -> pa.RecordBatch:
 def _bucket_rows(buckets: np.ndarray, keys: np.ndarray | None, places: Places) -> pa.RecordBatch:
     buckets, order = np.divmod(np.sort(buckets << 32 | np.arange(len(buckets))), 1 << 32)
     cuts = np.append(np.flatnonzero(run_starts(buckets)), len(order))
-    left_out = pa.nulls(len(cuts) - 1, pa.list_(pa.int64()))
+    n_rows, has_variants = len(cuts) - 1, places.variants.any()
     return pa.record_batch({
         "bucket": buckets[cuts[:-1]].astype(np.int32),
-        "keys": left_out if keys is None else cut_lists(keys[order], cuts),
-        "doc_ids": cut_lists(places.doc_ids[order], cuts),
-        "variants": cut_lists(places.variants[order], cuts) if places.variants.any() else left_out,
-        "starts": cut_lists(places.starts[order], cuts),
+        "keys": pa.nulls(n_rows, pa.list_(pa.int64())) if keys is None else cut_lists(keys[order], cuts),
+        "doc_ids": cut_byte_planes(places.doc_ids[order], cuts),
+        "variants": cut_byte_planes(places.variants[order], cuts) if has_variants else pa.nulls(n_rows, pa.binary()),
+        "starts": cut_byte_planes(places.starts[order], cuts),
     })
 
 
@@ -223,7 +224,7 @@ def _repeats_in_bucket(parts: Iterator[pa.RecordBatch]) -> Iterator[Places]:
 
 
 def _runs_per_text(repeats: pa.Table) -> pa.Table:
-    doc_ids, variants, starts = Places.of_rows(repeats).in_order()
+    doc_ids, variants, starts = Places.of_rows(*repeats.combine_chunks().to_batches()).in_order()
     firsts = np.flatnonzero(run_starts(doc_ids, variants, starts - np.arange(len(starts))))
     lasts = np.append(firsts[1:], len(starts)) - 1
     texts = np.flatnonzero(run_starts(doc_ids[firsts], variants[firsts]))

@@ -6,8 +6,11 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from presslens.llm import substrings
+from presslens.llm.batches import bounds_of, cut_byte_planes, join_byte_planes
 from presslens.llm.substrings import remove_repeated_passages, rolling_hashes
 from presslens.operators import distribution
 from tests.llm.support import ODD_TEXTS, plain_words, prose, table, unordered
@@ -78,6 +81,13 @@ def test_a_window_leaves_a_block_once_however_often_it_occurs():
     assert len(with_keys["keys"].flatten()) == 1
 
 
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1)), min_size=1))
+def test_each_row_of_byte_planes_gives_back_its_integers(rows):
+    planes = cut_byte_planes(np.array(sum(rows, []), np.int64), bounds_of(list(map(len, rows))))
+    assert [join_byte_planes(planes[at : at + 1], np.int64).tolist() for at in range(len(rows))] == rows
+    assert join_byte_planes(planes, np.int64).tolist() == sum(rows, [])
+
+
 def test_rolling_hashes_are_polynomials():
     values, base = np.random.default_rng(6).integers(0, 2**63, 30), substrings.KEY_BASE
     expected = [sum(int(v) * base ** (3 - n) for n, v in enumerate(values[at : at + 4])) % 2**64 for at in range(27)]
