@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from presslens.llm.batches import blockwise, offsets
 from presslens.llm.components import connected_components
+from presslens.llm.joins import sparse_lookup
 from presslens.llm.words import ascii_lower, shingles, words
-from presslens.operators.distribution import lookup, salted_lookup, shuffle_partitions, with_group_minimum
+from presslens.operators.distribution import (
+    broadcast_if_small,
+    lookup,
+    salted_lookup,
+    shuffle_partitions,
+    with_group_minimum,
+)
 from presslens.sources.storage import materialize
 
 BITS = 64
@@ -63,9 +70,15 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("digest")))
     rows = docs.select(name.alias("doc_id"), F.struct("*").alias("row"))
     classes = near_copy_classes(rows.select("doc_id", "row.text"), shingle_words, max_distance)
-    keepers = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    once = rows.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return once.join(keepers, "doc_id", "left_semi").select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
+    verdicts = classes.dropna(subset="doc_id").groupBy("doc_id").agg(is_first, F.count("*").alias("n_rows"))
+    exceptions = materialize(verdicts.where(~F.col("is_first") | (F.col("n_rows") > 1)).drop("n_rows"))
+
+    # Most rows are the first of their class and occur once. They are written from where they are read.
+    single = sparse_lookup(rows, exceptions, ["doc_id"]).where(F.col("is_first").isNull())
+    repeated = rows.join(broadcast_if_small(exceptions.where("is_first")), "doc_id", "left_semi")
+    once = repeated.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return single.select("row.*").union(once.select("row.*"))
 
 
 def near_links(prints: DataFrame, max_distance: int, max_bucket: int = 32) -> DataFrame:
