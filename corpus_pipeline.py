@@ -16,10 +16,9 @@ from presslens.llm.packing import assemble_sequences, pack_documents
 from presslens.llm.queries import END_OF_DOCUMENT, TOKENIZER_FILE
 from presslens.llm.simhash import drop_near_copies
 from presslens.llm.substrings import trim_documents
-from presslens.llm.tables import read_table
+from presslens.llm.tables import read_table, spread_texts
 from presslens.llm.tokenizing import library_encoder, vocabulary_file
 from presslens.llm.toxicity import THRESHOLD, ToxicityModel
-from presslens.operators.distribution import spread
 from presslens.sources.storage import Workspace
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -97,7 +96,7 @@ def _apply_stages(work: Workspace, data_dir: str) -> DataFrame:
 
 
 def _documents(docs: DataFrame) -> DataFrame:
-    return spread(docs.select(*COLUMNS), "doc_id")
+    return spread_texts(docs.select(*COLUMNS))
 
 
 if __name__ == "__main__":

@@ -12,10 +12,9 @@ from presslens.llm.language import SWITCH_PENALTY, LanguageModel
 from presslens.llm.packing import assemble_sequences, pack_documents
 from presslens.llm.simhash import drop_near_copies
 from presslens.llm.substrings import trim_documents
-from presslens.llm.tables import read_stored
+from presslens.llm.tables import read_stored, spread_texts
 from presslens.llm.tokenizing import library_encoder
 from presslens.llm.url_filter import judge_pages
-from presslens.operators.distribution import spread
 from presslens.sources.storage import Workspace
 
 _RULE_REPORT = "rule string, accuracy double, bad_weight double, good_weight double"
@@ -119,4 +118,4 @@ def pack_sequences(
 
 
 def _documents(spark: SparkSession, path: str) -> DataFrame:
-    return spread(read_stored(spark, "documents", path), "doc_id")
+    return spread_texts(read_stored(spark, "documents", path))

@@ -10,7 +10,7 @@ from presslens.llm.packing import pack_documents
 from presslens.llm.quality import judge_quality
 from presslens.llm.simhash import near_copy_classes
 from presslens.llm.substrings import remove_repeated_passages
-from presslens.llm.tables import fold, read_table, spread_table
+from presslens.llm.tables import fold, read_documents, read_table
 from presslens.llm.tokenizing import library_encoder, vocabulary_file
 from presslens.llm.toxicity import THRESHOLD, ToxicityModel
 from presslens.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
@@ -32,7 +32,7 @@ URL_RULES = (
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are fit to train on, with the main counts and the probability behind each verdict."""
-    verdicts, _ = judge_quality(spread_table(spark, data_dir, "documents"))
+    verdicts, _ = judge_quality(read_documents(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality")
 
@@ -55,14 +55,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     encoder = library_encoder(vocabulary_file(TOKENIZER_FILE))
-    pieces = pack_documents(spread_table(spark, data_dir, "documents"), encoder, END_OF_DOCUMENT)
+    pieces = pack_documents(read_documents(spark, data_dir), encoder, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents. The labels of a quarter are held out, so that they can measure the model."""
-    docs, held_out = spread_table(spark, data_dir, "documents"), fold(4).eqNullSafe(2)
+    docs, held_out = read_documents(spark, data_dir), fold(4).eqNullSafe(2)
     model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of all documents. A third are held out, so that they can measure the model."""
-    docs, held_out = spread_table(spark, data_dir, "documents"), fold(3).eqNullSafe(1)
+    docs, held_out = read_documents(spark, data_dir), fold(3).eqNullSafe(1)
     model = LanguageModel.fit(docs.where(~held_out))
     return docs.select("doc_id", model.identify("text").alias("found")).select(
         "doc_id",
@@ -83,7 +83,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, and a digest of the rest."""
-    trimmed = remove_repeated_passages(spread_table(spark, data_dir, "documents").select("doc_id", "text"))
+    trimmed = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
     return trimmed.select("row.doc_id", "n_removed", words("kept_text").alias("kept")).select(
         "doc_id",
         (F.size("kept") + F.col("n_removed")).alias("n_words"),
@@ -99,14 +99,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document, and the first document of its class of near copies."""
-    classes = near_copy_classes(spread_table(spark, data_dir, "documents"))
+    classes = near_copy_classes(read_documents(spark, data_dir))
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded bytes let others compare."""
     codec = BytePairCodec.load(vocabulary_file(RANK_FILE))
-    coded = spread_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    coded = read_documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("trip"))
     return coded.select(
         "doc_id",
         F.size("trip.ids").cast("bigint").alias("n_tokens"),

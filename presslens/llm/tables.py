@@ -14,6 +14,9 @@ SCHEMAS = {
     "url_rules": "action string, rule string",
 }
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
+
 
 def read_stored(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The Parquet data at ``path`` with the columns of table ``name``. Columns that it lacks are null."""
@@ -24,10 +27,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_stored(spark, name, Tables(spark, data_dir).path(name))
 
 
-def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table laid out for costly work on each row: on all cores, even if it is one small file."""
-    table = read_table(spark, data_dir, name)
-    return spread(table, table.columns[0])
+def spread_texts(docs: DataFrame) -> DataFrame:
+    """Lay documents out for costly work on each text: on all cores, and in small Arrow batches.
+
+    A task holds several times its batch outside the heap, which at Spark's default size is hundreds of MB.
+    So this lowers the size for the session, unless the session has chosen one itself.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return spread(docs, "doc_id")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_texts(read_table(spark, data_dir, "documents"))
 
 
 def fold(folds: int) -> Column:
