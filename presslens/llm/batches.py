@@ -19,11 +19,18 @@ def blockwise(start: Callable[[], BlockFunction], column: Column, result_type: s
             function = function or start()
             for rows in blocks(array, block_size):
                 yield function(array[rows])
+        release_memory()
 
     # The mark only keeps the optimizer from running the function once for every use of its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(column)
 
 
+def release_memory() -> None:
+    """Hand freed memory back after a task. Spark keeps the worker, and with it all that its allocators hold."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def blocks(array: pa.Array, size: int) -> Iterator[slice]:
     """Runs of rows with at most ``size`` bytes or list items in all. A larger row is a run of its own."""
     bounds = offsets(array)
@@ -110,9 +117,11 @@ def join_byte_planes(rows: pa.Array, kind: type[np.integer]) -> np.ndarray:
 
 
 def _plane_slots(bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    rows = row_numbers(bounds)
-    firsts, lengths = np.arange(len(rows)) + bounds[rows] * (width - 1), np.diff(bounds)[rows]
-    return (firsts + plane * lengths for plane in range(width))
+    sizes = np.diff(bounds)
+    slots, steps = np.repeat(bounds[:-1] * (width - 1), sizes) + np.arange(bounds[-1]), np.repeat(sizes, sizes)
+    for _ in range(width):
+        yield slots
+        slots += steps
 
 
 def _stored_offsets(array: pa.Array) -> np.ndarray:

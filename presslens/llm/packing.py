@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from presslens.llm.batches import BlockFunction, blocks, offsets
+from presslens.llm.batches import BlockFunction, blocks, offsets, release_memory
 from presslens.llm.tokenizing import BLOCK_BYTES
 from presslens.llm.words import text_or_empty
 
@@ -121,6 +121,7 @@ def pack_documents(
         sequences = _sequences(pieces_of(batches), capacity, pool_tokens)
         for rows in batched(_placed(sequences, TaskContext.get().partitionId() << 32), 512):
             yield pa.record_batch(list(map(list, zip(*rows))), schema)
+        release_memory()
 
     tasks = max(1, math.ceil(docs.count() / MIN_TASK_DOCUMENTS))
     texts = docs.select("doc_id", text_or_empty("text").alias("text")).coalesce(tasks)

@@ -20,7 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from presslens.llm.batches import blocks, cut_byte_planes, cut_lists, join_byte_planes, offsets, row_numbers, run_starts
+from presslens.llm.batches import (
+    blocks,
+    cut_byte_planes,
+    cut_lists,
+    join_byte_planes,
+    offsets,
+    release_memory,
+    row_numbers,
+    run_starts,
+)
 from presslens.llm.joins import sparse_lookup
 from presslens.llm.words import WORD, word_hashes
 from presslens.operators.distribution import broadcast_if_small, shuffle_partitions
@@ -132,6 +141,7 @@ def _repeated_windows(texts: DataFrame, window: int, n_bytes: int) -> DataFrame:
             ids, variants = batch["doc_id"].to_numpy(), batch["variant"].to_numpy()
             for rows in blocks(batch["hashes"], BLOCK_WORDS):
                 yield from _deal_windows(ids[rows], variants[rows], batch["hashes"][rows], window, n_buckets)
+        release_memory()
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for places in _repeats_in_bucket(parts):
@@ -158,6 +168,15 @@ def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
 def _deal_windows(
     ids: np.ndarray, variants: np.ndarray, hashes: pa.ListArray, window: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
+    buckets, keys, earliest, later = _settle_block(ids, variants, hashes, window, n_buckets)
+    yield _bucket_rows(buckets, keys, earliest)
+    yield _by_text(later, n_buckets)
+
+
+def _settle_block(
+    ids: np.ndarray, variants: np.ndarray, hashes: pa.ListArray, window: int, n_buckets: int
+) -> tuple[np.ndarray, np.ndarray, Places, Places]:
+    """The buckets, keys and places of the windows that are earliest in a block; and the places of its repeats."""
     values, bounds = hashes.flatten().to_numpy(), offsets(hashes)
     rows = row_numbers(bounds)
     keys = rolling_hashes(values, window, KEY_BASE)
@@ -174,8 +193,7 @@ def _deal_windows(
     # In the order of the texts, the windows of a bucket compress best.
     earliest.sort()
     buckets = (rolling_hashes(values, window, BUCKET_BASE)[earliest] >> 24) % n_buckets
-    yield _bucket_rows(buckets, keys[earliest], located(earliest))
-    yield _by_text(located(np.sort(later)), n_buckets)
+    return buckets, keys[earliest], located(earliest), located(np.sort(later))
 
 
 def _by_text(places: Places, n_buckets: int) -> pa.RecordBatch:
