@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslens.llm.tables import SCHEMAS
-
 ODD_TEXTS = [
     None,
     "",
@@ -60,6 +58,6 @@ def unordered(rows: Iterable) -> list:
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in ("documents", "labels", "pages"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table().to_pylist()
