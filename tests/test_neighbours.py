@@ -4,11 +4,14 @@ from collections import Counter
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from presslens.operators import cell_tree, distribution
+from presslens.functions import block_distances
+from presslens.functions.vectors import DenseRows, SparseRows
+from presslens.operators import cell_tree, distribution, neighbour_descent
 from presslens.operators.cell_tree import CellTree
 from presslens.operators.neighbour_descent import approximate_neighbours, descend
 from presslens.operators.neighbours import exact_neighbours
@@ -130,6 +133,37 @@ def test_four_times_the_points_take_under_six_times_the_distances(spark, sparse)
     assert n_distances[1] < 6 * n_distances[0]
 
 
+def test_points_without_structure_are_not_shuffled_pass_after_pass(spark, monkeypatch):
+    points = dict(enumerate(np.random.default_rng(6).poisson(0.7, (2_000, 150)).astype(float)))
+    compare_in_cells, copies = neighbour_descent._compare_in_cells, []
+
+    def counting(cells, *arguments):
+        copies.append(cells.count())
+        return compare_in_cells(cells, *arguments)
+
+    monkeypatch.setattr(neighbour_descent, "_compare_in_cells", counting)
+    monkeypatch.setattr(neighbour_descent, "MIN_COPIES", 10_000)
+    rows = rows_of(approximate_neighbours(frame(spark, points, sparse=True), recall=0.99))
+    assert sum(copies) <= 10_000
+    assert_same_rows(rows, all_pairs_neighbours(points))
+
+
+@pytest.mark.parametrize("scale", [2.0**-100, 1.0, 2.0**100])
+@pytest.mark.parametrize("kind", ["a third are copies", "ties", "far from the origin", "sparse"])
+def test_single_precision_tiles_lose_no_true_neighbour(monkeypatch, kind, scale):
+    monkeypatch.setattr(block_distances, "TILE_ROWS", 128)
+    monkeypatch.setattr(block_distances, "MAX_PENDING_PAIRS", 5_000)
+    points = {n: vector * scale for n, vector in sorted(cloud(kind).items())}
+    matrix = np.array(list(points.values()))
+    sparse = SparseRows.from_entries(*matrix.nonzero(), matrix[matrix != 0], *matrix.shape)
+    vectors = (sparse if kind == "sparse" else DenseRows(matrix)).to_arrow()
+    eligible = block_distances.first_copies(vectors, 6)
+    block = pa.table({"id": list(points), "vector": vectors, "reach": [np.inf] * len(points), "eligible": eligible})
+    (pairs,) = block_distances.closest_between(block, block, 5)
+    placed = pairs.add_column(1, "place", pa.array([1, 2, 3, 4, 5] * len(points)))
+    assert_same_rows(placed.to_pylist(), all_pairs_neighbours(points))
+
+
 def test_a_neighbour_of_all_points_crowds_no_partition(spark, settings, monkeypatch):
     rng = np.random.default_rng(5)
     directions = rng.normal(size=(200, 64))
