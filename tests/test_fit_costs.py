@@ -1,11 +1,15 @@
 """What a fit stores, shuffles and repeats must not outgrow its rows."""
 
+import logging
+
 import numpy as np
-from pyspark.ml.linalg import SparseVector, Vectors
+import pyarrow as pa
+import pytest
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import functions as F
 
-from presslens.functions.vectors import indicator, pick
-from presslens.models import training_set
+from presslens.functions.vectors import Rows, SparseRows, indicator, pick
+from presslens.models import svm, training_set
 from presslens.models.training_set import TrainingSet
 
 
@@ -24,3 +28,35 @@ def test_picked_terms_stay_sparse(spark):
     picked = [vector for (vector,) in rows.select(pick("vector", np.array([7, 0, 1]))).collect()]
     assert all(isinstance(vector, SparseVector) for vector in picked)
     assert [vector.toArray().tolist() for vector in picked] == [[5, 0, 2], [0, 0, 0]]
+
+
+def points_of(spark, rows: Rows, labels: np.ndarray):
+    vectors = rows.to_arrow()
+    vector = F.arrow_udf(lambda ids: vectors.take(ids), VectorUDT())
+    label = F.arrow_udf(lambda ids: pa.array(labels.astype(np.int32)).take(ids), "int")
+    return spark.range(len(rows)).select("id", label("id").alias("isfake"), vector("id").alias("vector"))
+
+
+@pytest.fixture(scope="module")
+def term_vectors(spark) -> TrainingSet:
+    """Vectors of a few very common terms and many rare ones."""
+    rng, size, width = np.random.default_rng(7), 6_000, 1_000
+    terms = (width ** rng.random(30 * size)).astype(int)
+    rows = SparseRows.from_entries(np.arange(size).repeat(30), terms, np.full(len(terms), 0.3), size, width)
+    scores = rows.dot(rng.normal(size=width)) + rng.normal(0, 2, size)
+    return TrainingSet.of(points_of(spark, rows, scores > np.median(scores)), width)
+
+
+def logged_fits(caplog) -> list[tuple[float, int]]:
+    """The objective and the number of passes of every fit so far."""
+    return [record.args for record in caplog.records if record.name == svm.log.name]
+
+
+def test_measured_curvature_reaches_the_same_optimum_in_far_fewer_passes(term_vectors, caplog, monkeypatch):
+    caplog.set_level(logging.INFO, svm.log.name)
+    svm.fit_svm(term_vectors)
+    monkeypatch.setattr(svm, "DIAGONAL_SHARE", 0)
+    svm.fit_svm(term_vectors)
+    (objective, passes), (plain_objective, plain_passes) = logged_fits(caplog)
+    assert objective == pytest.approx(plain_objective, rel=svm.TOLERANCE)
+    assert passes < plain_passes / 2
