@@ -8,9 +8,11 @@ import pytest
 from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import functions as F
 
-from presslens.functions.vectors import Rows, SparseRows, indicator, pick
+from presslens.functions.vectors import DenseRows, Rows, SparseRows, indicator, pick
 from presslens.models import svm, training_set
+from presslens.models.kernel_svm import fit_kernel_svm
 from presslens.models.training_set import TrainingSet
+from presslens.sources.storage import materialize
 
 
 def test_more_rows_fill_the_tasks_before_they_add_any(spark, monkeypatch):
@@ -60,3 +62,31 @@ def test_measured_curvature_reaches_the_same_optimum_in_far_fewer_passes(term_ve
     (objective, passes), (plain_objective, plain_passes) = logged_fits(caplog)
     assert objective == pytest.approx(plain_objective, rel=svm.TOLERANCE)
     assert passes < plain_passes / 2
+
+
+def test_similarities_to_the_landmarks_are_never_stored(spark, monkeypatch):
+    stored_widths = set()
+
+    def storing(df):
+        stored = materialize(df)
+        stored_widths.add(len(stored.first().vector))
+        return stored
+
+    monkeypatch.setattr(training_set, "materialize", storing)
+    rows = [(n, n % 2, Vectors.sparse(2, [0, 1], [n % 7, n % 5])) for n in range(40)]
+    fit_kernel_svm(materialize(spark.createDataFrame(rows, ["id", "isfake", "vector"])), 2)
+    assert stored_widths == {2}
+
+
+def test_a_fit_on_mapped_features_is_optimal_for_them(spark, caplog):
+    caplog.set_level(logging.INFO, svm.log.name)
+    rng = np.random.default_rng(8)
+    vectors, waves, basis = rng.normal(size=(6_000, 3)), rng.normal(size=(3, 40)), rng.normal(size=(40, 30))
+    labels = (vectors**2).sum(axis=1) + rng.normal(0, 2, len(vectors)) > 3
+    features = svm.FeatureMap(lambda rows: np.cos(rows.times(waves)), basis)
+    (model,) = svm.fit_svms(TrainingSet.of(points_of(spark, DenseRows(vectors), labels), 3), [1.0], features=features)
+    mapped, signs = np.cos(vectors @ waves) @ basis, 2 * labels - 1
+    shortfall = np.maximum(1 - signs * (mapped @ model.weights + model.intercept), 0)
+    gradient = model.weights - 2 * (signs * shortfall) @ mapped
+    ((objective, passes),) = logged_fits(caplog)
+    assert gradient @ gradient / 2 <= svm.TOLERANCE * objective and passes < 30
