@@ -90,3 +90,16 @@ def test_a_fit_on_mapped_features_is_optimal_for_them(spark, caplog):
     gradient = model.weights - 2 * (signs * shortfall) @ mapped
     ((objective, passes),) = logged_fits(caplog)
     assert gradient @ gradient / 2 <= svm.TOLERANCE * objective and passes < 30
+
+
+def test_several_values_of_c_share_their_passes(spark, term_vectors, caplog):
+    caplog.set_level(logging.INFO, svm.log.name)
+    c_values, context = [0.001, 0.01, 0.1], spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "sweep")
+    try:
+        together = svm.fit_svms(term_vectors, c_values)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    longest = max(passes for _, passes in logged_fits(caplog))
+    assert len(context.statusTracker().getJobIdsForGroup("sweep")) <= longest + 1
+    assert together[1].weights == pytest.approx(svm.fit_svm(term_vectors, c_values[1]).weights)
