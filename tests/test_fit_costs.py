@@ -5,6 +5,7 @@ import logging
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from presslens.functions.vectors import DenseRows, Rows, SparseRows, indicator,
 from presslens.models import svm, training_set
 from presslens.models.kernel_svm import fit_kernel_svm
 from presslens.models.training_set import TrainingSet
+from presslens.operators.task_sums import sum_arrays
 from presslens.sources.storage import materialize
 
 
@@ -103,3 +105,15 @@ def test_several_values_of_c_share_their_passes(spark, term_vectors, caplog):
     longest = max(passes for _, passes in logged_fits(caplog))
     assert len(context.statusTracker().getJobIdsForGroup("sweep")) <= longest + 1
     assert together[1].weights == pytest.approx(svm.fit_svm(term_vectors, c_values[1]).weights)
+
+
+def test_only_one_sum_leaves_the_cluster(spark, monkeypatch):
+    arrays, collect, fetched = np.arange(2_000.0).reshape(10, 2, 100), RDD.collect, []
+
+    def fetching(rdd):
+        fetched.extend(results := collect(rdd))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", fetching)
+    assert np.array_equal(sum_arrays(spark.sparkContext.parallelize(list(arrays), 12)), arrays.sum(axis=0))
+    assert sum(part.size for part in fetched) == arrays[0].size
