@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from presslens.functions.cleaning import preprocess_text
 from presslens.functions.vectors import as_rows
 from presslens.operators.vectorizer import Vectorizer
 from presslens.operators.vocabulary import BAG_OF_WORDS
@@ -41,3 +42,10 @@ def test_long_texts_are_vectorized_in_little_memory(bare_functions):
     vectors, peak = with_peak_bytes(Vectorizer(BAG_OF_WORDS, terms, None).vector(), batch)
     assert np.array_equal(as_rows(vectors).dense(), [[n, n, max(n - 1, 0), 0, 0, 0, 0, 0] for n in repeats])
     assert peak < 50e6
+
+
+def test_long_texts_are_preprocessed_in_little_memory(bare_functions):
+    batch = pa.array([None, *("The cats " * n for n in range(2_000)), None])
+    texts, peak = with_peak_bytes(preprocess_text("text", {"the"}), batch)
+    assert texts.to_pylist() == [None, *(" ".join(["cat"] * n) for n in range(2_000)), None]
+    assert peak < 1.5 * batch.nbytes
