@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions import block_distances
 from presslens.functions.vectors import DenseRows, SparseRows
-from presslens.operators import cell_tree, distribution, neighbour_descent
+from presslens.operators import cell_tree, distribution, neighbour_descent, neighbours
 from presslens.operators.cell_tree import CellTree
 from presslens.operators.neighbour_descent import approximate_neighbours, descend
 from presslens.operators.neighbours import exact_neighbours
@@ -96,6 +96,19 @@ def test_exact_search_finds_the_true_neighbours_in_crowded_cells(spark, deep_tre
     assert_same_rows(rows_of(exact_neighbours(frame(spark, points))), all_pairs_neighbours(points))
 
 
+def test_points_are_not_copied_to_every_leaf_when_the_tree_rules_none_out(spark, deep_tree, monkeypatch):
+    points, n_visits = cloud("a third are copies"), []
+
+    def counting(visits, *arguments):
+        n_visits.append(visits.count())
+        return cell_tree.meet(visits, *arguments)
+
+    monkeypatch.setattr(neighbours, "meet", counting)
+    monkeypatch.setattr(neighbours, "FEW_VISITS", 0)
+    assert_same_rows(rows_of(exact_neighbours(frame(spark, points))), all_pairs_neighbours(points))
+    assert sum(n_visits) == len(points)
+
+
 @pytest.mark.parametrize("search", [exact_neighbours, approximate_neighbours])
 @pytest.mark.parametrize("size", [1, 3])
 def test_few_points_get_all_the_others(spark, search, size):
