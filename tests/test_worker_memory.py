@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from presslens.functions.cleaning import preprocess_text
+from presslens.functions.terms import fold_accents
 from presslens.functions.vectors import as_rows
 from presslens.operators.vectorizer import Vectorizer
 from presslens.operators.vocabulary import BAG_OF_WORDS
@@ -49,3 +50,10 @@ def test_long_texts_are_preprocessed_in_little_memory(bare_functions):
     texts, peak = with_peak_bytes(preprocess_text("text", {"the"}), batch)
     assert texts.to_pylist() == [None, *(" ".join(["cat"] * n) for n in range(2_000)), None]
     assert peak < 1.5 * batch.nbytes
+
+
+def test_long_texts_lose_their_accents_in_little_memory(bare_functions):
+    batch = pa.array([None, *("été " * n for n in range(2_000))])
+    texts, peak = with_peak_bytes(fold_accents("text"), batch)
+    assert texts.to_pylist() == [None, *("ete " * n for n in range(2_000))]
+    assert peak < 2 * batch.nbytes
