@@ -1,6 +1,7 @@
 """What a fit stores, shuffles and repeats must not outgrow its rows."""
 
 import logging
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,34 @@ def test_a_fit_on_mapped_features_is_optimal_for_them(spark, caplog):
     assert gradient @ gradient / 2 <= svm.TOLERANCE * objective and passes < 30
 
 
+def test_features_are_expanded_a_few_rows_at_a_time(spark):
+    vectors = np.random.default_rng(9).normal(size=(6_000, 128))
+
+    def expand(rows: Rows) -> np.ndarray:
+        if len(rows) > 600:
+            raise MemoryError(f"{len(rows)} rows at once")
+        return rows.values[:, :2]
+
+    train = TrainingSet.of(points_of(spark, DenseRows(vectors), vectors[:, 0] > 0), 128)
+    (model,) = svm.fit_svms(train, [0.01], features=svm.FeatureMap(expand, np.eye(2)))
+    assert np.mean((vectors[:, :2] @ model.weights + model.intercept > 0) == (vectors[:, 0] > 0)) > 0.99
+    assert svm._blocks(train, False).map(lambda block: len(block[0])).sum() == len(vectors)
+
+
+def test_a_fit_on_mapped_features_reads_its_rows_once(spark):
+    vectors, n_read = np.random.default_rng(10).normal(size=(6_000, 2)), spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("int")
+    def reading(labels: pa.Array) -> pa.Array:
+        n_read.add(len(labels))
+        return labels
+
+    train = TrainingSet.of(points_of(spark, DenseRows(vectors), vectors[:, 0] > 0), 2)
+    watched = replace(train, rows=train.rows.withColumn("isfake", reading("isfake")))
+    svm.fit_svms(watched, [0.001], features=svm.FeatureMap(DenseRows.dense, np.eye(2)))
+    assert n_read.value == len(vectors)
+
+
 def test_several_values_of_c_share_their_passes(spark, term_vectors, caplog):
     caplog.set_level(logging.INFO, svm.log.name)
     c_values, context = [0.001, 0.01, 0.1], spark.sparkContext
