@@ -12,6 +12,7 @@ from presslens.models.text_models import (
     Recipe,
     SavedModel,
     fit_vectorizers,
+    fit_vectorizers_together,
     fit_weights,
     fit_weights_to_vectors,
     recipe_named,
@@ -80,9 +81,10 @@ def train_linear_models(spark: SparkSession, articles: str, stop_words: str, out
     """
     work = Workspace(spark, output)
     train = texts_from_articles(articles, stop_words, work, METADATA_LOGISTIC.fields).where(in_split(TRAIN))
+    vectorizers = fit_vectorizers_together(RECIPES.values(), train)
 
     def fit(recipe: Recipe) -> DataFrame:
-        return fit_weights(recipe, fit_vectorizers(recipe, train), train)
+        return fit_weights(recipe, vectorizers[recipe.name], train)
 
     return work.write("weights", union_all(concurrently(spark, fit, RECIPES.values())))
 

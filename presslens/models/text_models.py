@@ -7,7 +7,7 @@ form, so every scoring job takes either.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,6 +30,7 @@ from presslens.operators.vocabulary import (
     METADATA_WORDS,
     TFIDF,
     TermSpec,
+    fit_vocabularies,
     term_occurrences,
 )
 from presslens.sources.storage import materialize
@@ -84,6 +85,13 @@ def fit_vectorizers(recipe: Recipe, texts: DataFrame) -> list[Vectorizer]:
     return concurrently(texts.sparkSession, lambda spec: Vectorizer.fit(spec, texts), recipe.specs)
 
 
+def fit_vectorizers_together(recipes: Collection[Recipe], texts: DataFrame) -> dict[str, list[Vectorizer]]:
+    """:func:`fit_vectorizers` by the name of each recipe, counting the terms of each field only once."""
+    fitted = fit_vocabularies(texts, (spec for recipe in recipes for spec in recipe.specs))
+    by_spec = dict(zip(fitted, concurrently(texts.sparkSession, lambda item: Vectorizer.of(*item), fitted.items())))
+    return {recipe.name: [by_spec[spec] for spec in recipe.specs] for recipe in recipes}
+
+
 def fit_weights(recipe: Recipe, vectorizers: list[Vectorizer], train: DataFrame) -> DataFrame:
     """Fit the recipe's model to processed texts with ``isfake``, and return its weights table."""
     vectors = train.withColumn("vector", side_by_side(*(v.vector() for v in vectorizers)))
