@@ -57,3 +57,16 @@ def test_long_texts_lose_their_accents_in_little_memory(bare_functions):
     texts, peak = with_peak_bytes(fold_accents("text"), batch)
     assert texts.to_pylist() == [None, *("ete " * n for n in range(2_000))]
     assert peak < 2 * batch.nbytes
+
+
+def test_ever_new_long_words_do_not_pile_up_in_a_task(bare_functions):
+    preprocess, letters = preprocess_text("text", set()), str.maketrans("0123456789", "bcdfghjklm")
+
+    def whole_task(firsts: pa.Array) -> pa.Array:
+        for first in firsts.to_pylist():
+            # Made up for the test: distinct blobs without blanks, as scraped pages have them.
+            batch = pa.array([str(n).translate(letters) + "x" * 2_000 for n in range(first, first + 500)])
+            assert preprocess(batch).equals(batch)
+        return firsts
+
+    assert with_peak_bytes(whole_task, pa.array(range(0, 12_000, 500)))[1] < 35e6
