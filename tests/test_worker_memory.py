@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from presslens.functions.cleaning import preprocess_text
 from presslens.functions.terms import fold_accents
-from presslens.functions.vectors import as_rows
+from presslens.functions.vectors import SparseRows, as_rows
+from presslens.operators import svd
 from presslens.operators.vectorizer import Vectorizer
 from presslens.operators.vocabulary import BAG_OF_WORDS
 
@@ -70,3 +71,19 @@ def test_ever_new_long_words_do_not_pile_up_in_a_task(bare_functions):
         return firsts
 
     assert with_peak_bytes(whole_task, pa.array(range(0, 12_000, 500)))[1] < 35e6
+
+
+def full_vectors(height: int, width: int) -> pa.Array:
+    indices = np.tile(np.arange(width), height)
+    return SparseRows(np.arange(height + 1) * width, indices, np.ones(len(indices)), width).to_arrow()
+
+
+def test_long_vectors_are_decomposed_in_little_memory(spark, monkeypatch):
+    def gram_times(vectors: pa.Array) -> np.ndarray:
+        monkeypatch.setattr(svd, "sum_over_tasks", lambda _, task: task([pa.record_batch({"vector": vectors})]))
+        return svd._gram_times(spark.range(1), np.eye(1_000, 2))
+
+    batch = full_vectors(5_000, 1_000)
+    product, peak = with_peak_bytes(gram_times, batch)
+    assert np.array_equal(product, np.full((1_000, 2), 5_000))
+    assert peak < batch.nbytes
