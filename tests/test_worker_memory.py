@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.cleaning import preprocess_text
 from presslens.functions.terms import fold_accents
-from presslens.functions.vectors import SparseRows, as_rows
+from presslens.functions.vectors import SparseRows, as_rows, dot
 from presslens.operators import svd
 from presslens.operators.vectorizer import Vectorizer
 from presslens.operators.vocabulary import BAG_OF_WORDS
@@ -87,3 +87,10 @@ def test_long_vectors_are_decomposed_in_little_memory(spark, monkeypatch):
     product, peak = with_peak_bytes(gram_times, batch)
     assert np.array_equal(product, np.full((1_000, 2), 5_000))
     assert peak < batch.nbytes
+
+
+def test_long_vectors_are_scored_in_little_memory(bare_functions):
+    batch = full_vectors(5_000, 1_000)
+    scores, peak = with_peak_bytes(dot("vector", np.arange(1_000.0)), batch)
+    assert scores.to_pylist() == [499_500] * 5_000
+    assert peak < batch.nbytes / 4
