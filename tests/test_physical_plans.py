@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from presslens.jobs import corpus
+from presslens.operators import distribution
 from presslens.operators.distribution import spread
 from presslens.operators.neural_outputs import usable_outputs, with_true_labels
 from presslens.plans.catalog import PLANS
+from presslens.sources.storage import Workspace
 from presslens.sources.tables import Tables
 from tests.support import physical_plan, write_table
 
@@ -94,3 +97,14 @@ def test_only_a_scan_with_too_few_splits_is_spread(spark, medium_data):
     assert Tables(spark, medium_data).spread("articles").rdd.getNumPartitions() == cores
     wide = spark.range(100, numPartitions=2 * cores)
     assert spread(wide, "id") is wide
+
+
+def test_texts_are_not_sorted_to_meet_a_large_split(spark, small_data, tmp_path, settings, monkeypatch):
+    articles, work = Tables(spark, small_data).path("articles"), Workspace(spark, str(tmp_path))
+    split = corpus.build_split(spark, articles, work.root)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(distribution, "MAX_SMALL_ROWS", 1)
+    monkeypatch.setattr(corpus, "_store_texts", lambda joined, *_: joined)
+    texts = corpus.texts_from_stages(articles, work.path("split"), work)
+    assert "Sort" not in physical_plan(texts)
+    assert sorted(texts.select(*split.columns).collect()) == sorted(split.collect())
