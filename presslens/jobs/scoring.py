@@ -66,7 +66,8 @@ def score_bundles(
         snippet("content").alias("raw_snippet"),
         preprocess_text("content", read_stop_words(spark, stop_words)).alias("content"),
     )
-    verdicts = load_model(spark, weights, model).scored(processed).select(
+    # A step in the JVM lets the excerpt and the score share one preprocessing.
+    verdicts = load_model(spark, weights, model).scored(processed.fillna("", "content")).select(
         *key,
         "raw_snippet",
         snippet("content").alias("processed_snippet"),

@@ -21,7 +21,7 @@ from presslens.functions.vectors import dot, side_by_side
 from presslens.models.linear import LinearScorer, fit_logistic
 from presslens.models.svm import fit_svm
 from presslens.models.training_set import TrainingSet
-from presslens.operators.distribution import collect_if_small, concurrently
+from presslens.operators.distribution import collect_if_small, concurrently, small_batches
 from presslens.operators.labelling import with_prediction
 from presslens.operators.reshaping import union_all
 from presslens.operators.vectorizer import Vectorizer
@@ -101,7 +101,8 @@ def fit_weights(recipe: Recipe, vectorizers: list[Vectorizer], train: DataFrame)
 def fit_weights_to_vectors(recipe: Recipe, vectorizers: list[Vectorizer], vectors: DataFrame) -> DataFrame:
     """Like :func:`fit_weights`, for rows that already have the ``vector`` that the vectorizers make."""
     widths = [vectorizer.width for vectorizer in vectorizers]
-    scorer = recipe.fit(TrainingSet.of(vectors, sum(widths)))
+    with small_batches(vectors.sparkSession):
+        scorer = recipe.fit(TrainingSet.of(vectors, sum(widths)))
 
     def rows(field: str | None, terms: Sequence, idf: Sequence | None, weights: Sequence) -> pa.Table:
         n = len(terms)
@@ -186,6 +187,8 @@ def predictions_by_model(
     models: Mapping[str, SavedModel], texts: DataFrame, keep: list[str]
 ) -> DataFrame:
     """(``keep``, model_name, score, prediction) for each text and model, reading the texts once."""
+    # A step in the JVM keeps Spark from repeating the preprocessing of a text within the function of each model.
+    texts = texts.fillna("", "content")
     for name, model in models.items():
         texts = model.scored(texts, name)
     return with_prediction(texts.unpivot(keep, list(models), "model_name", "score"))

@@ -146,3 +146,21 @@ def test_only_one_sum_leaves_the_cluster(spark, monkeypatch):
     monkeypatch.setattr(RDD, "collect", fetching)
     assert np.array_equal(sum_arrays(spark.sparkContext.parallelize(list(arrays), 12)), arrays.sum(axis=0))
     assert sum(part.size for part in fetched) == arrays[0].size
+
+
+def test_vectors_are_packed_in_batches_that_fit_into_a_socket(spark, monkeypatch):
+    monkeypatch.setattr(svm, "BLOCK_BYTES", 1 << 30)
+    vectors = np.random.default_rng(11).normal(size=(4_000, 200))
+    train = TrainingSet.of(points_of(spark, DenseRows(vectors), vectors[:, 0] > 0), 200)
+    heights = svm._blocks(train, False).map(lambda block: len(block[0])).collect()
+    assert sum(heights) == len(vectors) and max(heights) * vectors[0].nbytes < 1e6
+
+
+def test_sparse_rows_have_the_gradient_of_dense_ones():
+    rng = np.random.default_rng(12)
+    rows = SparseRows.from_entries(rng.integers(1, 39, 60), rng.integers(0, 9, 60), rng.normal(size=60), 40, 9)
+    empty, signs, importance = rows.filtered(rows.values > 99), np.ones(40), rng.random(40)
+    models = [rng.normal(size=10), np.zeros(10), np.append(np.zeros(9), 2)]
+    sparse = [(part, signs, importance) for part in (rows, empty)]
+    dense = [(DenseRows(part.dense()), signs, importance) for part in (rows, empty)]
+    assert svm._losses_and_gradients(sparse, models) == pytest.approx(svm._losses_and_gradients(dense, models))
