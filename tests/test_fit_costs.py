@@ -67,6 +67,22 @@ def test_measured_curvature_reaches_the_same_optimum_in_far_fewer_passes(term_ve
     assert passes < plain_passes / 2
 
 
+def test_ten_times_the_rows_take_hardly_more_passes(spark, caplog):
+    caplog.set_level(logging.INFO, svm.log.name)
+    rng, width = np.random.default_rng(13), 5_000
+    for size in (6_000, 60_000):
+        terms = (width ** rng.random(30 * size)).astype(int)
+        rows = SparseRows.from_entries(np.arange(size).repeat(30), terms, np.full(len(terms), 0.15), size, width)
+        scores = rows.dot(rng.normal(size=width)) + rng.normal(0, 1, size)
+        signs = np.where(scores > np.median(scores), 1, -1)
+        model = svm.fit_svm(TrainingSet.of(points_of(spark, rows, signs > 0), width))
+        slopes = -2 * signs * np.maximum(1 - signs * (rows.dot(model.weights) + model.intercept), 0)
+        gradient = np.append(model.weights + rows.weighted_sum(slopes), slopes.sum())
+        assert gradient @ gradient / 2 <= svm.TOLERANCE * (slopes @ slopes / 4 + model.weights @ model.weights / 2)
+    (_, passes), (_, more_passes) = logged_fits(caplog)
+    assert more_passes <= min(1.5 * passes, 20)
+
+
 def test_similarities_to_the_landmarks_are_never_stored(spark, monkeypatch):
     stored_widths = set()
 
