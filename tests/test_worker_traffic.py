@@ -9,6 +9,7 @@ from presslens.functions import cleaning
 from presslens.functions.batches import read_ahead
 from presslens.jobs.corpus import texts_from_articles
 from presslens.operators.distribution import BATCH_SETTING, SMALL_BATCH_BYTES, small_batches
+from presslens.plans.catalog import PLANS
 from presslens.sources.storage import Workspace
 from presslens.sources.tables import Tables
 from tests.support import write_tables
@@ -54,3 +55,8 @@ def test_overlapping_blocks_leave_the_batch_size_as_it_was(spark, chosen):
             later.enter_context(small_batches(session))
         assert session.conf.get(BATCH_SETTING) == str(SMALL_BATCH_BYTES)
     assert session.conf.get(BATCH_SETTING, None) == chosen
+
+
+def test_term_weights_are_fitted_from_small_batches(spark, long_articles):
+    weights = dict(PLANS["logistic_term_weights"](spark, long_articles.folder).collect())
+    assert weights["red fox"] > 0 > weights["old dog"]
