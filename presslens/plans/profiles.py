@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from presslens.functions.labels import ARTICLE_LABELS
 from presslens.functions.text import MISSING, cleaned_words, words
 from presslens.functions.timestamps import year_of
+from presslens.operators.distribution import small_batches
 from presslens.operators.duplicates import repeated_texts
 from presslens.operators.histograms import histograms
 from presslens.operators.labelling import labelled_articles
@@ -13,6 +14,7 @@ from presslens.operators.ordering import with_place
 from presslens.operators.preprocessing import TEXT_FIELDS, processed_articles, with_metadata_text
 from presslens.operators.profiling import profile_columns, summarize_columns
 from presslens.operators.reshaping import stacked
+from presslens.sources.storage import materialize
 from presslens.sources.tables import Tables
 
 CANDIDATE_FEATURES = ("domain", "type", *TEXT_FIELDS, "tags", "source")
@@ -101,7 +103,8 @@ def text_length_means(spark: SparkSession, data_dir: str) -> DataFrame:
             F.try_divide(F.sum(n_letters), F.sum(n_words)).alias("mean_word_length"),
         )
 
-    return split.agg(F.array(*map(means, splitters)).alias("fields")).select(F.inline("fields"))
+    with small_batches(spark):
+        return materialize(split.agg(F.array(*map(means, splitters)).alias("fields")).select(F.inline("fields")))
 
 
 def word_count_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,8 @@ def test_overlapping_blocks_leave_the_batch_size_as_it_was(spark, chosen):
 def test_term_weights_are_fitted_from_small_batches(spark, long_articles):
     weights = dict(PLANS["logistic_term_weights"](spark, long_articles.folder).collect())
     assert weights["red fox"] > 0 > weights["old dog"]
+
+
+def test_mean_lengths_are_taken_from_small_batches(spark, long_articles):
+    means = {field: rest for field, *rest in PLANS["text_length_means"](spark, long_articles.folder).collect()}
+    assert means == {"content": [22_500, 89_999, 3], "title": [1, 3, 3], "metadata": [4, 15, 3]}
