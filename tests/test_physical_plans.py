@@ -108,3 +108,7 @@ def test_texts_are_not_sorted_to_meet_a_large_split(spark, small_data, tmp_path,
     texts = corpus.texts_from_stages(articles, work.path("split"), work)
     assert "Sort" not in physical_plan(texts)
     assert sorted(texts.select(*split.columns).collect()) == sorted(split.collect())
+
+
+def test_one_worker_cleans_vectorizes_and_scores_a_text(plan_of):
+    assert plan_of("saved_model_type_metrics").count("ArrowEvalPython") == 1
